@@ -126,3 +126,27 @@ def warehouse_full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     raise_on_failure(run_checks(fact, [Check("not_null", "trip_id"), Check("unique", "trip_id")]))
     build("monthly_zone_revenue", wh.monthly_zone_revenue(fact))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+
+# Checks on the fact table: trip ids must be present and unique (blocking); the
+# others describe the data and are reported without stopping the run.
+FACT_CHECKS = [
+    Check("not_null", "trip_id"),
+    Check("unique", "trip_id"),
+    Check("not_null", "pickup_datetime", blocking=False),
+    Check("positive", "trip_distance", blocking=False),
+    Check("non_negative", "total_amount", blocking=False),
+    Check("accepted_values", "service_type", values=("Green", "Yellow"), blocking=False),
+    Check("primary_key", "vendor_id,pickup_datetime,pickup_location_id,service_type", blocking=False),
+]
+
+
+def trip_quality_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Materializes the fact table, checks it in one aggregate pass plus one key pass,
+    and fails when a blocking check fails. Returns one row per check."""
+    prepare(spark)
+    ws = Workspace(spark, "quality", tables_dir)
+    replace_table(ws, fact_trips(spark, tables_dir), "fact_trips")
+    results = run_checks(ws.table("fact_trips"), FACT_CHECKS)
+    rows = raise_on_failure(results, FACT_CHECKS)
+    return spark.createDataFrame(rows, "check string, column string, violations bigint, passed boolean")

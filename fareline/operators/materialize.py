@@ -9,14 +9,29 @@ deleting.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.tables import Workspace, cut_lineage
 
 
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Sets a SQL setting for the duration of one write, then restores it."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def materialize_view(df: DataFrame, name: str) -> DataFrame:
     """Names a query without storing anything."""
     df.createOrReplaceTempView(name)
@@ -32,7 +47,9 @@ def replace_table(ws: Workspace, df: DataFrame, table: str,
     obs = Observation(f"rows_{table}")
     out = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     if partition_by:
-        out = out.repartition(*partition_by)
+        # Rebalance by the partition columns: AQE splits a hot partition value over
+        # several tasks instead of sending all its rows to one writer.
+        out = out.hint("rebalance", *partition_by)
         if sort_within:
             out = out.sortWithinPartitions(*partition_by, *sort_within)
     writer = out.write.mode("overwrite").format("parquet").option("path", ws.path(table))
@@ -66,23 +83,16 @@ def replace_partitions(ws: Workspace, df: DataFrame, table: str, partition_col:
     if not ws.exists(table):
         replace_table(ws, staged, table, partition_by=[partition_col])
         return
-    (staged.write.mode("overwrite").format("parquet")
-        .option("partitionOverwriteMode", "dynamic")
-        .insertInto(f"{ws.database}.{table}", overwrite=True))
-    emptied = (touched.join(staged.select(partition_col).distinct(), partition_col, "left_anti"))
-    existing = ws.spark.sql(f"SHOW PARTITIONS {ws.name(table)}")
-    value_rows = emptied.collect()  # bounded by the partitions a window touches
-    if value_rows:
-        present = {r[0] for r in existing.collect()}
-        cols = [c for c in ws.table(table).columns if c != partition_col]
-        for row in value_rows:
-            value = row[partition_col]
-            spec = f"{partition_col}={value}"
-            if spec not in present:
-                continue
-            ws.spark.sql(
-                f"INSERT OVERWRITE TABLE {ws.name(table)} PARTITION ({partition_col} = '{value}') "
-                f"SELECT {', '.join('`' + c + '`' for c in cols)} FROM {ws.name(table)} WHERE false")
+    order = ws.table(table).columns
+    with session_setting(ws.spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+        staged.select(*order).write.insertInto(f"{ws.database}.{table}", overwrite=True)
+    emptied = touched.join(staged.select(partition_col).distinct(), partition_col, "left_anti")
+    fields = [f for f in ws.table(table).schema.fields if f.name != partition_col]
+    no_rows = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in fields)
+    for row in emptied.collect():  # bounded by the partitions one window touches
+        ws.spark.sql(
+            f"INSERT OVERWRITE TABLE {ws.name(table)} "
+            f"PARTITION ({partition_col} = '{row[partition_col]}') SELECT {no_rows} WHERE false")
     ws.refresh(table)
 
 

@@ -59,3 +59,25 @@ def test_full_refresh_counts(spark, sf001):
     assert first["fact_trips"] == con.execute(f"SELECT count(*) FROM ({wh.FACT_TRIPS_SQL})").fetchone()[0]
     assert first["monthly_zone_revenue"] == con.execute(
         f"SELECT count(*) FROM ({wh.MONTHLY_ZONE_REVENUE_SQL})").fetchone()[0]
+
+
+def test_trip_quality_checks(spark, sf001):
+    rows = {(r["check"], r["column"]): r for r in jobs.trip_quality_checks(spark, sf001).collect()}
+    assert len(rows) == 7
+    assert rows[("not_null", "trip_id")]["passed"] and rows[("unique", "trip_id")]["passed"]
+    assert rows[("primary_key", "vendor_id,pickup_datetime,pickup_location_id,service_type")]["violations"] == 0
+    con = duck(sf001)
+    zero_or_less = con.execute(f"SELECT count(*) FROM ({wh.FACT_TRIPS_SQL}) WHERE trip_distance <= 0").fetchone()[0]
+    negative = con.execute(f"SELECT count(*) FROM ({wh.FACT_TRIPS_SQL}) WHERE total_amount < 0").fetchone()[0]
+    assert rows[("positive", "trip_distance")]["violations"] == zero_or_less
+    assert rows[("non_negative", "total_amount")]["violations"] == negative
+
+
+def test_checks_on_made_up_rows(spark):
+    from fareline.operators.quality import Check, run_checks
+    df = spark.createDataFrame([(1, "Green"), (None, "Blue"), (1, None)], "id int, s string")
+    got = {(r["check"], r["column"]): r["violations"] for r in run_checks(df, [
+        Check("not_null", "id"), Check("unique", "id"), Check("accepted_values", "s", values=("Green",)),
+        Check("primary_key", "id")]).collect()}
+    assert got == {("not_null", "id"): 1, ("unique", "id"): 1, ("accepted_values", "s"): 1,
+                   ("primary_key", "id"): 2}
