@@ -96,33 +96,50 @@ def replace_partitions(ws: Workspace, df: DataFrame, table: str, partition_col:
     ws.refresh(table)
 
 
-def merge_upsert(ws: Workspace, incoming: DataFrame, table: str, keys: Sequence[str]) -> int:
+def merge_upsert(ws: Workspace, incoming: DataFrame, table: str, keys: Sequence[str],
+                 partition_col: str | None = None) -> int:
     """Upsert by primary key: rows of ``incoming`` replace stored rows with the same key.
 
     ``incoming`` must be unique on ``keys``; a batch repeating a key is rejected.
-    Applying the same batch twice leaves the same table.
+    When the table is partitioned by ``partition_col`` (a function of the key), only
+    the partitions the batch touches are read and rewritten. Applying the same batch
+    twice leaves the same table.
     """
     repeated = incoming.groupBy(*keys).count().where(F.col("count") > 1).limit(1).count()
     if repeated:
         raise ValueError(f"incoming batch repeats a key of {list(keys)}")
     if not ws.exists(table):
-        return replace_table(ws, incoming, table)
+        return replace_table(ws, incoming, table, partition_by=[partition_col] if partition_col else ())
     current = ws.table(table)
-    kept = current.join(incoming.select(*keys), [current[k].eqNullSafe(incoming[k]) for k in keys],
-                        "left_anti")
-    merged = cut_lineage(kept.unionByName(incoming.select(*current.columns)))
-    return replace_table(ws, merged, table)
-
-
-def delete_insert(ws: Workspace, incoming: DataFrame, table: str, key: str) -> int:
-    """Replaces every stored row sharing a ``key`` value with ``incoming``, then inserts it."""
+    if partition_col:
+        touched = incoming.select(partition_col).distinct()
+        current = current.join(touched, partition_col, "left_semi")
+    cond = [current[k].eqNullSafe(incoming[k]) for k in keys]
+    kept = current.join(incoming.select(*keys), cond, "left_anti")
+    merged = kept.unionByName(incoming.select(*current.columns))
+    if partition_col:
+        replace_partitions(ws, merged, table, partition_col, touched)
+        return -1
+    return replace_table(ws, cut_lineage(merged), table)
+
+
+def delete_insert(ws: Workspace, incoming: DataFrame, table: str, key: str,
+                  key_is_partition: bool = False) -> None:
+    """Replaces every stored row sharing a ``key`` value with ``incoming``, then inserts it.
+
+    When the table is partitioned by ``key`` this is a dynamic overwrite of exactly
+    the partitions the batch holds; otherwise the kept rows are rewritten.
+    """
     if not ws.exists(table):
-        return replace_table(ws, incoming, table)
+        replace_table(ws, incoming, table, partition_by=[key] if key_is_partition else ())
+        return
+    if key_is_partition:
+        replace_partitions(ws, incoming, table, key, incoming.select(key).distinct())
+        return
     current = ws.table(table)
     keys = incoming.select(key).distinct()
     kept = current.join(keys, current[key].eqNullSafe(keys[key]), "left_anti")
-    merged = cut_lineage(kept.unionByName(incoming.select(*current.columns)))
-    return replace_table(ws, merged, table)
+    replace_table(ws, cut_lineage(kept.unionByName(incoming.select(*current.columns))), table)
 
 
 def truncate_insert(ws: Workspace, df: DataFrame, table: str) -> None:
