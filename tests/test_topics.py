@@ -56,3 +56,10 @@ def test_peek(spark, sf001):
     positions = [(r["partition"], r["offset"]) for r in rows]
     assert positions == sorted(positions)
     assert positions[0][0] == 0
+
+
+def test_validation_against_duckdb(spark, sf001, odd):
+    for folder in (sf001, odd):
+        assert_same(jobs.ride_message_validation(spark, folder).drop("reason"),
+                    topics.RIDE_MESSAGE_VALIDATION_SQL, folder)
+        assert_same(jobs.topic_peek(spark, folder), topics.TOPIC_PEEK_SQL, folder)
