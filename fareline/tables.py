@@ -28,13 +28,14 @@ class Workspace:
 
     ``root`` defaults to ``<warehouse>/fareline/<job>_<tag>`` where the tag names the
     input folder, so re-running a job over the same inputs replaces (or appends to)
-    the same tables while jobs over other inputs never see them.
+    the same tables while jobs over other inputs never see them. A workspace given
+    its own ``root`` is tagged by that folder instead.
     """
 
     def __init__(self, spark: SparkSession, job: str, tables_dir: str | None = None,
                  root: str | None = None):
         self.spark = spark
-        tag = dataset_tag(tables_dir) if tables_dir else "default"
+        tag = dataset_tag(tables_dir or root or "default")
         self.database = f"{job}_{tag}"
         self.root = (root or f"{warehouse_root(spark)}/fareline/{self.database}").rstrip("/")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
