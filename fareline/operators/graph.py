@@ -12,7 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareline.tables import cut_lineage
+
+
+def _flat(df: DataFrame) -> DataFrame:
+    """Reliable checkpoint in the session's checkpoint folder: drops the lineage."""
+    return df.checkpoint(eager=True)
 
 
 class NotConverged(RuntimeError):
@@ -28,8 +32,8 @@ def undirected_edges(pairs: DataFrame, src: str, dst: str) -> DataFrame:
 
 def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """``(vertex, component)``: the component is the smallest vertex id it is connected to."""
-    edges = cut_lineage(edges)
-    labels = cut_lineage(edges.select(F.col("a").alias("vertex")).distinct()
+    edges = _flat(edges)
+    labels = _flat(edges.select(F.col("a").alias("vertex")).distinct()
                          .withColumn("label", F.col("vertex")))
     for _ in range(max_rounds):
         neighbour = (edges.join(labels.withColumnRenamed("vertex", "b"), "b")
@@ -38,7 +42,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         parent = spread.select(F.col("vertex").alias("_p"), F.col("label").alias("_pl"))
         jumped = (spread.join(parent, spread["label"] == parent["_p"], "left")
                   .select("vertex", F.least("label", F.coalesce("_pl", "label")).alias("label")))
-        new = cut_lineage(jumped)
+        new = _flat(jumped)
         changed = (new.join(labels.withColumnRenamed("label", "_old"), "vertex")
                    .where(F.col("label") != F.col("_old")).limit(1).count())
         labels = new

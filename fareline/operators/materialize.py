@@ -2,9 +2,9 @@
 replace, upsert, delete-insert and truncate-insert.
 
 Tables are Parquet folders in a :class:`~fareline.tables.Workspace`. Whenever a write
-replaces data that its own plan reads, the new contents are first cut from their
-lineage into the shared checkpoint folder, so the overwrite never reads files it is
-deleting.
+replaces data that its own plan reads, the new contents are first written once to a
+scratch copy in the shared checkpoint folder, so the overwrite never reads files it
+is deleting.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.tables import Workspace, cut_lineage
+from fareline.tables import Workspace, staged_copy
 
 
 @contextmanager
@@ -79,34 +79,35 @@ def replace_partitions(ws: Workspace, df: DataFrame, table: str, partition_col:
     touched partitions that ``df`` leaves empty are emptied with a static
     ``INSERT OVERWRITE ... PARTITION``. Other partitions are not read or written.
     """
-    staged = cut_lineage(df)
     if not ws.exists(table):
-        replace_table(ws, staged, table, partition_by=[partition_col])
+        replace_table(ws, df, table, partition_by=[partition_col])
         return
-    order = ws.table(table).columns
-    with session_setting(ws.spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-        staged.select(*order).write.insertInto(f"{ws.database}.{table}", overwrite=True)
-    emptied = touched.join(staged.select(partition_col).distinct(), partition_col, "left_anti")
+    with staged_copy(df) as staged:
+        order = ws.table(table).columns
+        with session_setting(ws.spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+            staged.select(*order).write.insertInto(f"{ws.database}.{table}", overwrite=True)
+        emptied = touched.join(staged.select(partition_col).distinct(), partition_col, "left_anti")
+        values = [row[partition_col] for row in emptied.collect()]  # at most the touched partitions
     fields = [f for f in ws.table(table).schema.fields if f.name != partition_col]
     no_rows = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in fields)
-    for row in emptied.collect():  # bounded by the partitions one window touches
+    for value in values:
         ws.spark.sql(
             f"INSERT OVERWRITE TABLE {ws.name(table)} "
-            f"PARTITION ({partition_col} = '{row[partition_col]}') SELECT {no_rows} WHERE false")
+            f"PARTITION ({partition_col} = '{value}') SELECT {no_rows} WHERE false")
     ws.refresh(table)
 
 
 def merge_upsert(ws: Workspace, incoming: DataFrame, table: str, keys: Sequence[str],
-                 partition_col: str | None = None) -> int:
+                 partition_col: str | None = None, check_keys: bool = True) -> int:
     """Upsert by primary key: rows of ``incoming`` replace stored rows with the same key.
 
-    ``incoming`` must be unique on ``keys``; a batch repeating a key is rejected.
+    ``incoming`` must be unique on ``keys``; a batch repeating a key is rejected
+    (``check_keys=False`` skips the check for batches unique by construction).
     When the table is partitioned by ``partition_col`` (a function of the key), only
     the partitions the batch touches are read and rewritten. Applying the same batch
     twice leaves the same table.
     """
-    repeated = incoming.groupBy(*keys).count().where(F.col("count") > 1).limit(1).count()
-    if repeated:
+    if check_keys and incoming.groupBy(*keys).count().where(F.col("count") > 1).limit(1).count():
         raise ValueError(f"incoming batch repeats a key of {list(keys)}")
     if not ws.exists(table):
         return replace_table(ws, incoming, table, partition_by=[partition_col] if partition_col else ())
@@ -120,7 +121,8 @@ def merge_upsert(ws: Workspace, incoming: DataFrame, table: str, keys: Sequence[
     if partition_col:
         replace_partitions(ws, merged, table, partition_col, touched)
         return -1
-    return replace_table(ws, cut_lineage(merged), table)
+    with staged_copy(merged) as copy:
+        return replace_table(ws, copy, table)
 
 
 def delete_insert(ws: Workspace, incoming: DataFrame, table: str, key: str,
@@ -139,7 +141,8 @@ def delete_insert(ws: Workspace, incoming: DataFrame, table: str, key: str,
     current = ws.table(table)
     keys = incoming.select(key).distinct()
     kept = current.join(keys, current[key].eqNullSafe(keys[key]), "left_anti")
-    replace_table(ws, cut_lineage(kept.unionByName(incoming.select(*current.columns))), table)
+    with staged_copy(kept.unionByName(incoming.select(*current.columns))) as copy:
+        replace_table(ws, copy, table)
 
 
 def truncate_insert(ws: Workspace, df: DataFrame, table: str) -> None:

@@ -7,16 +7,26 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest lookup, in rows, that is shipped to every task instead of shuffled.
+# Largest lookup, in rows, that ``broadcast_checked`` ships to every task.
 BROADCAST_MAX_ROWS = 100_000
 
 
-def lookup(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
+def lookup(df: DataFrame) -> DataFrame:
+    """A lookup side of a join, left to Spark's size-checked join choice.
 
-    The size is checked on the data (a ``limit`` count, cheap for a lookup); a
-    larger side is left unmarked so the planner shuffles it (or AQE broadcasts it
-    later if its runtime size turns out small).
+    The planner broadcasts it when its estimated size is under
+    ``spark.sql.autoBroadcastJoinThreshold``, and AQE switches a planned shuffle
+    join to a broadcast once the measured size turns out small; a lookup too large
+    for either is joined by shuffling both sides. No hint forces a broadcast.
+    """
+    return df
+
+
+def broadcast_checked(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when a row count proves at most ``max_rows`` rows.
+
+    For sides whose statistics are unknown to the planner (for example computed
+    from an aggregate); costs one small job.
     """
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)

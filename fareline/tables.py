@@ -8,6 +8,8 @@ each table an external Parquet table registered in the session catalog.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -65,14 +67,29 @@ class Workspace:
         self.spark.catalog.refreshTable(f"{self.database}.{table}")
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the shared checkpoint folder and read it back.
+@contextmanager
+def staged_copy(df: DataFrame, purpose: str = "staged") -> Iterator[DataFrame]:
+    """``df`` written once to a fresh folder in the shared checkpoint folder and read back.
 
-    Used before a job overwrites data its own plan reads, and to stop long
-    iterative plans from growing. Survives executor loss: the data is on shared
-    storage, not on the executors.
+    Used before a job overwrites data its own plan reads, and to keep iterative
+    plans flat: the copy has no lineage, is computed exactly once, and survives the
+    loss of any executor. The folder is created by this call and removed when the
+    block ends.
     """
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, purpose)
+    df.write.parquet(path)
+    try:
+        yield spark.read.parquet(path)
+    finally:
+        remove_own_folder(spark, path)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Deletes a scratch folder this process created (never a caller's or data path)."""
+    jvm = spark.sparkContext._jvm
+    hp = jvm.org.apache.hadoop.fs.Path(path)
+    hp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hp, True)
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
