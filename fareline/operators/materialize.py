@@ -97,6 +97,20 @@ def replace_partitions(ws: Workspace, df: DataFrame, table: str, partition_col:
     ws.refresh(table)
 
 
+def overwrite_partitions(ws: Workspace, df: DataFrame, table: str, partition_col: str) -> None:
+    """Replaces exactly the partitions that ``df`` holds rows for (dynamic overwrite).
+
+    ``df`` must not read ``table`` itself; other partitions are neither read nor written.
+    """
+    if not ws.exists(table):
+        replace_table(ws, df, table, partition_by=[partition_col])
+        return
+    order = ws.table(table).columns
+    with session_setting(ws.spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+        df.select(*order).write.insertInto(f"{ws.database}.{table}", overwrite=True)
+    ws.refresh(table)
+
+
 def merge_upsert(ws: Workspace, incoming: DataFrame, table: str, keys: Sequence[str],
                  partition_col: str | None = None, check_keys: bool = True) -> int:
     """Upsert by primary key: rows of ``incoming`` replace stored rows with the same key.
