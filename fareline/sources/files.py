@@ -98,3 +98,46 @@ def external_table(spark: SparkSession, name: str, path: str, source: str = "par
 def conform_flag(df: DataFrame, column: str = "store_and_fwd_flag") -> DataFrame:
     """Store-and-forward flag as a boolean: ``Y`` true, ``N`` false, anything else NULL."""
     return df.withColumn(column, yn_to_boolean(column))
+
+
+def monthly_paths(root: str, service: str, months, layout: str = "{service}_tripdata_{month}.parquet") -> list[str]:
+    """Paths of a service's monthly files for the given month starts."""
+    return [f"{root.rstrip('/')}/" + layout.format(service=service, month=m.isoformat()[:7]) for m in months]
+
+
+def scan_monthly_files(spark: SparkSession, root: str, services: Sequence[str], months,
+                       schemas: dict[str, StructType] | None = None,
+                       layout: str = "{service}_tripdata_{month}.parquet") -> tuple[DataFrame | None, list[str]]:
+    """The monthly files of each service that exist, conformed to one schema and tagged.
+
+    Files of one service may store a column with different types (long in one month,
+    double in another); files are grouped by their stored schema, each group read in
+    one scan, cast to the service's declared schema (or the first file's), and the
+    groups unioned by name. Rows carry ``taxi_type`` and the source ``filename``.
+    Returns the rows (``None`` when no file exists) and the missing paths.
+    """
+    parts, missing = [], []
+    for service in services:
+        found, absent = existing_paths(spark, monthly_paths(root, service, months, layout))
+        missing += absent
+        if not found:
+            continue
+        by_schema: dict[str, list[str]] = {}
+        stored = {}
+        for path in found:
+            schema = spark.read.parquet(path).schema
+            by_schema.setdefault(schema.json(), []).append(path)
+            stored[schema.json()] = schema
+        target = (schemas or {}).get(service) or stored[next(iter(by_schema))]
+        for key, paths in by_schema.items():
+            df = spark.read.parquet(*paths)
+            cols = [(F.col(f.name).cast(f.dataType) if f.name in df.columns else F.lit(None).cast(f.dataType))
+                    .alias(f.name) for f in target.fields if f.name != "filename"]
+            parts.append(df.select(*cols, F.lit(service).alias("taxi_type"),
+                                   F.col("_metadata.file_name").alias("filename")))
+    if not parts:
+        return None, missing
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p, allowMissingColumns=True)
+    return out, missing

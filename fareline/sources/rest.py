@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType, DoubleType, LongType, StringType, StructField, StructType,
@@ -100,6 +100,33 @@ def fetch_pages(requests: DataFrame, fetch: Callable[[str, int], tuple[int, str
                             "body": body})
             yield pd.DataFrame(out, columns=["page_id", "endpoint", "page", "status",
                                              "fetched_at", "body"])
-    keyed = requests.select(F.monotonically_increasing_id().alias("page_id"), "endpoint",
+    keyed = requests.select(F.xxhash64("endpoint", "page").alias("page_id"), "endpoint",
                             F.col("page").cast("int").alias("page"))
     return keyed.mapInPandas(run, PAGE_SCHEMA)
+
+
+def paginate(spark: SparkSession, endpoints: DataFrame, fetch: Callable[[str, int], tuple[int, str | None]],
+             stage_path: str, wave: int = 16, max_pages: int = 1_000_000, attempts: int = 3) -> DataFrame:
+    """Fetches every endpoint's pages in waves of ``wave`` page numbers until each has
+    returned an empty page, landing each wave once under ``stage_path``.
+
+    The page count is unknown up front, so each wave asks the still-open endpoints
+    for their next ``wave`` pages in parallel; an endpoint closes once one of its
+    pages is an empty array. Only the set of open endpoints (one row per endpoint)
+    passes through the driver. Returns all fetched pages, ready for
+    :func:`trips_from_pages`, which ignores pages after the first empty one.
+    """
+    open_endpoints = [r[0] for r in endpoints.select("endpoint").distinct().collect()]
+    first, wave_no = 1, 0
+    while open_endpoints and first <= max_pages:
+        requests = (spark.createDataFrame([(e,) for e in open_endpoints], "endpoint string")
+                    .select("endpoint", F.explode(F.sequence(F.lit(first), F.lit(first + wave - 1))).alias("page")))
+        fetched = fetch_pages(requests, fetch, attempts)
+        fetched.write.mode("overwrite").parquet(f"{stage_path}/wave={wave_no}")
+        landed = spark.read.parquet(f"{stage_path}/wave={wave_no}")
+        closed = {r[0] for r in landed.where((F.col("status") == 200) & (F.json_array_length("body") == 0))
+                  .select("endpoint").distinct().collect()}
+        open_endpoints = [e for e in open_endpoints if e not in closed]
+        first += wave
+        wave_no += 1
+    return spark.read.parquet(stage_path).drop("wave")
