@@ -30,9 +30,7 @@ def raw_trips_append(spark: SparkSession, tables_dir: str, start: str = "2023-02
     prepare(spark)
     ws = Workspace(spark, "raw_ingest", tables_dir)
     rows, missing = inc.append_raw(ws, _feeds(spark, tables_dir), services, start, end)
-    if missing:
-        spark.sparkContext.setLocalProperty(
-            "fareline.missing_months", ",".join(f"{s}:{m}" for s, m in missing))
+    inc.report_missing(ws, missing)
     return rows
 
 

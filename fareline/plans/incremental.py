@@ -10,18 +10,21 @@ unchanged; running adjacent windows one after another equals one run over their
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.functions.scalars import file_month
-from fareline.operators.materialize import append_table, replace_partitions
+from fareline.operators.materialize import append_table, replace_partitions, replace_table
 from fareline.operators.quality import Check, raise_on_failure, run_checks
 from fareline.operators.relational import dedup_keep_first, lookup
 from fareline.plans.feeds import FEED_TIMES
 from fareline.tables import Workspace
 
+log = logging.getLogger(__name__)
+
 RAW_COLUMNS = ["taxi_type", "filename", "pickup_datetime", "dropoff_datetime",
                "pickup_location_id", "dropoff_location_id", "fare_amount", "payment_type",
                "passenger_count", "trip_distance", "total_amount"]
@@ -99,6 +102,13 @@ def append_raw(ws: Workspace, feeds: dict[str, DataFrame], services: Sequence[st
     return rows, missing
 
 
+def report_missing(ws: Workspace, missing: list[tuple[str, str]], table: str = "missing_months") -> None:
+    """Logs the requested months that had no file and records them in a small table."""
+    if missing:
+        log.warning("no file for requested months: %s", ", ".join(f"{s} {m}" for s, m in missing))
+    replace_table(ws, ws.spark.createDataFrame(missing, "service string, month string"), table)
+
+
 def _raw_schema() -> str:
     return ("taxi_type string, filename string, pickup_datetime timestamp, dropoff_datetime timestamp, "
             "pickup_location_id int, dropoff_location_id int, fare_amount double, payment_type int, "

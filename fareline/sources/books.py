@@ -72,3 +72,34 @@ b AS (SELECT book_key, from_json(json_extract(book, '$.authors'), '[{"name":"VAR
 SELECT book_key, CAST(i - 1 AS INTEGER) AS position, authors[i].name AS name, authors[i].url AS url
 FROM b, generate_series(1, len(authors)) AS g(i)
 """
+
+
+def fetch_keyed(ids: DataFrame, fetch, batch_size: int = 20, attempts: int = 3) -> DataFrame:
+    """Requests ids in comma-joined batches on the executors; one response row per request.
+
+    ``fetch(ids_text)`` returns the JSON body of an object keyed by id. Batches are
+    formed within each partition, so no id list passes through the driver. Failed
+    requests are retried up to ``attempts`` times; a request that never succeeds
+    yields a NULL body, which parses to no books.
+    """
+    import pandas as pd
+
+    def run(batches):
+        for batch in batches:
+            keys = batch["id"].astype(str).tolist()
+            out = []
+            for i in range(0, len(keys), batch_size):
+                text = ",".join(keys[i:i + batch_size])
+                body = None
+                for _ in range(attempts):
+                    try:
+                        body = fetch(text)
+                        break
+                    except Exception:
+                        body = None
+                out.append({"requested_ids": text, "fetched_at": pd.Timestamp.now(tz="UTC").tz_localize(None),
+                            "body": body})
+            yield pd.DataFrame(out, columns=["requested_ids", "fetched_at", "body"])
+    fetched = ids.select(F.col(ids.columns[0]).cast("string").alias("id")).mapInPandas(
+        run, "requested_ids string, fetched_at timestamp, body string")
+    return fetched.withColumn("response_id", F.xxhash64("requested_ids", "fetched_at"))

@@ -56,3 +56,30 @@ def test_typed_csv_rejects_reordered_header(spark):
     assert scan_csv_typed(spark, f"{folder}/ok.csv", st).collect()[0]["a"] == 1
     with pytest.raises(Exception):
         scan_csv_typed(spark, f"{folder}/bad.csv", st).collect()
+
+
+def test_csv_months_to_lake(spark):
+    import gzip
+    root = tempfile.mkdtemp(prefix="fareline-csv-lake-")
+    from fareline.sources.files import GREEN_SCHEMA
+    header = ",".join(f.name for f in GREEN_SCHEMA.fields if f.name != "filename")
+    # A made-up green trip row in the raw monthly CSV layout.
+    row = "2,2023-01-05 10:00:00,2023-01-05 10:10:00,Y,1.0,74,75,1.0,2.5,10.0,0.5,0.5,1.0,0.0,,1.0,13.0,1.0,1.0,0.0"
+    with gzip.open(f"{root}/green_tripdata_2023-01.csv.gz", "wt") as f:
+        f.write(header + "\n" + row + "\n")
+    from fareline.plans.lake import convert_csv_months
+    missing = convert_csv_months(spark, root, f"{root}/lake", ["green"], month_starts("2023-01-01", "2023-02-01"))
+    assert missing == [f"{root}/green_tripdata_2023-02.csv.gz"]
+    landed = spark.read.parquet(f"{root}/lake").collect()
+    assert len(landed) == 1 and landed[0]["store_and_fwd_flag"] is True
+    assert (landed[0]["service"], landed[0]["year"], landed[0]["month"]) == ("green", 2023, 1)
+
+
+def test_keyed_fetch_parses_books(spark):
+    # A made-up books API answering any comma-joined id list.
+    def fetch(ids):
+        return json.dumps({k: {"title": k, "authors": [{"name": "A", "url": "u"}]} for k in ids.split(",")})
+    from fareline.sources.books import author_table, books, fetch_keyed
+    ids = spark.createDataFrame([(f"bk:{i}",) for i in range(45)], "id string").repartition(3)
+    got = author_table(books(fetch_keyed(ids, fetch, batch_size=10)))
+    assert got.select("book_key").distinct().count() == 45
