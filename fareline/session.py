@@ -58,7 +58,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Parent folder of the session's checkpoint directory, for lineage-cutting tables."""
+    """The session's shared checkpoint folder, where lineage-cutting copies are written."""
     return ensure_checkpoint_dir(spark)
 
 
