@@ -194,3 +194,27 @@ def convert_csv_months(spark: SparkSession, csv_root: str, lake_root: str, servi
             "filename", F.regexp_replace(F.col("_metadata.file_name"), r"\.csv(\.gz)?$", ".parquet"))
         write_lake(lake_rows(rows, service), lake_root)
     return missing
+
+_KEYED_YELLOW = """
+SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY vendor_id, pickup_datetime, pickup_location_id
+    ORDER BY dropoff_datetime NULLS FIRST, fare_amount NULLS FIRST, total_amount NULLS FIRST,
+             source_month NULLS FIRST) AS rn
+  FROM (SELECT VendorID AS vendor_id, tpep_pickup_datetime AS pickup_datetime, PULocationID AS pickup_location_id,
+               tpep_dropoff_datetime AS dropoff_datetime, fare_amount, total_amount,
+               regexp_extract(filename, '(\\d{{4}}-\\d{{2}})', 1) AS source_month
+        FROM yellow_trips WHERE VendorID IS NOT NULL)
+  WHERE source_month IN ({months}))
+WHERE rn = 1
+"""
+
+TRIP_MERGE_UPSERT_SQL = f"""
+WITH t AS ({_KEYED_YELLOW.format(months="'2023-01','2023-02','2023-03','2023-04'")}),
+i AS ({_KEYED_YELLOW.format(months="'2023-04','2023-05','2023-06'")})
+SELECT vendor_id, pickup_datetime, pickup_location_id, dropoff_datetime, fare_amount, total_amount, source_month FROM i
+UNION ALL
+SELECT vendor_id, pickup_datetime, pickup_location_id, dropoff_datetime, fare_amount, total_amount, source_month FROM t
+WHERE NOT EXISTS (SELECT 1 FROM i WHERE i.vendor_id IS NOT DISTINCT FROM t.vendor_id
+  AND i.pickup_datetime IS NOT DISTINCT FROM t.pickup_datetime
+  AND i.pickup_location_id IS NOT DISTINCT FROM t.pickup_location_id)
+"""

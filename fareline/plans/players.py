@@ -36,3 +36,12 @@ def player_stats_checks(table: str) -> list[Check]:
 
 
 PLAYER_NAME_COUNTS_SQL = "SELECT name, CAST(count(*) AS BIGINT) AS player_count FROM player_profiles GROUP BY name"
+
+PLAYER_PROFILES_LOAD_SQL = """
+SELECT player_id, username, name, followers, status FROM (
+  SELECT *, row_number() OVER (PARTITION BY player_id ORDER BY fetched_at DESC, username NULLS FIRST,
+    name NULLS FIRST, title NULLS FIRST, followers NULLS FIRST, country NULLS FIRST, joined NULLS FIRST,
+    last_online NULLS FIRST, status NULLS FIRST, is_streamer NULLS FIRST) AS rn
+  FROM player_profiles)
+WHERE rn = 1
+"""

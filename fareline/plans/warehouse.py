@@ -210,14 +210,17 @@ FROM yellow_trips WHERE VendorID IS NOT NULL
 
 UNION_TRIPS_SQL = f"({STAGE_GREEN_SQL}) UNION ALL ({STAGE_YELLOW_SQL})"
 
+_TIE_BREAK = ", ".join(f"{c} NULLS FIRST" for c in STAGED_COLUMNS
+                      if c not in DEDUP_KEY and c != "dropoff_datetime")
+
 TRIPS_WITH_PAYMENT_SQL = f"""
 WITH u AS ({UNION_TRIPS_SQL}),
 d AS (
   SELECT *, row_number() OVER (PARTITION BY vendor_id, pickup_datetime, pickup_location_id, service_type
-                               ORDER BY dropoff_datetime NULLS FIRST) AS rn
+                               ORDER BY dropoff_datetime NULLS FIRST, {_TIE_BREAK}) AS rn
   FROM u)
 SELECT md5(concat_ws('-', coalesce(CAST(vendor_id AS VARCHAR), '_null_'),
-         coalesce(strftime(pickup_datetime, '%Y-%m-%d %H:%M:%S'), '_null_'),
+         coalesce(CAST(pickup_datetime AS VARCHAR), '_null_'),
          coalesce(CAST(pickup_location_id AS VARCHAR), '_null_'), service_type)) AS trip_id,
   vendor_id, service_type, rate_code_id, pickup_location_id, dropoff_location_id,
   pickup_datetime, dropoff_datetime, store_and_fwd_flag, passenger_count, trip_distance, trip_type,

@@ -19,14 +19,12 @@ def test_union(spark, sf001):
     assert_same(jobs.union_trips(spark, sf001), wh.UNION_TRIPS_SQL, sf001)
 
 
-def test_trips_with_payment_keys_and_labels(spark, sf001):
-    df = jobs.trips_with_payment(spark, sf001)
-    cols = [c for c in df.columns if c != "trip_id"]
-    key = ["vendor_id", "pickup_datetime", "pickup_location_id", "service_type",
-           "dropoff_datetime", "payment_type", "payment_type_description"]
-    assert_same(df.select(*key), f"SELECT {', '.join(key)} FROM ({wh.TRIPS_WITH_PAYMENT_SQL})", sf001)
-    assert df.select("trip_id").distinct().count() == df.count()
-    assert cols[0] == "vendor_id"
+def test_trips_with_payment_and_fact(spark, sf001, odd):
+    for folder in (sf001, odd):
+        df = jobs.trips_with_payment(spark, folder)
+        assert_same(df, wh.TRIPS_WITH_PAYMENT_SQL, folder)
+        assert df.select("trip_id").distinct().count() == df.count()
+        assert_same(jobs.fact_trips(spark, folder), wh.FACT_TRIPS_SQL, folder)
 
 
 def test_dim_vendors(spark, sf001):
