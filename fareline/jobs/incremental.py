@@ -9,7 +9,7 @@ from fareline.jobs.warehouse import typed_payment_lookup
 from fareline.operators.quality import raise_on_failure, run_checks
 from fareline.plans import incremental as inc
 from fareline.session import prepare
-from fareline.tables import Workspace, read_table
+from fareline.tables import Workspace, read_table, staged_copy
 
 SERVICES = ("yellow", "green")
 
@@ -62,9 +62,9 @@ def daily_trips_report(spark: SparkSession, tables_dir: str, start: str = "2023-
     prepare(spark)
     ws = Workspace(spark, "staging", tables_dir)
     staged = _stage(spark, tables_dir, ws, start, end)
-    report = inc.report_days(staged, start, end)
-    raise_on_failure(run_checks(report, inc.REPORT_CHECKS))
-    inc.replace_report_days(ws, report, start, end)
+    with staged_copy(inc.report_days(staged, start, end), "report") as report:
+        raise_on_failure(run_checks(report, inc.REPORT_CHECKS))
+        inc.replace_report_days(ws, report, start, end)
     return inc.report_rows(ws.table("trips_report"), start, end)
 
 

@@ -72,22 +72,23 @@ def append_table(ws: Workspace, df: DataFrame, table: str) -> int:
 
 
 def replace_partitions(ws: Workspace, df: DataFrame, table: str, partition_col: str,
-                       touched: DataFrame) -> None:
+                       touched: DataFrame, reads_target: bool = True) -> None:
     """Rewrites the partitions listed in ``touched`` (one column, ``partition_col``).
 
     Partitions present in ``df`` are overwritten in place (dynamic overwrite);
     touched partitions that ``df`` leaves empty are emptied with a static
     ``INSERT OVERWRITE ... PARTITION``. Other partitions are not read or written.
+    When ``df`` reads the table itself (``reads_target``), it is first written once
+    to a scratch copy so the overwrite never reads files it replaces.
     """
     if not ws.exists(table):
         replace_table(ws, df, table, partition_by=[partition_col])
         return
-    with staged_copy(df) as staged:
-        order = ws.table(table).columns
-        with session_setting(ws.spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-            staged.select(*order).write.insertInto(f"{ws.database}.{table}", overwrite=True)
-        emptied = touched.join(staged.select(partition_col).distinct(), partition_col, "left_anti")
-        values = [row[partition_col] for row in emptied.collect()]  # at most the touched partitions
+    if reads_target:
+        with staged_copy(df) as staged:
+            values = _overwrite_present(ws, staged, table, partition_col, touched)
+    else:
+        values = _overwrite_present(ws, df, table, partition_col, touched)
     fields = [f for f in ws.table(table).schema.fields if f.name != partition_col]
     no_rows = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in fields)
     for value in values:
@@ -97,6 +98,16 @@ def replace_partitions(ws: Workspace, df: DataFrame, table: str, partition_col:
     ws.refresh(table)
 
 
+def _overwrite_present(ws: Workspace, df: DataFrame, table: str, partition_col: str,
+                       touched: DataFrame) -> list:
+    """Dynamic overwrite of ``df``'s partitions; returns touched values ``df`` has no rows for."""
+    order = ws.table(table).columns
+    with session_setting(ws.spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+        df.select(*order).write.insertInto(f"{ws.database}.{table}", overwrite=True)
+    emptied = touched.join(df.select(partition_col).distinct(), partition_col, "left_anti")
+    return [row[partition_col] for row in emptied.collect()]  # at most the touched partitions
+
+
 def overwrite_partitions(ws: Workspace, df: DataFrame, table: str, partition_col: str) -> None:
     """Replaces exactly the partitions that ``df`` holds rows for (dynamic overwrite).
 

@@ -21,7 +21,7 @@ from fareline.operators.materialize import append_table, replace_partitions, rep
 from fareline.operators.quality import Check, raise_on_failure, run_checks
 from fareline.operators.relational import dedup_keep_first, lookup
 from fareline.plans.feeds import FEED_TIMES
-from fareline.tables import Workspace
+from fareline.tables import Workspace, staged_copy
 
 log = logging.getLogger(__name__)
 
@@ -175,10 +175,13 @@ REPORT_CHECKS = [Check("non_negative", "trip_count"),
 
 def replace_report_days(ws: Workspace, report: DataFrame, start: str, end: str,
                         table: str = "trips_report") -> None:
-    """Rewrites the report's rows for every whole day the window overlaps."""
+    """Rewrites the report's rows for every whole day the window overlaps.
+
+    ``report`` is computed from the staged table, never from the report itself.
+    """
     whole_start = f"{start[:10]} 00:00:00"
     touched = _days(ws.spark, whole_start, end, "trip_date")
-    replace_partitions(ws, report, table, "trip_date", touched)
+    replace_partitions(ws, report, table, "trip_date", touched, reads_target=False)
 
 
 def run_window(ws: Workspace, feeds: dict[str, DataFrame], payments: DataFrame,
@@ -195,9 +198,9 @@ def run_window(ws: Workspace, feeds: dict[str, DataFrame], payments: DataFrame,
     in_window = staged.where((F.col("pickup_datetime") >= F.to_timestamp(F.lit(start)))
                              & (F.col("pickup_datetime") < F.to_timestamp(F.lit(end))))
     raise_on_failure(run_checks(in_window, STAGED_CHECKS))
-    report = report_days(staged, start, end)
-    raise_on_failure(run_checks(report, REPORT_CHECKS))
-    replace_report_days(ws, report, start, end)
+    with staged_copy(report_days(staged, start, end), "report") as report:
+        raise_on_failure(run_checks(report, REPORT_CHECKS))
+        replace_report_days(ws, report, start, end)
     return report_rows(ws.table("trips_report"), start, end)
 
 
