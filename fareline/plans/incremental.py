@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,9 +78,14 @@ def files_in_window(feeds: dict[str, DataFrame], services: Sequence[str],
     parts, missing = [], []
     for service in services:
         feed = feeds[service]
-        in_window = feed.where(file_month("filename").isin(wanted))
-        present = {r[0] for r in in_window.select(file_month("filename")).distinct().collect()}
+        # File names of the window's months: a one-column scan bounded by the file count.
+        names = [r[0] for r in feed.select("filename").distinct()
+                 .where(file_month("filename").isin(wanted)).collect()]
+        present = {dt.date.fromisoformat(m + "-01") for m in
+                   (re.search(r"\d{4}-\d{2}", n).group(0) for n in names)}
         missing += [(service, m.isoformat()[:7]) for m in wanted if m not in present]
+        # Exact names push down to the Parquet scan and skip row groups of other files.
+        in_window = feed.where(F.col("filename").isin(names)) if names else feed.where(F.lit(False))
         parts.append(raw_rows(in_window, service))
     if not parts:
         return None, missing
