@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fareline.functions.scalars import yn_to_boolean
 from fareline.operators.relational import dedup_keep_first, scalar
+from fareline.sources.files import rows_of_months
 
 LAKE_PARTITIONS = ["service", "year", "month"]
 
@@ -93,8 +94,7 @@ def yellow_keyed(yellow: DataFrame, months: list[str]) -> DataFrame:
     The key is vendor, pickup second and pickup zone; the earliest drop-off wins and
     the remaining columns break ties.
     """
-    rows = (yellow.where(F.col("VendorID").isNotNull()
-                         & F.regexp_extract("filename", r"(\d{4}-\d{2})", 1).isin(months))
+    rows = (rows_of_months(yellow, months).where(F.col("VendorID").isNotNull())
             .select(F.col("VendorID").cast("int").alias("vendor_id"),
                     F.col("tpep_pickup_datetime").cast("timestamp").alias("pickup_datetime"),
                     F.col("PULocationID").cast("int").alias("pickup_location_id"),
@@ -109,7 +109,7 @@ def yellow_keyed(yellow: DataFrame, months: list[str]) -> DataFrame:
 
 def yellow_file_rows(yellow: DataFrame, months: list[str]) -> DataFrame:
     """Yellow rows of the given file months, keyed by file name."""
-    return (yellow.where(F.regexp_extract("filename", r"(\d{4}-\d{2})", 1).isin(months))
+    return (rows_of_months(yellow, months)
             .select("filename",
                     F.col("tpep_pickup_datetime").cast("timestamp").alias("pickup_datetime"),
                     F.col("tpep_dropoff_datetime").cast("timestamp").alias("dropoff_datetime"),

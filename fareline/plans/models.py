@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fareline.functions.scalars import file_month
 from fareline.operators.graph import connected_components, undirected_edges
 from fareline.operators.relational import scalar
+from fareline.sources.files import rows_of_months
 
 FARE_FEATURES = ["trip_distance", "duration_minutes"]
 
@@ -31,9 +32,8 @@ def fare_model(yellow: DataFrame, train_months: list[str], test_file: str) -> Da
     The normal-equation solver needs one aggregation pass over the training rows.
     """
     trips = ordinary_trips(yellow)
-    month = F.regexp_extract("filename", r"(\d{4}-\d{2})", 1)
     assembler = VectorAssembler(inputCols=FARE_FEATURES, outputCol="features")
-    train = assembler.transform(trips.where(month.isin(train_months)))
+    train = assembler.transform(ordinary_trips(rows_of_months(yellow, train_months)))
     test = assembler.transform(trips.where(F.col("filename") == test_file))
     model = LinearRegression(featuresCol="features", labelCol="fare_amount", solver="normal",
                              regParam=0.0).fit(train)

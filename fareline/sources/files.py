@@ -141,3 +141,20 @@ def scan_monthly_files(spark: SparkSession, root: str, services: Sequence[str],
     for p in parts[1:]:
         out = out.unionByName(p, allowMissingColumns=True)
     return out, missing
+
+
+def files_of_months(df: DataFrame, months: Sequence[str], column: str = "filename") -> list[str]:
+    """Names of the files whose ``yyyy-MM`` is in ``months``.
+
+    Reads only the file-name column (one distinct scan, bounded by the number of
+    files); filtering on the returned names with ``isin`` reaches the Parquet scan
+    and skips other files' row groups.
+    """
+    ym = F.regexp_extract(F.col(column), r"(\d{4}-\d{2})", 1)
+    return sorted(r[0] for r in df.select(column).distinct().where(ym.isin(list(months))).collect())
+
+
+def rows_of_months(df: DataFrame, months: Sequence[str], column: str = "filename") -> DataFrame:
+    """Rows of the files whose ``yyyy-MM`` is in ``months``, selected by exact file name."""
+    names = files_of_months(df, months, column)
+    return df.where(F.col(column).isin(names)) if names else df.where(F.lit(False))
