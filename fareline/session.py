@@ -23,7 +23,8 @@ def build_session(master: str = "local[*]", app: str = "fareline", shuffle_parti
     """A session with the job settings; for local runs and tests."""
     builder = (SparkSession.builder.master(master).appName(app)
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-               .config("spark.ui.enabled", "false"))
+               .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false"))
     for key, value in {**JOB_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
@@ -43,8 +44,9 @@ def prepare(spark: SparkSession) -> SparkSession:
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and lineage-cutting tables.
 
-    A cluster names it in ``spark.checkpoint.dir``; only when the session has none
-    (a local test session) is a fresh local folder chosen.
+    A cluster names it in ``spark.checkpoint.dir``; only a local session without
+    one (a test or a laptop run) gets a fresh local folder. A cluster session
+    without it is refused: executors on other machines cannot share a local folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -52,6 +54,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster "
+                             "(for example on HDFS or object storage)")
         configured = tempfile.mkdtemp(prefix="fareline-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
