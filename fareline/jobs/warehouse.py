@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.operators.materialize import replace_table
+from fareline.operators.materialize import replace_table, run_together
 from fareline.operators.quality import Check, run_checks, raise_on_failure
 from fareline.plans import warehouse as wh
 from fareline.session import prepare
@@ -101,31 +103,44 @@ def warehouse_full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuilds every warehouse table from the raw trips and lookups.
 
     Each model reads its upstream table, not the upstream plan, so no step is
-    computed twice. The fact table's ``trip_id`` must be present and unique, or
-    the run stops before the report. Returns each written table's row count.
+    computed twice. Models that do not depend on each other are written as
+    concurrent Spark jobs, in waves that follow the dependencies. The fact table's
+    ``trip_id`` must be present and unique, or the run stops before the report.
+    Returns each written table's row count.
     """
     prepare(spark)
     ws = Workspace(spark, "warehouse", tables_dir)
-    counts: list[tuple[str, int]] = []
-
-    def build(name: str, df: DataFrame) -> DataFrame:
-        counts.append((name, replace_table(ws, df, name)))
-        return ws.table(name)
-
-    payments = build("payment_lookup", typed_payment_lookup(read_table(spark, tables_dir, "payment_types")))
-    zones = build("zone_lookup", typed_zone_lookup(read_table(spark, tables_dir, "taxi_zones")))
-    green = build("stage_green_trips", wh.stage_green(read_table(spark, tables_dir, "green_trips")))
-    yellow = build("stage_yellow_trips", wh.stage_yellow(read_table(spark, tables_dir, "yellow_trips")))
-    unioned = build("union_trips", wh.trips_unioned(green, yellow))
-    with_payment = build("trips_with_payment", wh.trips_with_payment(
-        unioned, payments.select(F.col("payment_type_id").alias("payment_type"),
-                                 F.col("payment_type_name").alias("description"))))
-    build("dim_zones", wh.dim_zones(zones))
-    build("dim_vendors", wh.dim_vendors(unioned))
-    fact = build("fact_trips", wh.fact_trips(with_payment, zones))
+    counts: dict[str, int] = {}
+
+    def build(name: str, df: DataFrame) -> Callable[[], DataFrame]:
+        def step() -> DataFrame:
+            counts[name] = replace_table(ws, df, name)
+            return ws.table(name)
+        return step
+
+    payments, zones, green, yellow = run_together(
+        build("payment_lookup", typed_payment_lookup(read_table(spark, tables_dir, "payment_types"))),
+        build("zone_lookup", typed_zone_lookup(read_table(spark, tables_dir, "taxi_zones"))),
+        build("stage_green_trips", wh.stage_green(read_table(spark, tables_dir, "green_trips"))),
+        build("stage_yellow_trips", wh.stage_yellow(read_table(spark, tables_dir, "yellow_trips"))))
+    unioned, _ = run_together(build("union_trips", wh.trips_unioned(green, yellow)),
+                              build("dim_zones", wh.dim_zones(zones)))
+    with_payment, _ = run_together(
+        build("trips_with_payment", wh.trips_with_payment(
+            unioned, payments.select(F.col("payment_type_id").alias("payment_type"),
+                                     F.col("payment_type_name").alias("description")))),
+        build("dim_vendors", wh.dim_vendors(unioned)))
+    fact = build("fact_trips", wh.fact_trips(with_payment, zones))()
     raise_on_failure(run_checks(fact, [Check("not_null", "trip_id"), Check("unique", "trip_id")]))
-    build("monthly_zone_revenue", wh.monthly_zone_revenue(fact))
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+    build("monthly_zone_revenue", wh.monthly_zone_revenue(fact))()
+    return spark.createDataFrame([(name, counts[name]) for name in WAREHOUSE_TABLES],
+                                 "table_name string, row_count bigint")
+
+
+# Tables the full refresh writes, in dependency order.
+WAREHOUSE_TABLES = ["payment_lookup", "zone_lookup", "stage_green_trips", "stage_yellow_trips",
+                    "union_trips", "trips_with_payment", "dim_zones", "dim_vendors", "fact_trips",
+                    "monthly_zone_revenue"]
 
 
 # Checks on the fact table: trip ids must be present and unique (blocking); the

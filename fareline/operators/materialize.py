@@ -9,7 +9,8 @@ is deleting.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -32,6 +33,18 @@ def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
             spark.conf.set(key, before)
 
 
+def run_together(*steps: Callable[[], object]) -> list:
+    """Runs independent steps (each one or more Spark jobs) concurrently; returns their results.
+
+    Spark schedules jobs submitted from several threads side by side, so a small
+    write no longer waits for a large one to finish. The first error is raised
+    after every step has ended.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(steps))) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
+
+
 def materialize_view(df: DataFrame, name: str) -> DataFrame:
     """Names a query without storing anything."""
     df.createOrReplaceTempView(name)
