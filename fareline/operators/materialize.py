@@ -74,12 +74,20 @@ def replace_table(ws: Workspace, df: DataFrame, table: str,
     return int(obs.get["rows"])
 
 
-def append_table(ws: Workspace, df: DataFrame, table: str) -> int:
-    """Insert-only; duplicates are left for downstream steps to remove."""
+def append_table(ws: Workspace, df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> int:
+    """Insert-only; duplicates are left for downstream steps to remove.
+
+    With ``partition_by`` the rows land in folders per value (rebalanced so a hot
+    value is split over several writers), and readers filtering on those columns
+    skip the other folders.
+    """
     obs = Observation(f"append_{table}")
     out = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    (out.write.mode("append").format("parquet").option("path", ws.path(table))
-        .saveAsTable(f"{ws.database}.{table}"))
+    writer = out.hint("rebalance", *partition_by) if partition_by else out
+    writer = writer.write.mode("append").format("parquet").option("path", ws.path(table))
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.saveAsTable(f"{ws.database}.{table}")
     ws.refresh(table)
     return int(obs.get["rows"])
 

@@ -99,15 +99,24 @@ def append_raw(ws: Workspace, feeds: dict[str, DataFrame], services: Sequence[st
                start: str, end: str, table: str = "raw_trips") -> tuple[DataFrame, list]:
     """Appends the qualifying files' rows to the raw table; returns the rows and missing months.
 
-    A run with nothing to load appends nothing and returns an empty frame.
+    The raw table is partitioned by pickup date, so a later run reads only the days
+    of its window however long the table's history grows. A run with nothing to
+    load appends nothing and returns an empty frame.
     """
     rows, missing = files_in_window(feeds, services, start, end)
     if rows is None:
         rows = ws.spark.createDataFrame([], _raw_schema())
-    append_table(ws, rows, table)
+    append_table(ws, rows.withColumn("pickup_date", F.to_date("pickup_datetime")), table,
+                 partition_by=["pickup_date"])
     return rows, missing
 
 
+def raw_in_window(raw: DataFrame, start: str, end: str) -> DataFrame:
+    """Raw rows of the pickup-date folders overlapping ``[start, end)``."""
+    return raw.where((F.col("pickup_date") >= F.to_date(F.to_timestamp(F.lit(start))))
+                     & (F.col("pickup_date") <= F.to_date(F.to_timestamp(F.lit(end)))))
+
+
 def report_missing(ws: Workspace, missing: list[tuple[str, str]], table: str = "missing_months") -> None:
     """Logs the requested months that had no file and records them in a small table."""
     if missing:
@@ -198,7 +207,7 @@ def run_window(ws: Workspace, feeds: dict[str, DataFrame], payments: DataFrame,
     when a staging check fails. Returns the report rows of the window's days.
     """
     append_raw(ws, feeds, services, start, end)
-    raw = ws.table("raw_trips")
+    raw = raw_in_window(ws.table("raw_trips"), start, end)
     replace_staged_window(ws, stage_window(raw, payments, start, end), start, end)
     staged = ws.table("staged_trips")
     in_window = staged.where((F.col("pickup_datetime") >= F.to_timestamp(F.lit(start)))
