@@ -4,7 +4,7 @@ Min-label propagation with pointer jumping: every vertex starts labelled by its
 id, takes the smallest label among itself and its neighbours, then jumps to its
 label's label. Each round is a join and a grouped minimum; the labels are cut from
 their lineage every round (in the shared checkpoint folder) so the plan stays flat.
-Rounds are bounded by the graph's diameter; the loop stops when no label changes.
+The loop stops when no label changes; jumping keeps the rounds far below the diameter.
 """
 
 from __future__ import annotations
@@ -13,16 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-
 def _flat(df: DataFrame) -> DataFrame:
     """Reliable checkpoint in the session's checkpoint folder: drops the lineage."""
     return df.checkpoint(eager=True)
 
 
-class NotConverged(RuntimeError):
-    """Labels still changed after the allowed number of rounds."""
-
-
 def undirected_edges(pairs: DataFrame, src: str, dst: str) -> DataFrame:
     """Distinct ``(a, b)`` edges in both directions from the non-NULL pairs."""
     e = pairs.where(F.col(src).isNotNull() & F.col(dst).isNotNull()).select(
@@ -30,12 +25,12 @@ def undirected_edges(pairs: DataFrame, src: str, dst: str) -> DataFrame:
     return e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(vertex, component)``: the component is the smallest vertex id it is connected to."""
     edges = _flat(edges)
     labels = _flat(edges.select(F.col("a").alias("vertex")).distinct()
                          .withColumn("label", F.col("vertex")))
-    for _ in range(max_rounds):
+    while True:
         neighbour = (edges.join(labels.withColumnRenamed("vertex", "b"), "b")
                      .select(F.col("a").alias("vertex"), "label"))
         spread = labels.unionByName(neighbour).groupBy("vertex").agg(F.min("label").alias("label"))
@@ -48,4 +43,3 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         labels = new
         if not changed:
             return labels.withColumnRenamed("label", "component")
-    raise NotConverged(f"labels still changing after {max_rounds} rounds")
