@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fareline.llm.texts import stored, table_of
 
@@ -25,7 +26,7 @@ FLATTENING = 0.7
 BROADCAST_SOURCES = 10_000
 
 
-@F.arrow_udf("array<double>")
+@F.arrow_udf(T.ArrayType(T.DoubleType()))
 def poisson_steps(rate: pa.Array) -> pa.Array:
     """Values of the Poisson distribution function at 0, 1, 2 ... until it reaches 1."""
     out = []

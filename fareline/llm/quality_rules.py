@@ -120,9 +120,9 @@ def _without_lines(texts: Texts, numbers) -> dict:
 without_lines = text_function(_without_lines, "text string")
 
 
-def cleaned(documents: DataFrame) -> DataFrame:
+def cleaned(documents: DataFrame, documents_per_line: int = DOCUMENTS_PER_LINE) -> DataFrame:
     """The documents that pass, without their boilerplate lines; all columns stay."""
-    verdicts = (line_verdicts(documents).where("kept")
+    verdicts = (line_verdicts(documents, documents_per_line).where("kept")
                 .select(F.col("key").alias("_key"), "removed_lines").dropDuplicates(["_key"]))
     rows = documents.select(F.struct("*").alias("_row"), F.xxhash64("doc_id", "text").alias("_key"))
     text = without_lines(F.col("_row.text"), F.col("removed_lines"))["text"]
