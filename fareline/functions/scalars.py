@@ -42,7 +42,7 @@ def yn_to_boolean(flag) -> Column:
 def fill_default(c, value) -> Column:
     """NULL (and NaN for floating columns) replaced by ``value``."""
     col = _col(c)
-    return F.coalesce(col, F.lit(value))
+    return F.when(col.isNull() | (col.cast("string") == "NaN"), F.lit(value)).otherwise(col)
 
 
 def duration_minutes(start, end) -> Column:

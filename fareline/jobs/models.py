@@ -17,9 +17,9 @@ def fare_amount_model(spark: SparkSession, tables_dir: str) -> DataFrame:
                              "yellow_tripdata_2023-06.parquet")
 
 
-def hourly_demand_forecast(spark: SparkSession, tables_dir: str, weeks: int = 4) -> DataFrame:
+def hourly_demand_forecast(spark: SparkSession, tables_dir: str, half_life: float = 2.0) -> DataFrame:
     prepare(spark)
-    return models.hourly_demand_forecast(read_table(spark, tables_dir, "yellow_trips"), weeks)
+    return models.hourly_demand_forecast(read_table(spark, tables_dir, "yellow_trips"), half_life)
 
 
 def zone_route_components(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -81,6 +81,7 @@ def append_table(ws: Workspace, df: DataFrame, table: str, partition_by: Sequenc
     value is split over several writers), and readers filtering on those columns
     skip the other folders.
     """
+    ws.exists(table)  # names a table of an earlier process in the catalog, so its rows stay
     obs = Observation(f"append_{table}")
     out = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     writer = out.hint("rebalance", *partition_by) if partition_by else out
@@ -160,7 +161,7 @@ def merge_upsert(ws: Workspace, incoming: DataFrame, table: str, keys: Sequence[
     current = ws.table(table)
     if partition_col:
         touched = incoming.select(partition_col).distinct()
-        current = current.join(touched, partition_col, "left_semi")
+        current = current.join(touched, current[partition_col].eqNullSafe(touched[partition_col]), "left_semi")
     cond = [current[k].eqNullSafe(incoming[k]) for k in keys]
     kept = current.join(incoming.select(*keys), cond, "left_anti")
     merged = kept.unionByName(incoming.select(*current.columns))

@@ -7,9 +7,6 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest lookup, in rows, that ``broadcast_checked`` ships to every task.
-BROADCAST_MAX_ROWS = 100_000
-
 
 def lookup(df: DataFrame) -> DataFrame:
     """A lookup side of a join, left to Spark's size-checked join choice.
@@ -22,17 +19,6 @@ def lookup(df: DataFrame) -> DataFrame:
     return df
 
 
-def broadcast_checked(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when a row count proves at most ``max_rows`` rows.
-
-    For sides whose statistics are unknown to the planner (for example computed
-    from an aggregate); costs one small job.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def dedup_keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """One row per ``keys`` (NULL parts equal), the first in ``order``.
 

@@ -46,14 +46,14 @@ def fare_model(yellow: DataFrame, train_months: list[str], test_file: str) -> Da
     )).alias("m")).select("m.*")
 
 
-def hourly_demand_forecast(yellow: DataFrame, weeks: int = 4) -> DataFrame:
+def hourly_demand_forecast(yellow: DataFrame, half_life: float = 2.0) -> DataFrame:
     """Expected pickups per zone for each hour of the week after the data.
 
     The forecast week starts where the last monthly file's month ends. Each hour's
-    forecast is the mean count of the same hour of the week over the ``weeks``
-    weeks before it (weeks without a pickup count as zero). Only trips picked up
-    inside their own file's month are used. Zone-hours with no pickup in those
-    weeks are forecast as zero and not listed.
+    forecast is the weighted mean count of the same hour of the week over all weeks since
+    the first trip (weeks without a pickup count as zero); a week weighs half as much as
+    one ``half_life`` weeks later. Only trips picked up inside their own file's month are
+    used. Zone-hours that never had a pickup are forecast as zero and not listed.
     """
     pickup = F.col("tpep_pickup_datetime").cast("timestamp")
     start_month = file_month("filename")
@@ -66,10 +66,12 @@ def hourly_demand_forecast(yellow: DataFrame, weeks: int = 4) -> DataFrame:
     origin = F.to_timestamp(F.add_months(F.lit(last_month), 1))
     hour_ms = F.lit(3_600_000)
     hours_before = F.floor((F.unix_millis(origin) - F.unix_millis(pickup)) / hour_ms)
-    recent = in_month.where((pickup < origin) & (hours_before < weeks * 168))
+    week = F.floor(hours_before / 168)
+    weeks = (scalar(in_month, F.max(week)) or 0) + 1
+    total = sum(0.5 ** (w / half_life) for w in range(int(weeks)))
     slot = F.pmod(F.floor((F.unix_millis(pickup) - F.unix_millis(origin)) / hour_ms), F.lit(168))
-    return (recent.groupBy(F.col("PULocationID").cast("int").alias("PULocationID"), slot.alias("slot"))
-            .agg((F.count(F.lit(1)) / F.lit(float(weeks))).alias("expected_pickups"))
+    return (in_month.where(pickup < origin).groupBy(F.col("PULocationID").cast("int").alias("PULocationID"), slot.alias("slot"))
+            .agg((F.sum(F.pow(F.lit(0.5), week / half_life)) / F.lit(total)).alias("expected_pickups"))
             .select("PULocationID",
                     F.timestamp_millis(F.unix_millis(origin) + F.col("slot") * hour_ms).alias("forecast_hour"),
                     "expected_pickups"))

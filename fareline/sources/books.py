@@ -79,8 +79,8 @@ def fetch_keyed(ids: DataFrame, fetch, batch_size: int = 20, attempts: int = 3)
 
     ``fetch(ids_text)`` returns the JSON body of an object keyed by id. Batches are
     formed within each partition, so no id list passes through the driver. Failed
-    requests are retried up to ``attempts`` times; a request that never succeeds
-    yields a NULL body, which parses to no books.
+    requests are retried up to ``attempts`` times; a request that never succeeds ends the
+    load with its own error, so no ids go missing unnoticed.
     """
     import pandas as pd
 
@@ -91,12 +91,13 @@ def fetch_keyed(ids: DataFrame, fetch, batch_size: int = 20, attempts: int = 3)
             for i in range(0, len(keys), batch_size):
                 text = ",".join(keys[i:i + batch_size])
                 body = None
-                for _ in range(attempts):
+                for attempt in range(attempts):
                     try:
                         body = fetch(text)
                         break
                     except Exception:
-                        body = None
+                        if attempt == attempts - 1:
+                            raise
                 out.append({"requested_ids": text, "fetched_at": pd.Timestamp.now(tz="UTC").tz_localize(None),
                             "body": body})
             yield pd.DataFrame(out, columns=["requested_ids", "fetched_at", "body"])

@@ -3,7 +3,7 @@ external tables over a file set."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,6 +105,14 @@ def monthly_paths(root: str, service: str, months, layout: str = "{service}_trip
     return [f"{root.rstrip('/')}/" + layout.format(service=service, month=m.isoformat()[:7]) for m in months]
 
 
+def all_columns(schemas: Iterable[StructType]) -> StructType:
+    """Every column of the schemas, in the order and with the type of its first appearance."""
+    fields: dict[str, StructField] = {}
+    for field in (f for schema in schemas for f in schema.fields):
+        fields.setdefault(field.name, field)
+    return StructType(list(fields.values()))
+
+
 def scan_monthly_files(spark: SparkSession, root: str, services: Sequence[str], months,
                        schemas: dict[str, StructType] | None = None,
                        layout: str = "{service}_tripdata_{month}.parquet") -> tuple[DataFrame | None, list[str]]:
@@ -112,8 +120,8 @@ def scan_monthly_files(spark: SparkSession, root: str, services: Sequence[str],
 
     Files of one service may store a column with different types (long in one month,
     double in another); files are grouped by their stored schema, each group read in
-    one scan, cast to the service's declared schema (or the first file's), and the
-    groups unioned by name. Rows carry ``taxi_type`` and the source ``filename``.
+    one scan, cast to the service's declared schema (or to every column that any of the
+    files has), and the groups unioned by name. Rows carry ``taxi_type`` and the source ``filename``.
     Returns the rows (``None`` when no file exists) and the missing paths.
     """
     parts, missing = [], []
@@ -128,7 +136,7 @@ def scan_monthly_files(spark: SparkSession, root: str, services: Sequence[str],
             schema = spark.read.parquet(path).schema
             by_schema.setdefault(schema.json(), []).append(path)
             stored[schema.json()] = schema
-        target = (schemas or {}).get(service) or stored[next(iter(by_schema))]
+        target = (schemas or {}).get(service) or all_columns(stored.values())
         for key, paths in by_schema.items():
             df = spark.read.parquet(*paths)
             cols = [(F.col(f.name).cast(f.dataType) if f.name in df.columns else F.lit(None).cast(f.dataType))

@@ -72,6 +72,10 @@ def trips_from_pages(pages: DataFrame, record: StructType = TRIP_RECORD) -> Data
     )
 
 
+class FetchFailed(RuntimeError):
+    """Requests that kept failing; names some of them."""
+
+
 def fetch_pages(requests: DataFrame, fetch: Callable[[str, int], tuple[int, str | None]],
                 attempts: int = 3) -> DataFrame:
     """Fetches ``(endpoint, page)`` requests on the executors, retrying failed fetches.
@@ -106,7 +110,7 @@ def fetch_pages(requests: DataFrame, fetch: Callable[[str, int], tuple[int, str
 
 
 def paginate(spark: SparkSession, endpoints: DataFrame, fetch: Callable[[str, int], tuple[int, str | None]],
-             stage_path: str, wave: int = 16, max_pages: int = 1_000_000, attempts: int = 3) -> DataFrame:
+             stage_path: str, wave: int = 16, attempts: int = 3) -> DataFrame:
     """Fetches every endpoint's pages in waves of ``wave`` page numbers until each has
     returned an empty page, landing each wave once under ``stage_path``.
 
@@ -114,18 +118,25 @@ def paginate(spark: SparkSession, endpoints: DataFrame, fetch: Callable[[str, in
     for their next ``wave`` pages in parallel; an endpoint closes once one of its
     pages is an empty array. Only the set of open endpoints (one row per endpoint)
     passes through the driver. Returns all fetched pages, ready for
-    :func:`trips_from_pages`, which ignores pages after the first empty one.
+    :func:`trips_from_pages`, which ignores pages after the first empty one. A page that
+    still fails after ``attempts`` tries ends the load with an error that names it, unless
+    its endpoint has ended before that page.
     """
     open_endpoints = [r[0] for r in endpoints.select("endpoint").distinct().collect()]
     first, wave_no = 1, 0
-    while open_endpoints and first <= max_pages:
+    while open_endpoints:
         requests = (spark.createDataFrame([(e,) for e in open_endpoints], "endpoint string")
                     .select("endpoint", F.explode(F.sequence(F.lit(first), F.lit(first + wave - 1))).alias("page")))
         fetched = fetch_pages(requests, fetch, attempts)
         fetched.write.mode("overwrite").parquet(f"{stage_path}/wave={wave_no}")
         landed = spark.read.parquet(f"{stage_path}/wave={wave_no}")
-        closed = {r[0] for r in landed.where((F.col("status") == 200) & (F.json_array_length("body") == 0))
-                  .select("endpoint").distinct().collect()}
+        ends = (landed.where((F.col("status") == 200) & (F.json_array_length("body") == 0))
+                .groupBy("endpoint").agg(F.min("page").alias("end")))
+        lost = (landed.where("status != 200").join(ends, "endpoint", "left")
+                .where(F.col("end").isNull() | (F.col("page") < F.col("end"))).select("endpoint", "page"))
+        if failed := lost.take(10):
+            raise FetchFailed(", ".join(f"{r['endpoint']} page {r['page']}" for r in failed))
+        closed = {r["endpoint"] for r in ends.collect()}
         open_endpoints = [e for e in open_endpoints if e not in closed]
         first += wave
         wave_no += 1

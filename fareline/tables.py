@@ -49,18 +49,25 @@ class Workspace:
         return f"{self.root}/{table}"
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(f"{self.database}.{table}")
+        """Whether the table is stored. The catalog may forget tables when a process ends, so
+        a folder with data counts, and is named in the catalog again."""
+        if self.spark.catalog.tableExists(f"{self.database}.{table}"):
+            return True
+        if not path_exists(self.spark, f"{self.path(table)}/_SUCCESS"):
+            return False
+        self.register(table)
+        return True
 
     def table(self, table: str) -> DataFrame:
         if not self.exists(table):
             self.register(table)
         return self.spark.table(self.name(table))
 
-    def register(self, table: str, partition_columns: list[str] | None = None) -> None:
+    def register(self, table: str) -> None:
         """Name the Parquet folder of ``table`` in the catalog (files stay in place)."""
         self.spark.catalog.createTable(
             f"{self.database}.{table}", path=self.path(table), source="parquet")
-        if partition_columns:
+        if any(c.isPartition for c in self.spark.catalog.listColumns(f"{self.database}.{table}")):
             self.spark.sql(f"MSCK REPAIR TABLE {self.name(table)}")
 
     def refresh(self, table: str) -> None:

@@ -52,3 +52,9 @@ def test_sql_twins(spark):
     row = spark.sql("SELECT vendor_name(2) AS v, trip_category(1800) AS c, yn_to_boolean('N') AS f, "
                     "duration_minutes(TIMESTAMP'2023-01-01 10:00:50', TIMESTAMP'2023-01-01 10:01:10') AS m").first()
     assert (row["v"], row["c"], row["f"], row["m"]) == ("VeriFone Inc.", "long", False, 1)
+
+
+def test_defaults_replace_null_and_nan(spark):
+    from fareline.functions.scalars import fill_default
+    df = spark.createDataFrame([(1.5,), (None,), (float("nan"),)], "x double")
+    assert [r[0] for r in df.select(fill_default("x", 0.0)).collect()] == [1.5, 0.0, 0.0]

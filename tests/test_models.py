@@ -55,11 +55,13 @@ def test_forecast(spark, sf001):
     hours = fc.agg(F.min("forecast_hour"), F.max("forecast_hour")).first()
     assert hours[0] >= dt.datetime(2023, 7, 1) and hours[1] < dt.datetime(2023, 7, 8)
     assert fc.where(F.col("expected_pickups") <= 0).count() == 0
+    # Weeks before the forecast weigh half as much every two weeks; the first trips are 26 weeks back.
     total = duck(sf001).execute(
-        "SELECT count(*) FROM yellow_trips WHERE tpep_pickup_datetime >= TIMESTAMP '2023-07-01' - INTERVAL 28 DAY "
-        "AND tpep_pickup_datetime < TIMESTAMP '2023-07-01' "
-        "AND regexp_extract(filename, '(\\d{4}-\\d{2})', 1) = strftime(tpep_pickup_datetime, '%Y-%m')").fetchone()[0]
-    assert abs(fc.agg(F.sum("expected_pickups")).first()[0] * 4 - total) < 1e-6
+        "SELECT sum(pow(0.5, week / 2)) FROM (SELECT "
+        "floor(date_diff('second', tpep_pickup_datetime, TIMESTAMP '2023-07-01') / 604800.0) AS week FROM yellow_trips "
+        "WHERE regexp_extract(filename, '(\\d{4}-\\d{2})', 1) = strftime(tpep_pickup_datetime, '%Y-%m'))").fetchone()[0]
+    weights = sum(0.5 ** (week / 2) for week in range(26))
+    assert abs(fc.agg(F.sum("expected_pickups")).first()[0] * weights / total - 1) < 1e-3
 
 
 def test_components_against_duckdb(spark, sf001):

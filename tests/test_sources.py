@@ -83,3 +83,24 @@ def test_keyed_fetch_parses_books(spark):
     ids = spark.createDataFrame([(f"bk:{i}",) for i in range(45)], "id string").repartition(3)
     got = author_table(books(fetch_keyed(ids, fetch, batch_size=10)))
     assert got.select("book_key").distinct().count() == 45
+
+
+def test_monthly_files_keep_columns_of_later_months(spark):
+    root = tempfile.mkdtemp(prefix="fareline-monthly-")
+    spark.createDataFrame([(1, 2.0)], "VendorID int, fee double").write.parquet(f"{root}/yellow_tripdata_2023-01.parquet")
+    spark.createDataFrame([(1, 2.5, 3.0)], "VendorID int, fee double, airport_fee double").write.parquet(
+        f"{root}/yellow_tripdata_2023-02.parquet")
+    rows, missing = scan_monthly_files(spark, root, ["yellow"], month_starts("2023-01-01", "2023-02-28"))
+    assert not missing
+    assert sorted((r["fee"], r["airport_fee"]) for r in rows.collect()) == [(2.0, None), (2.5, 3.0)]
+
+
+def test_a_page_that_keeps_failing_ends_the_load(spark):
+    import pytest
+    from fareline.sources.rest import FetchFailed
+
+    def fetch(endpoint, page):
+        return (503, None) if page == 2 else (200, "[]" if page > 3 else '[{"vendor_name": "a"}]')
+    endpoints = spark.createDataFrame([("/trips",)], "endpoint string")
+    with pytest.raises(FetchFailed, match="/trips page 2"):
+        paginate(spark, endpoints, fetch, tempfile.mkdtemp(prefix="fareline-pages-") + "/pages", wave=4)

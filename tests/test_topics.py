@@ -32,6 +32,10 @@ def test_strict_validation_on_made_up_messages(spark):
         good.replace("PULocationID", "pulocationid"),
         good.replace('"PULocationID":1', '"PULocationID":"x"'),
         good.replace('"PULocationID":1', '"PULocationID":1.5'),
+        good.replace('"trip_distance":1.5', '"trip_distance":"NaN"'),
+        good + " rest",
+        good + good,
+        good.replace('"PULocationID"', "'PULocationID'"),
     ]
     rows = [("rides", 0, i, None, c.encode()) for i, c in enumerate(cases)]
     df = spark.createDataFrame(rows, topics.RECORD)
@@ -40,6 +44,14 @@ def test_strict_validation_on_made_up_messages(spark):
     assert all(not got[i][0] and got[i][1] for i in range(2, len(cases)))
 
 
+def test_text_fields_take_text_only(spark):
+    # Made-up green trip messages: right, then a number and an object where text belongs.
+    good = json.dumps({f.name: "2023-01-01 00:00:00" if f.name.startswith("lpep") else 1 for f in topics.GREEN_EVENT.fields})
+    texts = [good, good.replace('"2023-01-01 00:00:00"', "5", 1), good.replace('"2023-01-01 00:00:00"', '{"a": 1}', 1)]
+    df = spark.createDataFrame([("green-trips", 0, i, None, t.encode()) for i, t in enumerate(texts)], topics.RECORD)
+    assert {r["offset"]: r["valid"] for r in topics.validate(df).collect()} == {0: True, 1: False, 2: False}
+
+
 def test_validation_counts(spark, sf001, odd):
     for folder in (sf001, odd):
         res = jobs.ride_message_validation(spark, folder)
