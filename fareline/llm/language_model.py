@@ -1,16 +1,16 @@
 """Language-model scores of texts: a Katz backoff model over words.
 
-Counts of single words get Good-Turing discounts up to ``RELIABLE``; what the discounts
-free goes to unknown words. Word pairs that make up ``PAIR_SHARE`` of all tokens or more
-have probabilities of their own, all others back off to the single word, weighted so that
-the probabilities after each word sum to exactly one.
-
-Word counts are a stored table that grows with the corpus. Words above ``WORD_SHARE`` of
-all tokens and the pairs above go to every task: there can be at most one by the share of
-them, whatever the corpus. A text's remaining words are looked up by a join with the
-table; being rare, none of them can dominate a task. Pairs are counted exactly in two
-passes: the first puts out those frequent in some stretch of text, which no frequent pair
-can escape, and the second counts what adds up to three quarters of the share.
+All words and all pairs of neighbouring words of the corpus are counted. Counts up to
+``RELIABLE`` get Good-Turing discounts. What the discounts free after a word goes to the
+words never seen there, in proportion to their own probabilities, and what they free
+among single words goes to unknown ones; probabilities after each word sum to exactly one.
+
+The model is two stored tables that grow with the corpus: words with their probability
+and backoff weight, and pairs with their ``gain``, the log-probability beyond backing off.
+A text's score is the backed-off score of its words plus the gains of its pairs, so words
+and pairs are looked up by one join each. Those above a ``SHARE`` of all tokens go to every
+task instead: there can be at most one by the share of them, whatever the corpus, and no
+key left for the joins is frequent.
 
 A text is its words (separated by ASCII blanks, A-Z in lower case) and one end. NULL and
 empty texts are an end alone. Without any text to learn from every token is unknown.
@@ -18,16 +18,18 @@ empty texts are an end alone. Without any text to learn from every token is unkn
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.llm.texts import Texts, Words, fold_texts, id_share, mix, nested, stored, table_of, text_function
+from fareline.tables import staged_copy
 
 RELIABLE = 5
-WORD_SHARE = 1e-6
-PAIR_SHARE = 5e-6
+SHARE = 1e-6
 STRETCH = 4_000_000
 BOUNDARY = np.uint64(0x5851F42D4C957F2D)
 ADDED = 0.1
@@ -44,8 +46,8 @@ def pair_codes(before: np.ndarray, token: np.ndarray) -> np.ndarray:
     return mix(before * np.uint64(0x9E3779B97F4A7C15) + token)
 
 
-class StretchCounts:
-    """Counts of all words and of the frequent pairs (``before`` set) in stretches of text."""
+class PairCounts:
+    """Counts of all pairs in stretches of text, which bounds what a task holds."""
 
     def __init__(self):
         self.token, self.before = [], []
@@ -60,28 +62,8 @@ class StretchCounts:
         none = np.zeros(0, dtype=np.uint64)
         token, before = np.concatenate([none, *self.token]), np.concatenate([none, *self.before])
         self.token, self.before = [], []
-        words, n_words = np.unique(token, return_counts=True)
-        _, first, n_pairs = np.unique(pair_codes(before, token), return_index=True, return_counts=True)
-        often = n_pairs >= PAIR_SHARE / 4 * len(token)
-        first, n_pairs = first[often], n_pairs[often]
-        return {"before": pa.concat_arrays([pa.nulls(len(words), pa.int64()), pa.array(before[first].view(np.int64))]),
-                "token": np.concatenate([words, token[first]]), "n": np.concatenate([n_words, n_pairs])}
-
-
-class PairCounts:
-    """Exact counts of given pairs over one task."""
-
-    def __init__(self, codes: np.ndarray):
-        self.codes, self.counts = codes, np.zeros(len(codes), dtype=np.int64)
-
-    def __call__(self, texts: Texts, rows) -> None:
-        token, before, _ = tokens(texts.words(lower=True))
-        place = found(self.codes, pair_codes(before, token))
-        self.counts += np.bincount(place[place >= 0], minlength=len(self.codes))
-
-    def result(self) -> dict:
-        at = np.flatnonzero(self.counts)
-        return {"code": self.codes[at], "n": self.counts[at]}
+        _, first, count = np.unique(pair_codes(before, token), return_index=True, return_counts=True)
+        return {"before": before[first], "token": token[first], "n": count}
 
 
 def found(known: np.ndarray, codes: np.ndarray) -> np.ndarray:
@@ -92,130 +74,158 @@ def found(known: np.ndarray, codes: np.ndarray) -> np.ndarray:
     return np.where(known[place] == codes, place, -1)
 
 
-def discounts(of_counts: dict[int, int]) -> np.ndarray:
-    """Good-Turing factor for each count up to ``RELIABLE`` (place 0 unused), given how many
-    words have each count. Factors out of order, as in tiny corpora, give way to a half off
-    words seen once."""
-    n = np.array([of_counts.get(r, 0) for r in range(RELIABLE + 2)], dtype=float)
-    r = np.arange(1, RELIABLE + 1)
+def discounts(of_counts: list[int]) -> list[float]:
+    """Good-Turing factor of each count from 1 to ``RELIABLE``, and 1 for all above, given how
+    many items have each count from 0 on. Factors out of order, as in tiny corpora, give way
+    to a half off each count."""
+    n, r = np.array(of_counts, dtype=float), np.arange(1, RELIABLE + 1)
     with np.errstate(all="ignore"):
         rest = (RELIABLE + 1) * n[-1] / n[1]
         factor = ((r + 1) * n[2:] / (r * n[1:-1]) - rest) / (1 - rest)
     if not np.all((factor > 0) & (factor < 1)):
         factor = 1 - 0.5 / r
-    return np.concatenate([[1.0], factor])
+    return [*factor.tolist(), 1.0]
+
+
+def count_totals(counts: DataFrame) -> tuple[int, int, list[int]]:
+    """Sum of ``n``, number of rows, and how many rows have each count up to ``RELIABLE`` + 1."""
+    rare = [F.count(F.when(F.col("n") == r, 1)) for r in range(RELIABLE + 2)]
+    total, kinds, *of_counts = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), *rare).first()
+    return total, kinds, of_counts
 
 
-class BackoffModel:
-    """Single-word probabilities by count, frequent words and pairs, and backoff weights."""
+def discounted(factors: list[float]) -> Column:
+    """The count ``n`` after its discount."""
+    place = F.least("n", F.lit(RELIABLE + 1)).cast("int")
+    return F.col("n") * F.element_at(F.array(*map(F.lit, factors)), place)
 
-    def __init__(self, total: int, kinds: int, of_counts: dict[int, int], words: np.ndarray, counts: np.ndarray):
-        self.total, self.kinds = total, kinds
-        self.factors = discounts(of_counts)
-        freed = sum(of_counts.get(r, 0) * r * (1 - self.factors[r]) for r in range(1, RELIABLE + 1))
+
+def with_word(rows: DataFrame, words: DataFrame, often: Column, place: str, *values: str) -> DataFrame:
+    """``rows`` with these ``values`` of the word in column ``place``. The few words that occur
+    ``often`` are broadcast, so only rows of rarer ones move."""
+    named = words.select(F.col("token").alias(place), *values)
+    frequent = F.broadcast(words.where(often).select(F.col("token").alias(place), *values))
+    return rows.join(frequent, place).unionByName(
+        rows.join(frequent.select(place), place, "left_anti").join(named, place))
+
+
+@dataclass
+class KatzModel:
+    """``words``: token, n, single, backoff, log_size (of its successors); ``pairs``: before,
+    token, n, gain. ``unknown`` is the probability of all unknown words together."""
+    words: DataFrame
+    pairs: DataFrame
+    total: int
+    kinds: int
+    unknown: float
+    share: float
+
+    def often(self) -> Column:
+        return F.col("n") >= max(1.0, self.share * self.total)
+
+    def base(self, count: Column) -> Column:
+        return F.log10((count + F.lit(ADDED)) / F.lit(self.total + ADDED * (self.kinds + 1)))
+
+
+def learn(texts: DataFrame, share: float = SHARE) -> KatzModel:
+    """The model of all ``texts``."""
+    counted = fold_texts(texts.select("text"), "text", PairCounts, "before bigint, token bigint, n bigint")
+    with staged_copy(counted.groupBy("before", "token").agg(F.sum("n").alias("n")), "pair-counts") as counts:
+        words = stored(counts.groupBy("token").agg(F.sum("n").alias("n")), "word-counts")
+        total, kinds, of_counts = count_totals(words)
+        factors = discounts(of_counts)
+        freed = sum(n * r * (1 - factors[r - 1]) for r, n in enumerate(of_counts[1:-1], 1))
         # One more token keeps a share for unknown words even where no word is rare.
-        self.scale = total + (0 if freed else 1)
-        self.unknown = (freed or 1) / self.scale
-        self.words, self.counts = words, counts
-        self.single = np.log10(self.probability(counts))
-        self.backoff = np.zeros(len(words))
-        self.pairs, self.paired = np.zeros(0, dtype=np.uint64), np.zeros(0)
-
-    def probability(self, counts: np.ndarray) -> np.ndarray:
-        factor = np.where(counts <= RELIABLE, self.factors[np.minimum(counts, RELIABLE)], 1.0)
-        return np.where(counts > 0, factor * counts / self.scale, self.unknown)
-
-    def base(self, counts: np.ndarray) -> np.ndarray:
-        return np.log10((counts + ADDED) / (self.total + ADDED * (self.kinds + 1)))
-
-    def add_pairs(self, before: np.ndarray, token: np.ndarray, counts: np.ndarray) -> None:
-        """Gives pairs of known frequent words their own probabilities. Every word keeps one
-        token's share for other successors, however regular its own are."""
-        context, word = found(self.words, before), found(self.words, token)
-        chance = counts / (self.counts[context] + 1)
-        size = len(self.words)
-        left = 1 - np.bincount(context, chance, size)
-        free = 1 - np.bincount(context, 10 ** self.single[word], size)
-        self.backoff = np.log10(left / free)
-        codes = pair_codes(before, token)
+        scale = total + (0 if freed else 1)
+        words = words.withColumn("single", F.log10(discounted(factors) / F.lit(float(scale))))
+        model = KatzModel(words, counts, total, kinds, (freed or 1) / scale, share)
+
+        held = discounted(discounts(count_totals(counts)[2]))
+        successors = with_word(counts, words, model.often(), "token", "single").groupBy("before").agg(
+            # Likewise where all successors of a word are frequent.
+            (F.sum("n") + F.when(F.min("n") > RELIABLE, 1).otherwise(0)).alias("size"),
+            F.sum(held).alias("held"), F.sum(F.pow(F.lit(10.0), "single")).alias("seen"))
+        model.words = stored(words.join(successors.withColumnRenamed("before", "token"), "token").select(
+            "token", "n", "single", F.log10((1 - F.col("held") / F.col("size")) / (1 - F.col("seen"))).alias("backoff"),
+            F.log10("size").alias("log_size")), "words")
+        both = with_word(with_word(counts, model.words, model.often(), "token", "single"),
+                         model.words, model.often(), "before", "backoff", "log_size")
+        model.pairs = stored(both.select("before", "token", "n", (
+            F.log10(held) - F.col("log_size") - F.col("backoff") - F.col("single")).alias("gain")), "pairs")
+    return model
+
+
+class Frequent:
+    """The frequent words and pairs of a model, as sorted codes with their values."""
+
+    def __init__(self, model: KatzModel):
+        words = model.words.where(model.often()).select(
+            "token", model.base(F.col("n")).alias("base"), (F.col("single") + F.col("backoff")).alias("alone")).toPandas()
+        pairs = model.pairs.where(model.often()).select("before", "token", "gain").toPandas()
+        code = lambda column: column.to_numpy(dtype=np.int64).view(np.uint64)
+        self.words, self.base, self.alone = self._sorted(code(words["token"]), words["base"], words["alone"])
+        self.pairs, self.gain = self._sorted(pair_codes(code(pairs["before"]), code(pairs["token"])), pairs["gain"])
+
+    @staticmethod
+    def _sorted(codes: np.ndarray, *values) -> list[np.ndarray]:
+        # A last value of 0 answers for what is not found, at place -1.
         order = np.argsort(codes)
-        self.pairs, self.paired = codes[order], np.log10(chance[order])
-
-
-def learn(texts: DataFrame) -> tuple[BackoffModel, DataFrame]:
-    """The model of all ``texts`` and the table of its words (``token``) and counts (``n``)."""
-    stretches = stored(fold_texts(texts.select("text"), "text", StretchCounts,
-                                  "before bigint, token bigint, n bigint"), "stretch-counts")
-    words = stored(stretches.where("before IS NULL").groupBy("token").agg(F.sum("n").alias("n")), "word-counts")
-    rare = [F.count(F.when(F.col("n") == r, 1)).alias(f"n{r}") for r in range(1, RELIABLE + 2)]
-    sizes = words.agg(F.sum("n").alias("total"), F.count("*").alias("kinds"), *rare).first()
-    total = sizes["total"] or 0
-    often = words.where(F.col("n") >= max(1.0, WORD_SHARE * total)).toPandas().astype("int64")
-    codes = often["token"].to_numpy().view(np.uint64)
-    order = np.argsort(codes)
-    model = BackoffModel(total, sizes["kinds"], {r: sizes[f"n{r}"] for r in range(1, RELIABLE + 2)},
-                         codes[order], often["n"].to_numpy()[order])
-    likely = (stretches.where("before IS NOT NULL").groupBy("before", "token").agg(F.sum("n").alias("n"))
-              .where(F.col("n") >= max(1.0, 0.75 * PAIR_SHARE * total)).select("before", "token").toPandas().astype("int64"))
-    before, token = (likely[c].to_numpy().view(np.uint64) for c in ("before", "token"))
-    pairs = pair_codes(before, token)
-    order = np.argsort(pairs)
-    shared = texts.sparkSession.sparkContext.broadcast(pairs[order])
-    exact = (fold_texts(texts.select("text"), "text", lambda: PairCounts(shared.value), "code bigint, n bigint")
-             .groupBy("code").agg(F.sum("n").alias("n")).toPandas().astype("int64"))
-    counts = np.zeros(len(pairs), dtype=np.int64)
-    counts[order[found(pairs[order], exact["code"].to_numpy().view(np.uint64))]] = exact["n"]
-    kept = counts >= max(RELIABLE + 1, PAIR_SHARE * total)
-    model.add_pairs(before[kept], token[kept], counts[kept])
-    return model, words
-
-
-def text_scores(spark: SparkSession, model: BackoffModel):
-    """Column function from a text to its token counts, the scores of what the model holds in
-    memory, and the codes of the ``rare`` words still to be looked up."""
-    shared = spark.sparkContext.broadcast(model)
+        return [codes[order], *(np.append(v.to_numpy(dtype=float)[order], 0.0) for v in values)]
+
+
+def text_scores(spark: SparkSession, model: KatzModel):
+    """Two column functions of a text: its token counts and the scores of what is frequent, with
+    the codes of the ``rare`` words and the number of rare pairs; and those pairs."""
+    shared = spark.sparkContext.broadcast(Frequent(model))
 
     def score(texts: Texts) -> dict:
-        model = shared.value
+        often = shared.value
         token, before, first = tokens(texts.words(lower=True))
         text = np.repeat(np.arange(len(texts)), np.diff(first))
-        word, context = found(model.words, token), found(model.words, before)
-        pair = found(model.pairs, pair_codes(before, token))
-        rare = word < 0
+        word, pair = found(often.words, token), found(often.pairs, pair_codes(before, token))
         gathered = lambda values: np.bincount(text, values, len(texts))
-        take = lambda values, at: np.where(at >= 0, values[at], 0.0) if len(values) else np.zeros(len(at))
-        single = take(model.single, word) + take(model.backoff, context)
-        return {"n_tokens": np.diff(first), "n_known": gathered(~rare).astype(np.int64),
-                "base_score": gathered(take(model.base(model.counts), word)),
-                "score": gathered(np.where(pair >= 0, take(model.paired, pair), single)),
-                "rare": nested(token[rare], np.bincount(text[rare], minlength=len(texts)))}
+        return {"n_tokens": np.diff(first), "n_known": gathered(word >= 0).astype(np.int64),
+                "base_score": gathered(often.base[word]), "score": gathered(often.alone[word] + often.gain[pair]),
+                "rare_pairs": gathered(pair < 0).astype(np.int64),
+                "rare": nested(token[word < 0], np.bincount(text[word < 0], minlength=len(texts)))}
+
+    def rare_pairs(texts: Texts) -> dict:
+        token, before, first = tokens(texts.words(lower=True))
+        rare = found(shared.value.pairs, pair_codes(before, token)) < 0
+        text = np.repeat(np.arange(len(texts)), np.diff(first))[rare]
+        rows = pa.StructArray.from_arrays([pa.array(c[rare].view(np.int64)) for c in (before, token)], ["before", "token"])
+        return {"pairs": nested(rows, np.bincount(text, minlength=len(texts)), rows.type)}
 
-    return text_function(score, "n_tokens bigint, n_known bigint, base_score double, score double, rare array<bigint>")
+    return (text_function(score, "n_tokens bigint, n_known bigint, base_score double, score double, "
+                                 "rare_pairs bigint, rare array<bigint>"),
+            text_function(rare_pairs, "pairs array<struct<before:bigint,token:bigint>>"))
 
 
-def score_texts(documents: DataFrame, model: BackoffModel, words: DataFrame) -> DataFrame:
+def score_texts(documents: DataFrame, model: KatzModel) -> DataFrame:
     """The documents' ``doc_id`` with ``n_tokens``, ``n_known``, ``base_score`` and ``score``."""
-    scored = stored(documents.select(
-        "doc_id", F.xxhash64("doc_id", "text").alias("key"), text_scores(documents.sparkSession, model)("text").alias("m"))
-        .select("doc_id", "key", "m.*"), "text-scores")
-    count = F.coalesce("n", F.lit(0))
-    small = F.array(*(F.lit(float(p)) for p in np.log10(model.probability(np.arange(RELIABLE + 1)))))
-    single = F.when(count <= RELIABLE, F.element_at(small, (count + 1).cast("int"))).otherwise(
-        F.log10(count / F.lit(float(model.scale))))
-    base = F.log10((count + F.lit(ADDED)) / F.lit(model.total + ADDED * (model.kinds + 1)))
-    looked_up = (scored.dropDuplicates(["key"]).select("key", F.explode("rare").alias("token"))
-                 .join(words, "token", "left").groupBy("key")
-                 .agg(F.count("n").alias("known"), F.sum(base).alias("base"), F.sum(single).alias("single")))
-    plus = lambda a, b: (F.col(a) + F.coalesce(b, F.lit(0))).alias(a)
-    return scored.join(looked_up, "key", "left").select(
-        "doc_id", "n_tokens", plus("n_known", "known"), plus("base_score", "base"), plus("score", "single"))
+    scores, rare_pairs = text_scores(documents.sparkSession, model)
+    keyed = documents.select("doc_id", F.xxhash64("doc_id", "text").alias("key"), "text")
+    scored = stored(keyed.select("doc_id", "key", scores("text").alias("m")).select("doc_id", "key", "m.*"), "text-scores")
+    alone = F.coalesce(F.col("single") + F.col("backoff"), F.lit(float(np.log10(model.unknown))))
+    words = (scored.dropDuplicates(["key"]).select("key", F.explode("rare").alias("token"))
+             .join(model.words, "token", "left").groupBy("key")
+             .agg(F.count("n").alias("known"), F.sum(model.base(F.coalesce("n", F.lit(0)))).alias("base"), F.sum(alone).alias("alone")))
+    # Repeated rows share a key, so the mean over its pairs counts, not their sum.
+    pairs = (keyed.select("key", F.explode(rare_pairs("text")["pairs"]).alias("p")).select("key", "p.*")
+             .join(model.pairs.select("before", "token", "gain"), ["before", "token"], "left")
+             .groupBy("key").agg(F.avg(F.coalesce("gain", F.lit(0.0))).alias("gain")))
+    or_none = lambda column: F.coalesce(column, F.lit(0))
+    return scored.join(words, "key", "left").join(pairs, "key", "left").select(
+        "doc_id", "n_tokens", (F.col("n_known") + or_none("known")).alias("n_known"),
+        (F.col("base_score") + or_none("base")).alias("base_score"),
+        (F.col("score") + or_none("alone") + F.col("rare_pairs") * or_none("gain")).alias("score"))
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores of every document under the model of nine tenths of them."""
     documents = table_of(spark, tables_dir, "documents")
     held_out = id_share("doc_id", 10) == 0
-    model, words = learn(documents.where(~held_out))
-    return score_texts(documents, model, words).select(
+    model = learn(documents.where(~held_out))
+    return score_texts(documents, model).select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "n_tokens", "n_known",
         F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score")

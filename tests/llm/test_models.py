@@ -41,22 +41,35 @@ def test_probabilities_after_each_word_sum_to_one(spark):
     # Made-up sentences in which some words have regular successors.
     random.seed(1)
     texts = [" ".join(random.choice(["red fish", "blue fish", "old", "new", f"rare{i}"]) for _ in range(20)) for i in range(60)]
-    model, words = language_model.learn(spark.createDataFrame([(t,) for t in texts], "text string"))
-    known = np.array([r["token"] for r in words.collect()], dtype=np.int64).view(np.uint64)
-    single = dict(zip(model.words.tolist(), (10 ** model.single).tolist()))
-    assert len(known) == len(single) and abs(sum(single.values()) + model.unknown - 1) < 1e-9
-    assert len(model.pairs) > 4
-    for at, before in enumerate(model.words):
-        pairs = language_model.pair_codes(np.full(len(known), before), known)
-        place = language_model.found(model.pairs, pairs)
-        backed = 10 ** model.backoff[at]
-        total = sum(10 ** model.paired[p] if p >= 0 else backed * single[int(w)] for p, w in zip(place, known))
-        assert abs(total + backed * model.unknown - 1) < 1e-9
+    model = language_model.learn(spark.createDataFrame([(t,) for t in texts], "text string"))
+    words = {r["token"]: r for r in model.words.collect()}
+    gains = {(r["before"], r["token"]): r["gain"] for r in model.pairs.collect()}
+    assert abs(sum(10 ** w["single"] for w in words.values()) + model.unknown - 1) < 1e-9
+    assert sum(w["n"] for w in words.values()) == model.total == sum(len(t.split()) + 1 for t in texts)
+    assert len(gains) == len({p for t in texts for p in zip(["", *t.split()], [*t.split(), ""])})
+    for before, w in words.items():
+        total = sum(10 ** (w["backoff"] + other["single"] + gains.get((before, token), 0)) for token, other in words.items())
+        assert abs(total + 10 ** w["backoff"] * model.unknown - 1) < 1e-9
+
+
+def test_scores_do_not_depend_on_what_is_held_in_memory(spark, odd_documents, sf001):
+    documents = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").limit(200)
+    documents = documents.unionByName(odd_documents.select("doc_id", "text"))
+    near, far = (language_model.score_texts(documents, language_model.learn(documents.where("doc_id % 3 > 0"), share)).toPandas()
+                 .sort_values(["doc_id", "n_tokens"]) for share in (1e-6, 0.01))
+    assert len(near) == documents.count() and (near["n_known"].to_numpy() == far["n_known"].to_numpy()).all()
+    for column in ("base_score", "score"):
+        assert np.allclose(near[column], far[column], rtol=1e-9)
+
+
+def test_language_model_on_held_out_documents(spark, sf001):
+    got = language_model.document_scores(spark, sf001).where("held_out").toPandas()
+    assert got["score"].sum() > got["base_score"].sum()
 
 
 def test_language_model_on_odd_rows(odd_documents, no_documents):
     for examples in (odd_documents, no_documents):
-        got = language_model.score_texts(odd_documents, *language_model.learn(examples)).toPandas()
+        got = language_model.score_texts(odd_documents, language_model.learn(examples)).toPandas()
         assert len(got) == odd_documents.count() and np.isfinite(got["score"]).all()
         assert set(got[got["doc_id"].isin([2, 3, 4])]["n_tokens"]) == {1}
 
