@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.jobs.warehouse import typed_payment_lookup
-from fareline.operators.quality import raise_on_failure, run_checks
+from fareline.operators.quality import raise_on_failure, require_rows, run_checks
 from fareline.plans import incremental as inc
 from fareline.session import prepare
 from fareline.tables import Workspace, read_table, staged_copy
@@ -36,12 +36,11 @@ def raw_trips_append(spark: SparkSession, tables_dir: str, start: str = "2023-02
 
 def _stage(spark: SparkSession, tables_dir: str, ws: Workspace, start: str, end: str) -> DataFrame:
     payments = typed_payment_lookup(read_table(spark, tables_dir, "payment_types"))
-    staged = inc.stage_window(_all_raw(spark, tables_dir), payments, start, end)
-    inc.replace_staged_window(ws, staged, start, end)
+    raw = _all_raw(spark, tables_dir)
+    raise_on_failure(run_checks(raw, inc.STAGED_CHECKS))
+    inc.replace_staged_window(ws, inc.stage_window(raw, payments, start, end), start, end)
     table = ws.table("staged_trips")
-    in_window = table.where((F.col("pickup_datetime") >= F.to_timestamp(F.lit(start)))
-                            & (F.col("pickup_datetime") < F.to_timestamp(F.lit(end))))
-    raise_on_failure(run_checks(in_window, inc.STAGED_CHECKS))
+    require_rows(table, "staged_trips")
     return table
 
 

@@ -74,6 +74,11 @@ def top_authors(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     return books.top_authors(_book_tables(spark, tables_dir).table("books__authors"), k)
 
 
+def authors_merged(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    return books.merged_authors(_book_tables(spark, tables_dir).table("books__authors"))
+
+
 def player_profiles_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
     ws = Workspace(spark, "players", tables_dir)

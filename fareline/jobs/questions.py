@@ -130,3 +130,13 @@ def approx_fare_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_top_pickup_zones(spark: SparkSession, tables_dir: str, min_share: float = 0.05) -> DataFrame:
     prepare(spark)
     return feeds.heavy_pickup_zones(read_table(spark, tables_dir, "yellow_trips"), min_share)
+
+
+def route_travel_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    return feeds.route_travel_times(_feeds(spark, tables_dir, ("yellow", "green", "fhv")))
+
+
+def fhv_service_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    return feeds.fhv_service_report(read_table(spark, tables_dir, "fhv_trips"))

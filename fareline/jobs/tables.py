@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fareline.operators.materialize import (
     delete_insert, merge_upsert, replace_table, truncate_insert,
@@ -45,15 +46,11 @@ def trip_delete_insert(spark: SparkSession, tables_dir: str) -> DataFrame:
                                     "pickup_location_id", "fare_amount", "total_amount")
 
 
-TRUNCATE_TABLE_COLUMNS = ("vendor_id INT, pickup_datetime TIMESTAMP, dropoff_datetime TIMESTAMP, "
-                          "pickup_location_id INT, dropoff_location_id INT, "
-                          "total_amount DECIMAL(38,9), service_type STRING")
-
-
-def ensure_staged_table(ws: Workspace, table: str) -> None:
+def ensure_staged_table(ws: Workspace, table: str, schema: StructType) -> None:
     """Defines the staged trip table (schema, location, properties) if it does not exist."""
     if not ws.exists(table):
-        ws.spark.sql(f"CREATE TABLE {ws.name(table)} ({TRUNCATE_TABLE_COLUMNS}) USING parquet "
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        ws.spark.sql(f"CREATE TABLE {ws.name(table)} ({columns}) USING parquet "
                      f"LOCATION '{ws.path(table)}' TBLPROPERTIES ('layer' = 'staging')")
 
 
@@ -61,9 +58,11 @@ def table_truncate_insert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replaces all rows of the staged table with the staged green trips, keeping its definition."""
     prepare(spark)
     ws = Workspace(spark, "truncate", tables_dir)
-    ensure_staged_table(ws, "staged_trips")
-    truncate_insert(ws, wh.stage_green(read_table(spark, tables_dir, "green_trips")), "staged_trips")
-    return ws.table("staged_trips")
+    staged = wh.stage_green(read_table(spark, tables_dir, "green_trips"))
+    ensure_staged_table(ws, "staged_trips", staged.schema)
+    truncate_insert(ws, staged, "staged_trips")
+    return ws.table("staged_trips").select("vendor_id", "pickup_datetime", "dropoff_datetime", "pickup_location_id",
+                                           "dropoff_location_id", "total_amount", "service_type")
 
 
 def partitioned_trips_table(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -69,21 +69,27 @@ def monthly_zone_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _report(spark, tables_dir)
 
 
+def _stored_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report as last built by :func:`monthly_zone_revenue`; built now if it never was."""
+    ws = Workspace(spark, "revenue_report", tables_dir)
+    return ws.table("monthly_zone_revenue") if ws.exists("monthly_zone_revenue") else _report(spark, tables_dir)
+
+
 def revenue_report_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
-    return wh.report_row_count(_report(spark, tables_dir))
+    return wh.report_row_count(_stored_report(spark, tables_dir))
 
 
 def best_zone_of_year(spark: SparkSession, tables_dir: str, year: int = 2023,
                       service: str = "Green") -> DataFrame:
     prepare(spark)
-    return wh.best_zone_of_year(_report(spark, tables_dir), year, service)
+    return wh.best_zone_of_year(_stored_report(spark, tables_dir), year, service)
 
 
 def service_month_trips(spark: SparkSession, tables_dir: str, month: str = "2023-03-01",
                         service: str = "Green") -> DataFrame:
     prepare(spark)
-    return wh.service_month_trips(_report(spark, tables_dir), month, service)
+    return wh.service_month_trips(_stored_report(spark, tables_dir), month, service)
 
 
 def typed_payment_lookup(payments: DataFrame) -> DataFrame:
@@ -157,7 +163,7 @@ FACT_CHECKS = [
 
 
 def trip_quality_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Materializes the fact table, checks it in one aggregate pass plus one key pass,
+    """Materializes the fact table, checks it in one pass,
     and fails when a blocking check fails. Returns one row per check."""
     prepare(spark)
     ws = Workspace(spark, "quality", tables_dir)
@@ -165,3 +171,13 @@ def trip_quality_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     results = run_checks(ws.table("fact_trips"), FACT_CHECKS)
     rows = raise_on_failure(results, FACT_CHECKS)
     return spark.createDataFrame(rows, "check string, column string, violations bigint, passed boolean")
+
+
+def warehouse_row_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts for every raw trip per service and month: without vendor, duplicate or reported."""
+    prepare(spark)
+    ws = Workspace(spark, "audit", tables_dir)
+    feeds = {s: read_table(spark, tables_dir, f"{s.lower()}_trips") for s in ("Green", "Yellow")}
+    replace_table(ws, trips_with_payment(spark, tables_dir), "trips_with_payment")
+    replace_table(ws, wh.fact_trips(ws.table("trips_with_payment"), read_table(spark, tables_dir, "taxi_zones")), "fact_trips")
+    return wh.row_audit(feeds, ws.table("trips_with_payment"), ws.table("fact_trips"), wh.monthly_zone_revenue(ws.table("fact_trips")))

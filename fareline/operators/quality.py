@@ -1,8 +1,7 @@
 """Data-quality checks, one result row ``(check, column, violations, passed)`` per check.
 
-All column checks of a table are computed in a single aggregate over it; a
-composite-key check adds one grouped pass. Only ``not_null`` counts NULLs as
-violations.
+All checks of a table, those of keys included, are computed in one pass over it. Only
+``not_null`` counts NULLs as violations.
 """
 
 from __future__ import annotations
@@ -37,26 +36,48 @@ class Check:
     blocking: bool = True
 
 
-def _violation_expr(check: Check) -> Column:
+def _violates(check: Check) -> Column:
     c = F.col(check.column)
     if check.kind == "not_null":
-        return F.count_if(c.isNull())
-    if check.kind == "unique":
-        return F.count(c) - F.count_distinct(c)
+        return c.isNull()
     if check.kind == "positive":
-        return F.count_if(c <= 0)
+        return c <= 0
     if check.kind == "non_negative":
-        return F.count_if(c < 0)
+        return c < 0
     if check.kind == "accepted_values":
-        return F.count_if(c.isNotNull() & ~c.isin(list(check.values)))
-    raise ValueError(f"not a column check: {check.kind}")
+        return c.isNotNull() & ~c.isin(list(check.values))
+    raise ValueError(f"not a check of single rows: {check.kind}")
 
 
-def _primary_key_violations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Rows that share their key with another row (NULL parts compare equal)."""
-    groups = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
-    return groups.agg(F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0))
-                      .cast("bigint").alias("v"))
+def _count_violations(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """``(check, column, v)`` of all checks from one scan, grouped by every key that is checked.
+
+    A repeated ``unique`` value counts once less than it occurs; ``primary_key`` counts all
+    rows of a repeated key (NULL parts compare equal).
+    """
+    keys = {c: [name.strip() for name in c.column.split(",")] for c in checks if c.kind in ("unique", "primary_key")}
+    columns = list(dict.fromkeys(name for names in keys.values() for name in names))
+    set_id = lambda names: sum(1 << i for i, name in enumerate(reversed(columns)) if name not in names)
+    sets = {set_id(names): names for names in keys.values()}
+    sums = [F.count(F.lit(1)).alias("_rows"), *(F.count_if(_violates(c)).alias(f"_v{i}")
+                                               for i, c in enumerate(checks) if c not in keys)]
+    if sets:
+        groups = df.groupingSets(list(sets.values()), *columns).agg(F.grouping_id().alias("_set"), *sums)
+    else:
+        groups = df.agg(F.lit(0).alias("_set"), *sums)
+
+    def violations(i: int, c: Check) -> Column:
+        if c not in keys:
+            return F.when(F.col("_set") == next(iter(sets), 0), F.col(f"_v{i}"))
+        own = F.col("_set") == set_id(keys[c])
+        if c.kind == "unique":
+            return F.when(own & F.col(c.column).isNotNull(), F.col("_rows") - 1)
+        return F.when(own & (F.col("_rows") > 1), F.col("_rows"))
+
+    totals = groups.agg(*(F.coalesce(F.sum(violations(i, c)), F.lit(0)).alias(f"v{i}") for i, c in enumerate(checks)))
+    return totals.select(F.explode(F.array(*(
+        F.struct(F.lit(c.kind).alias("check"), F.lit(c.column).alias("column"), F.col(f"v{i}").alias("v"))
+        for i, c in enumerate(checks)))).alias("s")).select("s.*")
 
 
 def _custom_violation(spark: SparkSession, check: Check) -> DataFrame:
@@ -72,25 +93,12 @@ def _custom_violation(spark: SparkSession, check: Check) -> DataFrame:
 
 
 def run_checks(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """Results of ``checks`` on ``df``: column checks in one aggregate, key checks grouped."""
-    spark = df.sparkSession
-    column_checks = [c for c in checks if c.kind not in ("primary_key", "custom")]
-    parts: list[DataFrame] = []
-    if column_checks:
-        agg = df.agg(*[_violation_expr(c).cast("bigint").alias(f"v{i}")
-                       for i, c in enumerate(column_checks)])
-        parts.append(agg.select(F.explode(F.array(*[
-            F.struct(F.lit(c.kind).alias("check"), F.lit(c.column).alias("column"),
-                     F.col(f"v{i}").alias("v"))
-            for i, c in enumerate(column_checks)])).alias("s")).select("s.*"))
-    for c in checks:
-        if c.kind == "primary_key":
-            v = _primary_key_violations(df, [x.strip() for x in c.column.split(",")])
-        elif c.kind == "custom":
-            v = _custom_violation(spark, c)
-        else:
-            continue
-        parts.append(v.select(F.lit(c.kind).alias("check"), F.lit(c.column).alias("column"), "v"))
+    """Results of ``checks`` on ``df``, all but the custom queries from one pass over it."""
+    counted = [c for c in checks if c.kind != "custom"]
+    parts = [_count_violations(df, counted)] if counted else []
+    for c in (c for c in checks if c.kind == "custom"):
+        parts.append(_custom_violation(df.sparkSession, c).select(
+            F.lit(c.kind).alias("check"), F.lit(c.column).alias("column"), "v"))
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
@@ -108,3 +116,8 @@ def raise_on_failure(results: DataFrame, blocking: Sequence[Check] | None = None
         detail = ", ".join(f"{r['check']}({r['column']})={r['violations']}" for r in failed)
         raise CheckFailed(f"checks failed: {detail}")
     return rows
+
+
+def require_rows(df: DataFrame, name: str) -> None:
+    if df.isEmpty():
+        raise CheckFailed(f"{name} is empty")

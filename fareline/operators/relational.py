@@ -55,6 +55,20 @@ def keep_min(df: DataFrame, measure: str) -> DataFrame:
               .drop("_low"))
 
 
+def running_counts(df: DataFrame, keys: Sequence[str], value: str, count: str) -> DataFrame:
+    """Adds what exact quantiles need to rows counted per ``keys`` and ``value``: ``_upto``, the
+    count up to this value, and ``_all``, that of the group. Counting first keeps a frequent
+    group as small as its number of different values."""
+    group = Window.partitionBy(*keys)
+    ordered = group.orderBy(F.col(value).asc_nulls_last()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return df.withColumn("_upto", F.sum(count).over(ordered)).withColumn("_all", F.sum(count).over(group))
+
+
+def quantile(value: str, tenths: int) -> Column:
+    """Aggregate over :func:`running_counts`: the smallest value that this many tenths do not exceed."""
+    return F.min(F.when(F.col("_upto") * 10 >= F.col("_all") * tenths, F.col(value)))
+
+
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """First ``k`` rows in ``order`` (each task keeps its own top ``k`` before merging)."""
     return df.orderBy(*order).limit(k)

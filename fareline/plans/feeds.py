@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareline.functions.scalars import file_month, month_start
-from fareline.operators.relational import common_columns, lookup, scalar, union_by_name
+from fareline.operators.relational import common_columns, lookup, quantile, running_counts, scalar, union_by_name
 
 # Pickup and drop-off column names of each raw feed.
 FEED_TIMES = {
@@ -43,6 +43,38 @@ def late_file_rows(feeds: dict[str, DataFrame]) -> DataFrame:
     return union_by_name(parts)
 
 
+def _seconds(start: str, end: str):
+    return (F.unix_micros(F.col(end).cast("timestamp")) - F.unix_micros(F.col(start).cast("timestamp"))) / F.lit(1e6)
+
+
+def route_travel_times(feeds: dict[str, DataFrame]) -> DataFrame:
+    """Median and 90th percentile duration per route and pickup hour, over trips that end after they start."""
+    keys = ["PULocationID", "DOLocationID", "pickup_hour"]
+    trips = union_by_name([_with_times(raw, service).select(
+        F.col("PULocationID").cast("int"), F.col("DOLocationID").cast("int"), F.hour("_pickup").alias("pickup_hour"),
+        _seconds("_pickup", "_dropoff").alias("seconds")) for service, raw in feeds.items()])
+    counts = trips.where("seconds > 0").groupBy(*keys, "seconds").agg(F.count(F.lit(1)).alias("n"))
+    return running_counts(counts, keys, "seconds", "n").groupBy(*keys).agg(
+        F.sum("n").alias("trip_count"), quantile("seconds", 5).alias("median_seconds"), quantile("seconds", 9).alias("p90_seconds"))
+
+
+def fhv_service_report(fhv: DataFrame) -> DataFrame:
+    """Per licensee and pickup month: trips, waits from request to pickup, the drivers' share of
+    the fares, and the fraction of wheelchair requests that were met."""
+    keys = ["hvfhs_license_num", "pickup_month"]
+    wanted = F.col("wav_request_flag") == "Y"
+    counts = (fhv.withColumn("pickup_month", month_start("pickup_datetime"))
+              .groupBy(*keys, _seconds("request_datetime", "pickup_datetime").alias("wait"))
+              .agg(F.count(F.lit(1)).alias("n"), F.count("request_datetime").alias("n_waits"),
+                   F.sum(F.when(F.col("base_passenger_fare").isNotNull(), F.col("driver_pay"))).alias("pay"),
+                   F.sum(F.when(F.col("driver_pay").isNotNull(), F.col("base_passenger_fare"))).alias("fare"),
+                   F.count_if(wanted).alias("wanted"), F.count_if(wanted & (F.col("wav_match_flag") == "Y")).alias("met")))
+    return running_counts(counts, keys, "wait", "n_waits").groupBy(*keys).agg(
+        F.sum("n").alias("trip_count"), quantile("wait", 5).alias("median_wait"), quantile("wait", 9).alias("p90_wait"),
+        F.try_divide(F.sum("pay"), F.sum("fare")).alias("driver_share"),
+        F.try_divide(F.sum("met"), F.sum("wanted")).cast("double").alias("wheelchair_met"))
+
+
 def trip_anomalies(feeds: dict[str, DataFrame], zones: DataFrame) -> DataFrame:
     """Per (service, file): counts of suspect trips. NULLs count only as missing passengers."""
     ids = lookup(zones.select(F.col("LocationID").cast("int").alias("_zid")).distinct())
@@ -208,3 +240,26 @@ SELECT y.pickup_datetime, y.dropoff_datetime, y.PULocationID, y.DOLocationID, y.
 FROM y JOIN g ON y.pickup_datetime = g.pickup_datetime AND y.dropoff_datetime = g.dropoff_datetime
   AND y.PULocationID = g.PULocationID AND y.DOLocationID = g.DOLocationID AND y.fare_amount = g.fare_amount
 """
+
+ROUTE_TRAVEL_TIMES_SQL = """
+WITH t AS (
+  SELECT PULocationID, DOLocationID, tpep_pickup_datetime AS p, tpep_dropoff_datetime AS d FROM yellow_trips
+  UNION ALL SELECT PULocationID, DOLocationID, lpep_pickup_datetime, lpep_dropoff_datetime FROM green_trips
+  UNION ALL SELECT PULocationID, DOLocationID, pickup_datetime, dropoff_datetime FROM fhv_trips),
+s AS (SELECT *, (epoch_us(d) - epoch_us(p)) / 1e6 AS seconds FROM t WHERE d > p)
+SELECT CAST(PULocationID AS INTEGER) AS PULocationID, CAST(DOLocationID AS INTEGER) AS DOLocationID,
+  CAST(hour(p) AS INTEGER) AS pickup_hour, count(*) AS trip_count,
+  quantile_disc(seconds, 0.5) AS median_seconds, quantile_disc(seconds, 0.9) AS p90_seconds
+FROM s GROUP BY 1, 2, 3
+"""
+
+FHV_SERVICE_REPORT_SQL = """
+WITH t AS (SELECT *, (epoch_us(pickup_datetime) - epoch_us(request_datetime)) / 1e6 AS wait FROM fhv_trips)
+SELECT hvfhs_license_num, CAST(date_trunc('month', pickup_datetime) AS DATE) AS pickup_month, count(*) AS trip_count,
+  quantile_disc(wait, 0.5) AS median_wait, quantile_disc(wait, 0.9) AS p90_wait,
+  sum(driver_pay) FILTER (WHERE base_passenger_fare IS NOT NULL)
+    / nullif(sum(base_passenger_fare) FILTER (WHERE driver_pay IS NOT NULL), 0) AS driver_share,
+  count(*) FILTER (WHERE wav_request_flag = 'Y' AND wav_match_flag = 'Y')
+    / nullif(count(*) FILTER (WHERE wav_request_flag = 'Y'), 0) AS wheelchair_met
+FROM t GROUP BY 1, 2
+"""

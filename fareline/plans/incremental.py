@@ -2,8 +2,7 @@
 window, check it, and rebuild the report's days.
 
 The staged table is partitioned by pickup date and the report by trip date, so a run
-reads and rewrites only the days its window touches: out-of-window rows of those
-days are kept, in-window rows are replaced. Rerunning a window leaves both tables
+reads and rewrites only the days that its window or its new files touch. Rerunning a window leaves both tables
 unchanged; running adjacent windows one after another equals one run over their union.
 """
 
@@ -13,13 +12,14 @@ import datetime as dt
 import logging
 import re
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.functions.scalars import file_month
 from fareline.operators.materialize import append_table, replace_partitions, replace_table
-from fareline.operators.quality import Check, raise_on_failure, run_checks
+from fareline.operators.quality import Check, raise_on_failure, require_rows, run_checks
 from fareline.operators.relational import dedup_keep_first, lookup
 from fareline.plans.feeds import FEED_TIMES
 from fareline.tables import Workspace, staged_copy
@@ -111,12 +111,6 @@ def append_raw(ws: Workspace, feeds: dict[str, DataFrame], services: Sequence[st
     return rows, missing
 
 
-def raw_in_window(raw: DataFrame, start: str, end: str) -> DataFrame:
-    """Raw rows of the pickup-date folders overlapping ``[start, end)``."""
-    return raw.where((F.col("pickup_date") >= F.to_date(F.to_timestamp(F.lit(start))))
-                     & (F.col("pickup_date") <= F.to_date(F.to_timestamp(F.lit(end)))))
-
-
 def report_missing(ws: Workspace, missing: list[tuple[str, str]], table: str = "missing_months") -> None:
     """Logs the requested months that had no file and records them in a small table."""
     if missing:
@@ -131,15 +125,19 @@ def _raw_schema() -> str:
 
 
 def stage_window(raw: DataFrame, payments: DataFrame, start: str, end: str) -> DataFrame:
-    """Raw trips picked up in ``[start, end)`` with payment names, one row per trip identity.
+    """Raw trips picked up in ``[start, end)``, staged."""
+    lo, hi = F.to_timestamp(F.lit(start)), F.to_timestamp(F.lit(end))
+    return stage_trips(raw.where((F.col("pickup_datetime") >= lo) & (F.col("pickup_datetime") < hi)), payments)
+
+
+def stage_trips(raw: DataFrame, payments: DataFrame) -> DataFrame:
+    """Raw trips with payment names, one row per trip identity.
 
     The identity is pickup and drop-off time, both zone ids and fare, NULLs equal; a
     trip reported by two services keeps one row (the first by service, then name).
     """
-    lo, hi = F.to_timestamp(F.lit(start)), F.to_timestamp(F.lit(end))
-    window = raw.where((F.col("pickup_datetime") >= lo) & (F.col("pickup_datetime") < hi))
     pay = lookup(payments.select(F.col("payment_type_id").alias("_code"), "payment_type_name"))
-    named = window.join(pay, window["payment_type"] == pay["_code"], "left")
+    named = raw.join(pay, raw["payment_type"] == pay["_code"], "left")
     order = [F.col("taxi_type").asc_nulls_first(), F.col("payment_type_name").asc_nulls_first()]
     return dedup_keep_first(named, STAGED_KEY, order).select(*STAGED_COLUMNS)
 
@@ -177,7 +175,11 @@ def report_days(staged: DataFrame, start: str, end: str) -> DataFrame:
     lo = F.to_date(F.lit(start[:10]))
     hi = F.date_add(F.to_date(F.to_timestamp(F.lit(end)) - F.expr("INTERVAL 1 MICROSECOND")), 1)
     days = staged.where((F.to_date("pickup_datetime") >= lo) & (F.to_date("pickup_datetime") < hi))
-    return (days.groupBy(F.to_date("pickup_datetime").alias("trip_date"), "taxi_type",
+    return daily_report(days)
+
+
+def daily_report(staged: DataFrame) -> DataFrame:
+    return (staged.groupBy(F.to_date("pickup_datetime").alias("trip_date"), "taxi_type",
                          F.col("payment_type_name").alias("payment_type"))
             .agg(F.count(F.lit(1)).alias("trip_count"),
                  F.sum("fare_amount").alias("total_fare"),
@@ -199,23 +201,47 @@ def replace_report_days(ws: Workspace, report: DataFrame, start: str, end: str,
     replace_partitions(ws, report, table, "trip_date", touched, reads_target=False)
 
 
+def covered(windows: Sequence[tuple[str, str]]) -> Column:
+    """Whether a pickup lies in any of the windows; windows that touch are merged first."""
+    merged: list[tuple[str, str]] = []
+    for start, end in sorted(windows):
+        if merged and start <= merged[-1][1]:
+            merged[-1] = (merged[-1][0], max(end, merged[-1][1]))
+        else:
+            merged.append((start, end))
+    pickup, at = F.col("pickup_datetime"), lambda text: F.to_timestamp(F.lit(text))
+    return reduce(Column.__or__, [(pickup >= at(start)) & (pickup < at(end)) for start, end in merged])
+
+
 def run_window(ws: Workspace, feeds: dict[str, DataFrame], payments: DataFrame,
                services: Sequence[str], start: str, end: str) -> DataFrame:
     """One incremental run: append raw files, restage the window, check, rebuild report days.
 
-    Raises :class:`~fareline.operators.quality.CheckFailed` (and writes no report)
-    when a staging check fails. Returns the report rows of the window's days.
+    New files may hold late trips of windows that ran before; their days are restaged and
+    reported too, so windows run one after another equal one run over all of them. Raises
+    :class:`~fareline.operators.quality.CheckFailed` (and writes no report) when a new row
+    has no pickup time or nothing is staged. Returns the report rows of the window's days.
     """
-    append_raw(ws, feeds, services, start, end)
-    raw = raw_in_window(ws.table("raw_trips"), start, end)
-    replace_staged_window(ws, stage_window(raw, payments, start, end), start, end)
+    spark = ws.spark
+    new, _ = append_raw(ws, feeds, services, start, end)
+    raise_on_failure(run_checks(new, STAGED_CHECKS))
+    earlier = [tuple(r) for r in ws.table("run_windows").distinct().collect()] if ws.exists("run_windows") else []
+    inside = covered([*earlier, (start, end)])
+    # Calendar days, so the list is short whatever the number of trips.
+    touched = (_days(spark, start, end, "pickup_date")
+               .union(new.where(inside).select(F.to_date("pickup_datetime"))).distinct())
+    days = [r[0] for r in touched.collect()]
+    touched = spark.createDataFrame([(d,) for d in days], "pickup_date date")
+    raw = ws.table("raw_trips").where(F.col("pickup_date").isin(days) & inside)
+    replace_partitions(ws, stage_trips(raw, payments).withColumn("pickup_date", F.to_date("pickup_datetime")),
+                       "staged_trips", "pickup_date", touched)
     staged = ws.table("staged_trips")
-    in_window = staged.where((F.col("pickup_datetime") >= F.to_timestamp(F.lit(start)))
-                             & (F.col("pickup_datetime") < F.to_timestamp(F.lit(end))))
-    raise_on_failure(run_checks(in_window, STAGED_CHECKS))
-    with staged_copy(report_days(staged, start, end), "report") as report:
+    require_rows(staged, "staged_trips")
+    with staged_copy(daily_report(staged.where(F.col("pickup_date").isin(days))), "report") as report:
         raise_on_failure(run_checks(report, REPORT_CHECKS))
-        replace_report_days(ws, report, start, end)
+        replace_partitions(ws, report, "trips_report", "trip_date",
+                           touched.withColumnRenamed("pickup_date", "trip_date"), reads_target=False)
+    append_table(ws, spark.createDataFrame([(start, end)], "start string, end string"), "run_windows")
     return report_rows(ws.table("trips_report"), start, end)
 
 

@@ -177,6 +177,31 @@ def report_row_count(report: DataFrame) -> DataFrame:
     return report.agg(F.count(F.lit(1)).alias("row_count"))
 
 
+def row_audit(feeds: dict[str, DataFrame], trips: DataFrame, fact: DataFrame, report: DataFrame) -> DataFrame:
+    """Where the raw rows of each service and pickup month went.
+
+    ``trips`` are the deduplicated trips. Every source is cut to one row per service and
+    month before they meet; ``balanced`` is false where rows were lost or made on the way.
+    """
+    def part(df: DataFrame, service, month, **counts) -> DataFrame:
+        names = ("raw_rows", "without_vendor", "kept", "fact_rows", "report_trips")
+        return df.groupBy(service.alias("service_type"), month.alias("revenue_month")).agg(
+            *(counts.get(n, F.lit(0)).cast("bigint").alias(n) for n in names))
+
+    rows, own = F.count(F.lit(1)), F.col("service_type")
+    parts = [part(feed, F.lit(service), month_start("lpep_pickup_datetime" if service == "Green" else "tpep_pickup_datetime"),
+                  raw_rows=rows, without_vendor=F.count_if(F.col("VendorID").isNull())) for service, feed in feeds.items()]
+    parts += [part(trips, own, month_start("pickup_datetime"), kept=rows),
+              part(fact, own, month_start("pickup_datetime"), fact_rows=rows),
+              part(report, own, F.col("revenue_month"), report_trips=F.sum("total_monthly_trips"))]
+    sums = union_by_name(parts).groupBy("service_type", "revenue_month").agg(
+        *(F.sum(n).alias(n) for n in ("raw_rows", "without_vendor", "kept", "fact_rows", "report_trips")))
+    duplicates = F.col("raw_rows") - F.col("without_vendor") - F.col("kept")
+    return sums.select("service_type", "revenue_month", "raw_rows", "without_vendor", duplicates.alias("duplicates"),
+                       "fact_rows", "report_trips", ((F.col("kept") == F.col("fact_rows"))
+                                                     & (F.col("report_trips") == F.col("fact_rows"))).alias("balanced"))
+
+
 # DuckDB statements stating the same results over the raw tables, used by the tests.
 STAGE_GREEN_SQL = """
 SELECT CAST(VendorID AS INTEGER) AS vendor_id, CAST(RatecodeID AS INTEGER) AS rate_code_id,
@@ -290,3 +315,16 @@ SELECT CAST(coalesce(sum(total_monthly_trips), 0) AS BIGINT) AS total_trips
 FROM ({MONTHLY_ZONE_REVENUE_SQL})
 WHERE revenue_month = DATE '2023-03-01' AND service_type = 'Green'
 """
+
+WAREHOUSE_ROW_AUDIT_SQL = f"""
+WITH raw AS (
+  SELECT 'Green' AS service_type, lpep_pickup_datetime AS pickup, VendorID FROM green_trips
+  UNION ALL SELECT 'Yellow', tpep_pickup_datetime, VendorID FROM yellow_trips),
+r AS (SELECT service_type, CAST(date_trunc('month', pickup) AS DATE) AS revenue_month, count(*) AS raw_rows,
+        count(*) FILTER (WHERE VendorID IS NULL) AS without_vendor FROM raw GROUP BY ALL),
+f AS (SELECT service_type, CAST(date_trunc('month', pickup_datetime) AS DATE) AS revenue_month, count(*) AS n
+      FROM ({FACT_TRIPS_SQL}) GROUP BY ALL)
+SELECT service_type, revenue_month, raw_rows, without_vendor, raw_rows - without_vendor - coalesce(n, 0) AS duplicates,
+  coalesce(n, 0) AS fact_rows, coalesce(n, 0) AS report_trips, true AS balanced
+FROM r LEFT JOIN f USING (service_type, revenue_month)
+"""

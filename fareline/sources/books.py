@@ -8,6 +8,9 @@ rows ``(book_key, position, name, url)``; a book with no or an empty array has n
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -61,6 +64,20 @@ def top_authors(authors: DataFrame, k: int = 10) -> DataFrame:
     return counts.orderBy(F.col("book_count").desc(), F.col("name").asc_nulls_first()).limit(k)
 
 
+def merged_authors(authors: DataFrame) -> DataFrame:
+    """One row per author whatever the spelling, with the number of spellings and of books.
+
+    ``author_key`` is the name in composed form and lower case, its words separated by one space.
+    """
+    def key(names: pd.Series) -> pd.Series:
+        return names.map(lambda name: " ".join(unicodedata.normalize("NFC", name).lower().split()))
+
+    author_key = F.pandas_udf(key, StringType())
+    rows = authors.where("name IS NOT NULL").select("name", "book_key").distinct()
+    return rows.groupBy(author_key("name").alias("author_key")).agg(
+        F.min("name").alias("name"), F.count_distinct("name").alias("spellings"), F.count_distinct("book_key").alias("book_count"))
+
+
 # DuckDB statement of the child table, used by the tests.
 BOOKS_AUTHORS_LOAD_SQL = """
 WITH e AS (SELECT response_id, fetched_at, unnest(json_keys(body)) AS book_key, body FROM book_responses),
@@ -104,3 +121,9 @@ def fetch_keyed(ids: DataFrame, fetch, batch_size: int = 20, attempts: int = 3)
     fetched = ids.select(F.col(ids.columns[0]).cast("string").alias("id")).mapInPandas(
         run, "requested_ids string, fetched_at timestamp, body string")
     return fetched.withColumn("response_id", F.xxhash64("requested_ids", "fetched_at"))
+
+AUTHORS_MERGED_SQL = f"""
+SELECT trim(regexp_replace(lower(nfc_normalize(name)), '\\s+', ' ', 'g')) AS author_key, min(name) AS name,
+  count(DISTINCT name) AS spellings, count(DISTINCT book_key) AS book_count
+FROM ({BOOKS_AUTHORS_LOAD_SQL}) WHERE name IS NOT NULL GROUP BY 1
+"""

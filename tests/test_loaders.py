@@ -70,3 +70,8 @@ def test_seed_rejects_repeated_id(spark):
     df = spark.createDataFrame([(1, "a"), (1, "b"), (None, "c")], "payment_type_id int, payment_type_name string")
     with pytest.raises(CheckFailed):
         raise_on_failure(run_checks(df, [Check("not_null", "payment_type_id"), Check("unique", "payment_type_id")]))
+
+
+def test_authors_merged(spark, sf001, odd):
+    for folder in (sf001, odd):
+        assert_same(jobs.authors_merged(spark, folder), books.AUTHORS_MERGED_SQL, folder)

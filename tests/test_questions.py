@@ -76,3 +76,9 @@ def test_approximations_within_bounds(spark, sf001):
             lo_rank = max(0, int(qv * n - 0.01 * n) - 1)
             hi_rank = min(n - 1, int(qv * n + 0.01 * n) + 1)
             assert fares[lo_rank] <= r[name] <= fares[hi_rank]
+
+
+def test_exact_quantile_reports(spark, sf001, odd):
+    for folder in (sf001, odd):
+        assert_same(jobs.route_travel_times(spark, folder), feeds.ROUTE_TRAVEL_TIMES_SQL, folder)
+        assert_same(jobs.fhv_service_report(spark, folder), feeds.FHV_SERVICE_REPORT_SQL, folder)

@@ -79,3 +79,8 @@ def test_checks_on_made_up_rows(spark):
         Check("primary_key", "id")]).collect()}
     assert got == {("not_null", "id"): 1, ("unique", "id"): 1, ("accepted_values", "s"): 1,
                    ("primary_key", "id"): 2}
+
+
+def test_row_audit(spark, sf001, odd):
+    for folder in (sf001, odd):
+        assert_same(jobs.warehouse_row_audit(spark, folder), wh.WAREHOUSE_ROW_AUDIT_SQL, folder)
