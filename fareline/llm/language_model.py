@@ -18,14 +18,14 @@ empty texts are an end alone. Without any text to learn from every token is unkn
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.llm.texts import Texts, Words, fold_texts, id_share, mix, nested, stored, table_of, text_function
+from fareline.llm.texts import Texts, Words, fold_texts, id_share, nested, stored, table_of, text_function
 from fareline.tables import staged_copy
 
 RELIABLE = 5
@@ -43,7 +43,12 @@ def tokens(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def pair_codes(before: np.ndarray, token: np.ndarray) -> np.ndarray:
-    return mix(before * np.uint64(0x9E3779B97F4A7C15) + token)
+    """One code per pair, as :func:`pair_code` gives in Spark."""
+    return (before << np.uint64(1)) ^ token
+
+
+def pair_code() -> Column:
+    return F.shiftleft("before", 1).bitwiseXOR(F.col("token"))
 
 
 class PairCounts:
@@ -63,7 +68,9 @@ class PairCounts:
         token, before = np.concatenate([none, *self.token]), np.concatenate([none, *self.before])
         self.token, self.before = [], []
         _, first, count = np.unique(pair_codes(before, token), return_index=True, return_counts=True)
-        return {"before": before[first], "token": token[first], "n": count}
+        # Rows of one word stand together, which compresses their exchange.
+        order = np.argsort(before[first])
+        return {"before": before[first][order], "token": token[first][order], "n": count[order]}
 
 
 def found(known: np.ndarray, codes: np.ndarray) -> np.ndarray:
@@ -111,8 +118,8 @@ def with_word(rows: DataFrame, words: DataFrame, often: Column, place: str, *val
 
 @dataclass
 class KatzModel:
-    """``words``: token, n, single, backoff, log_size (of its successors); ``pairs``: before,
-    token, n, gain. ``unknown`` is the probability of all unknown words together."""
+    """``words``: token, n, single, backoff, log_size (of its successors); ``pairs``: code, n,
+    gain. ``unknown`` is the probability of all unknown words together."""
     words: DataFrame
     pairs: DataFrame
     total: int
@@ -130,28 +137,30 @@ class KatzModel:
 def learn(texts: DataFrame, share: float = SHARE) -> KatzModel:
     """The model of all ``texts``."""
     counted = fold_texts(texts.select("text"), "text", PairCounts, "before bigint, token bigint, n bigint")
-    with staged_copy(counted.groupBy("before", "token").agg(F.sum("n").alias("n")), "pair-counts") as counts:
-        words = stored(counts.groupBy("token").agg(F.sum("n").alias("n")), "word-counts")
-        total, kinds, of_counts = count_totals(words)
-        factors = discounts(of_counts)
-        freed = sum(n * r * (1 - factors[r - 1]) for r, n in enumerate(of_counts[1:-1], 1))
-        # One more token keeps a share for unknown words even where no word is rare.
-        scale = total + (0 if freed else 1)
-        words = words.withColumn("single", F.log10(discounted(factors) / F.lit(float(scale))))
-        model = KatzModel(words, counts, total, kinds, (freed or 1) / scale, share)
-
-        held = discounted(discounts(count_totals(counts)[2]))
-        successors = with_word(counts, words, model.often(), "token", "single").groupBy("before").agg(
+    with ExitStack() as until_learnt:
+        with staged_copy(counted.groupBy("before", "token").agg(F.sum("n").alias("n")), "pair-counts") as counts:
+            words = stored(counts.groupBy("token").agg(F.sum("n").alias("n")), "word-counts")
+            total, kinds, of_counts = count_totals(words)
+            factors = discounts(of_counts)
+            freed = sum(n * r * (1 - factors[r - 1]) for r, n in enumerate(of_counts[1:-1], 1))
+            # One more token keeps a share for unknown words even where no word is rare.
+            scale = total + (0 if freed else 1)
+            words = words.withColumn("single", F.log10(discounted(factors) / F.lit(float(scale))))
+            model = KatzModel(words, counts, total, kinds, (freed or 1) / scale, share)
+
+            held = discounted(discounts(count_totals(counts)[2]))
+            named = with_word(counts, words, model.often(), "token", "single").select("before", pair_code().alias("code"), "n", "single")
+            named = until_learnt.enter_context(staged_copy(named, "named-pairs"))
+        successors = named.groupBy("before").agg(
             # Likewise where all successors of a word are frequent.
             (F.sum("n") + F.when(F.min("n") > RELIABLE, 1).otherwise(0)).alias("size"),
             F.sum(held).alias("held"), F.sum(F.pow(F.lit(10.0), "single")).alias("seen"))
         model.words = stored(words.join(successors.withColumnRenamed("before", "token"), "token").select(
             "token", "n", "single", F.log10((1 - F.col("held") / F.col("size")) / (1 - F.col("seen"))).alias("backoff"),
             F.log10("size").alias("log_size")), "words")
-        both = with_word(with_word(counts, model.words, model.often(), "token", "single"),
-                         model.words, model.often(), "before", "backoff", "log_size")
-        model.pairs = stored(both.select("before", "token", "n", (
-            F.log10(held) - F.col("log_size") - F.col("backoff") - F.col("single")).alias("gain")), "pairs")
+        gain = F.log10(held) - F.col("log_size") - F.col("backoff") - F.col("single")
+        model.pairs = stored(with_word(named, model.words, model.often(), "before", "backoff", "log_size")
+                             .select("code", "n", gain.alias("gain")), "pairs")
     return model
 
 
@@ -161,10 +170,10 @@ class Frequent:
     def __init__(self, model: KatzModel):
         words = model.words.where(model.often()).select(
             "token", model.base(F.col("n")).alias("base"), (F.col("single") + F.col("backoff")).alias("alone")).toPandas()
-        pairs = model.pairs.where(model.often()).select("before", "token", "gain").toPandas()
+        pairs = model.pairs.where(model.often()).select("code", "gain").toPandas()
         code = lambda column: column.to_numpy(dtype=np.int64).view(np.uint64)
         self.words, self.base, self.alone = self._sorted(code(words["token"]), words["base"], words["alone"])
-        self.pairs, self.gain = self._sorted(pair_codes(code(pairs["before"]), code(pairs["token"])), pairs["gain"])
+        self.pairs, self.gain = self._sorted(code(pairs["code"]), pairs["gain"])
 
     @staticmethod
     def _sorted(codes: np.ndarray, *values) -> list[np.ndarray]:
@@ -191,14 +200,13 @@ def text_scores(spark: SparkSession, model: KatzModel):
 
     def rare_pairs(texts: Texts) -> dict:
         token, before, first = tokens(texts.words(lower=True))
-        rare = found(shared.value.pairs, pair_codes(before, token)) < 0
-        text = np.repeat(np.arange(len(texts)), np.diff(first))[rare]
-        rows = pa.StructArray.from_arrays([pa.array(c[rare].view(np.int64)) for c in (before, token)], ["before", "token"])
-        return {"pairs": nested(rows, np.bincount(text, minlength=len(texts)), rows.type)}
+        code = pair_codes(before, token)
+        rare = found(shared.value.pairs, code) < 0
+        return {"pairs": nested(code[rare], np.diff(np.concatenate([[0], np.cumsum(rare)])[first]))}
 
     return (text_function(score, "n_tokens bigint, n_known bigint, base_score double, score double, "
                                  "rare_pairs bigint, rare array<bigint>"),
-            text_function(rare_pairs, "pairs array<struct<before:bigint,token:bigint>>"))
+            text_function(rare_pairs, "pairs array<bigint>"))
 
 
 def score_texts(documents: DataFrame, model: KatzModel) -> DataFrame:
@@ -211,8 +219,8 @@ def score_texts(documents: DataFrame, model: KatzModel) -> DataFrame:
              .join(model.words, "token", "left").groupBy("key")
              .agg(F.count("n").alias("known"), F.sum(model.base(F.coalesce("n", F.lit(0)))).alias("base"), F.sum(alone).alias("alone")))
     # Repeated rows share a key, so the mean over its pairs counts, not their sum.
-    pairs = (keyed.select("key", F.explode(rare_pairs("text")["pairs"]).alias("p")).select("key", "p.*")
-             .join(model.pairs.select("before", "token", "gain"), ["before", "token"], "left")
+    pairs = (keyed.select("key", F.explode(rare_pairs("text")["pairs"]).alias("code"))
+             .join(model.pairs.select("code", "gain"), "code", "left")
              .groupBy("key").agg(F.avg(F.coalesce("gain", F.lit(0.0))).alias("gain")))
     or_none = lambda column: F.coalesce(column, F.lit(0))
     return scored.join(words, "key", "left").join(pairs, "key", "left").select(

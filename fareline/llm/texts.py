@@ -2,8 +2,9 @@
 
 Operators hand a function to :func:`text_function` (a value per text) or :func:`fold_texts`
 (a result per task). It receives slices of about a megabyte of text as :class:`Texts` and
-finds words, lines and word sequences with numpy, without a Python loop over words. Memory follows the slice (or the longest single text), never
-the partition. Words and sequences are identified by 64-bit hashes.
+finds words, lines and word sequences with numpy, without a Python loop over words.
+Memory follows the slice (or the longest single text), never the partition. Words and
+sequences are identified by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -26,9 +27,11 @@ from fareline.session import prepare
 from fareline.tables import remove_own_folder, scratch_path
 
 SLICE_BYTES = 1 << 20
-ARROW_CONF = {
+SESSION_CONF = {
     "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
     "spark.sql.execution.arrow.maxBytesPerBatch": str(16 << 20),
+    # Stages end in stored tables, so a query's shuffle files are of no use after it.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
 # Bytes that separate words: ASCII blanks, from tab to carriage return and the space.
@@ -285,6 +288,6 @@ def table_of(spark: SparkSession, tables_dir: str, name: str = "documents") -> D
     """A table of the folder, read in a session that has the settings the jobs need."""
     prepare(spark)
     ship_library(spark.sparkContext)
-    for key, value in ARROW_CONF.items():
+    for key, value in SESSION_CONF.items():
         spark.conf.set(key, value)
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")

@@ -43,12 +43,13 @@ def test_probabilities_after_each_word_sum_to_one(spark):
     texts = [" ".join(random.choice(["red fish", "blue fish", "old", "new", f"rare{i}"]) for _ in range(20)) for i in range(60)]
     model = language_model.learn(spark.createDataFrame([(t,) for t in texts], "text string"))
     words = {r["token"]: r for r in model.words.collect()}
-    gains = {(r["before"], r["token"]): r["gain"] for r in model.pairs.collect()}
+    gains = {r["code"]: r["gain"] for r in model.pairs.collect()}
+    code = lambda *pair: int(language_model.pair_codes(*(np.array([w]).view(np.uint64) for w in pair)).view(np.int64)[0])
     assert abs(sum(10 ** w["single"] for w in words.values()) + model.unknown - 1) < 1e-9
     assert sum(w["n"] for w in words.values()) == model.total == sum(len(t.split()) + 1 for t in texts)
     assert len(gains) == len({p for t in texts for p in zip(["", *t.split()], [*t.split(), ""])})
     for before, w in words.items():
-        total = sum(10 ** (w["backoff"] + other["single"] + gains.get((before, token), 0)) for token, other in words.items())
+        total = sum(10 ** (w["backoff"] + other["single"] + gains.get(code(before, token), 0)) for token, other in words.items())
         assert abs(total + 10 ** w["backoff"] * model.unknown - 1) < 1e-9
 
 
