@@ -7,11 +7,12 @@ its next arrival comes later than the last first arrival of all places. Two sign
 agree in each place with the probability Jaccard similarity of the texts.
 
 Places are read in bands. Texts that agree in a band, or in two neighbouring bands, fall
-into a bucket. In turns, one text of each bucket is compared with the bucket's members
-from other groups, and linked groups merge, until a turn finds no link; so a turn costs
-one comparison per member, not one per pair. Comparisons take the exact Jaccard
-similarity of the sets of word sequences, and ``SIMILARITY`` or more is a link. Whole
-copies are grouped first and enter once.
+into a bucket. In a few turns, one text of each bucket is compared with the bucket's
+members from other groups, and linked groups merge; so a turn costs one comparison per
+member, not one per pair. The texts of buckets that then still span several groups are
+searched for all remaining links by :func:`remaining_links`. Comparisons take the exact
+Jaccard similarity of the sets of word sequences, and ``SIMILARITY`` or more is a link.
+Whole copies are grouped first and enter once.
 
 Texts of fewer than five words have their whole word sequence as the one element. NULL
 texts and texts without words are never duplicates of anything. Words are letters, digits
@@ -20,7 +21,7 @@ and all characters beyond ASCII, A-Z in lower case.
 
 from __future__ import annotations
 
-import itertools
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,8 @@ SHINGLE = 5
 SIMILARITY = 0.8
 PLACES = 64
 ROWS_PER_BAND = 4
+TURNS = 3
+PAIRED = 100
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -115,11 +118,93 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float = SIMILAR
             .where(common >= similarity * (F.size("sa") + F.size("sb") - common)).drop("sa", "sb"))
 
 
+def cells_by_rare_elements(cells: DataFrame, similarity: float) -> DataFrame:
+    """Splits cells so that similar texts of a cell meet in at least one of the new ones.
+
+    ``cells`` holds ``cell``, ``text_code``, ``group``, ``size`` and ``apart``, the elements in
+    which the text differs from the cell's pivot. With s = (1 - similarity) / (1 + similarity),
+    two texts are similar when they differ in at most s (|x| + |y|) elements, so when half
+    the sum of their ``excess`` (|apart| - s |x|) or more of their ``apart`` are shared. The
+    elements are taken in one order, rarest first: when the first shared one has n elements
+    of a text from it on, the other text's excess is at most the ``room`` 2 n - excess. The
+    new cells keep the texts with room for some other; the text with the smaller excess of
+    a similar pair has room for its own (``early``).
+    """
+    slack = (1 - similarity) / (1 + similarity)
+    rows = cells.select("cell", "text_code", F.explode("apart").alias("element"))
+    common = rows.groupBy("cell", "element").agg(F.count("*").alias("n")).where("n > 1")
+    ordered = (rows.join(common, ["cell", "element"]).groupBy("cell", "text_code")
+               .agg(F.sort_array(F.collect_list(F.struct("n", "element"))).alias("common")))
+    placed = (cells.select("cell", "text_code", "group", "size", F.size("apart").alias("n_apart"))
+              .join(ordered, ["cell", "text_code"])
+              .select("cell", "text_code", "group", "size", (F.col("n_apart") - slack * F.col("size")).alias("excess"),
+                      F.size("common").alias("n_common"), F.posexplode("common").alias("place", "at"))
+              .where(F.col("n_common") - F.col("place") >= F.col("excess") - slack / similarity * F.col("size") - 1e-6)
+              .select(F.xxhash64("cell", "at.element").alias("cell"), "text_code", "group", "size", "excess",
+                      (2 * (F.col("n_common") - F.col("place")) - F.col("excess") + 1e-6).alias("room"))
+              .withColumn("early", F.col("room") >= F.col("excess")))
+    placed = stored(placed, "placed-texts")
+    least = placed.groupBy("cell").agg(F.min("excess").alias("least"), F.count("*").alias("n")).where("n > 1")
+    roomy = placed.join(least.drop("n"), "cell").where("room >= least").drop("least")
+    spans = (roomy.groupBy("cell").agg(F.min("group").alias("low"), F.max("group").alias("high"),
+                                       F.count_if("early").alias("n_early"))
+             .where("low != high AND n_early > 0").select("cell", "n_early"))
+    return roomy.join(spans, "cell")
+
+
+def remaining_links(groups: DataFrame, sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """``(group_a, group_b)`` of all similar texts of different groups, whatever their number.
+
+    Texts meet in cells by their rarest elements. A cell with few early texts has these
+    compared with all others. In a larger one, such as texts on one template, the largest
+    text is the pivot: all are compared with it, and the cell is split again by what sets
+    its texts apart from the pivot. Similar texts that are not both similar to the largest
+    text always share such an element, so no link is lost.
+    """
+    slack = (1 - similarity) / (1 + similarity)
+    cells = groups.join(sets, "text_code").select(
+        F.lit(0).cast("long").alias("cell"), "text_code", "group", F.size("shingles").alias("size"),
+        F.col("shingles").alias("apart"))
+    links = []
+    while True:
+        parts = stored(cells_by_rare_elements(cells, similarity), "cells")
+        few = parts.where(F.col("n_early") <= PAIRED)
+        pairs = (few.where("early").select("cell", F.col("text_code").alias("a"), F.col("group").alias("group_a"),
+                                           F.col("excess").alias("excess_a"), F.col("room").alias("room_a"))
+                 .join(few.select("cell", F.col("text_code").alias("b"), F.col("group").alias("group_b"), "excess", "room"), "cell")
+                 .where("group_a != group_b AND excess <= room_a AND excess_a <= room")
+                 .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"),
+                         F.when(F.col("a") < F.col("b"), F.col("group_a")).otherwise(F.col("group_b")).alias("group_a"),
+                         F.when(F.col("a") < F.col("b"), F.col("group_b")).otherwise(F.col("group_a")).alias("group_b"))
+                 .distinct())
+        links.append(stored(similar_pairs(pairs, sets, similarity).select("group_a", "group_b").distinct(), "similar-pairs"))
+        many = parts.where(F.col("n_early") > PAIRED)
+        if many.isEmpty():
+            break
+        pivots = (many.groupBy("cell").agg(F.max(F.struct("size", "text_code", "group")).alias("pivot"))
+                  .join(sets.select(F.col("text_code").alias("p"), F.col("shingles").alias("sp")),
+                        F.col("pivot.text_code") == F.col("p")))
+        cells = stored(many.join(pivots, "cell").where("text_code != p").join(sets, "text_code").select(
+            "cell", "text_code", "group", "size", F.col("pivot.group").alias("pivot_group"), F.size("sp").alias("pivot_size"),
+            F.concat(F.array_except("shingles", "sp"), F.array_except("sp", "shingles")).alias("apart")), "differences")
+        links.append(cells.where((F.size("apart") <= slack * (F.col("size") + F.col("pivot_size")) + 1e-6)
+                                 & (F.col("group") != F.col("pivot_group")))
+                     .select(F.col("group").alias("group_a"), F.col("pivot_group").alias("group_b")).distinct())
+    return reduce(DataFrame.unionByName, links)
+
+
+def merged_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
+    merged = connected_components(undirected_edges(links, "group_a", "group_b")).toDF("group", "merged")
+    return stored(groups.join(merged, "group", "left").select(
+        "text_code", F.coalesce("merged", "group").alias("group")), "duplicate-groups")
+
+
 def similar_groups(texts: DataFrame, distinct: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``(text_code, group)`` of all texts that share a bucket with another text.
 
-    Each turn links texts across groups and merges the groups; it ends with the first turn
-    that finds no link. ``distinct`` holds one row per text with its ``buckets``.
+    ``TURNS`` turns link most texts at one comparison per member of a bucket; what they leave
+    in different groups of a bucket is searched in full. ``distinct`` holds one row per text
+    with its ``buckets``.
     """
     rows = distinct.select("text_code", "doc_id", F.explode("buckets").alias("bucket"))
     shared = rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
@@ -127,14 +212,17 @@ def similar_groups(texts: DataFrame, distinct: DataFrame, similarity: float = SI
     groups = members.select("text_code").distinct().withColumn("group", F.col("text_code"))
     sets = stored(texts.join(groups, "text_code", "left_semi").dropDuplicates(["text_code"])
                   .select("text_code", shingle_sets("text")["shingles"].alias("shingles")), "shingle-sets")
-    for turn in itertools.count():
+    for turn in range(TURNS):
         links = stored(similar_pairs(rival_pairs(members, groups, turn), sets, similarity)
                        .select("group_a", "group_b").distinct(), "similar-pairs")
         if links.isEmpty():
-            return groups
-        merged = connected_components(undirected_edges(links, "group_a", "group_b")).toDF("group", "merged")
-        groups = stored(groups.join(merged, "group", "left").select(
-            "text_code", F.coalesce("merged", "group").alias("group")), "duplicate-groups")
+            break
+        groups = merged_groups(groups, links)
+    grouped = members.join(groups, "text_code")
+    open_buckets = (grouped.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"))
+                    .where("low != high").select("bucket"))
+    left = stored(grouped.join(open_buckets, "bucket", "left_semi").select("text_code", "group").distinct(), "open-texts")
+    return merged_groups(groups, remaining_links(left, sets, similarity))
 
 
 def duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

@@ -106,6 +106,36 @@ def test_near_duplicates(spark, odd_documents, no_documents):
     assert near_duplicates.without_duplicates(no_documents).count() == 0
 
 
+def test_near_copies_among_texts_on_one_template(spark):
+    # Made-up texts: 176 common words and 24 own ones give a similarity of 0.78; every other text
+    # shares 6 of its own words with the one before, which gives 0.83.
+    template = " ".join(f"t{i}" for i in range(176))
+    own = lambda i: " ".join(f"w{i - i % 2 if k < 6 else i}x{k}" for k in range(24))
+    rows = [(i, f"{template} {own(i)}") for i in range(600)]
+    got = near_duplicates.duplicate_classes(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert {r["doc_id"]: r["class_id"] for r in got.collect()} == {i: i - i % 2 for i in range(600)}
+
+
+def test_all_links_are_found_in_large_cells(spark, monkeypatch):
+    # Made-up sets: copies of one set with random elements replaced, many of them close to the limit.
+    monkeypatch.setattr(near_duplicates, "PAIRED", 3)
+    random.seed(3)
+    sets = [{random.randrange(100, 10 ** 6) if random.random() < 0.11 else i for i in range(60)} for _ in range(150)]
+    similar = {(a, b) for a in range(150) for b in range(a) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
+    rows = spark.createDataFrame([(i, sorted(s)) for i, s in enumerate(sets)], "text_code bigint, shingles array<int>")
+    links = near_duplicates.remaining_links(rows.selectExpr("text_code", "text_code AS group"), rows).collect()
+    found = {(max(r), min(r)) for r in links}
+    assert found <= similar
+
+    def classes(pairs):
+        least = list(range(150))
+        for _ in range(150):
+            for a, b in pairs:
+                least[a] = least[b] = min(least[a], least[b])
+        return least
+    assert classes(found) == classes(similar) and len(set(classes(similar))) > 10
+
+
 def test_mixing_reaches_its_weights(spark, odd_documents, no_documents):
     rows = [(i, "x" * 100, "big" if i % 10 else "small", i) for i in range(20_000)]
     documents = spark.createDataFrame(rows, "doc_id bigint, text string, source string, rate int")
