@@ -7,6 +7,11 @@ language (``BINS`` numbers each), small enough to broadcast whatever the corpus.
 score for a language is the sum of the rows' entries over its n-grams plus the language's
 log-prior.
 
+The score only compares the learnt languages with each other. ``distance`` tells whether the
+text is in any of them: how far its mean log-probability per n-gram lies below the mean of
+all the predicted language's examples, in standard deviations of their n-grams. Short texts
+vary more, so three standard errors of a text's mean are taken off.
+
 NULL or letterless texts get the language ``und`` with score 0, as does every text when
 nothing was learnt. Rows whose text or language is NULL teach nothing.
 """
@@ -25,6 +30,7 @@ BINS = 1 << 14
 LENGTHS = (2, 3)
 SMOOTHING = 0.1
 UNKNOWN = "und"
+MOST_DISTANCE = 1.5
 
 
 @lru_cache(maxsize=1)
@@ -85,10 +91,11 @@ class LanguageCounts:
 
 
 class LanguageModel:
-    """Languages with their log-probabilities per bin and log-priors."""
+    """Languages with their log-probabilities per bin and log-priors, and the mean and standard
+    deviation of the log-probability over the n-grams of their examples."""
 
-    def __init__(self, names: list[str], grams: np.ndarray, priors: np.ndarray):
-        self.names, self.grams, self.priors = names, grams, priors
+    def __init__(self, names: list[str], grams: np.ndarray, priors: np.ndarray, mean: np.ndarray, spread: np.ndarray):
+        self.names, self.grams, self.priors, self.mean, self.spread = names, grams, priors, mean, spread
 
 
 def learn(examples: DataFrame) -> LanguageModel:
@@ -103,40 +110,53 @@ def learn(examples: DataFrame) -> LanguageModel:
     grams = np.log(grams / grams.sum(axis=1, keepdims=True))
     grams[:, 0] = 0
     priors = np.log(table[:, -1] / max(1, table[:, -1].sum()))
-    return LanguageModel(names, grams.astype(np.float32), priors)
+    share = table[:, 1:-1] / np.maximum(1, table[:, 1:-1].sum(axis=1, keepdims=True))
+    mean = (share * grams[:, 1:]).sum(axis=1)
+    spread = np.sqrt((share * (grams[:, 1:] - mean[:, None]) ** 2).sum(axis=1))
+    return LanguageModel(names, grams.astype(np.float32), priors, mean, spread)
 
 
 def classifier(spark: SparkSession, model: LanguageModel):
-    """Column function from a text to ``struct<lang_pred, score>``."""
+    """Column function from a text to ``struct<lang_pred, score, distance>``."""
     shared = spark.sparkContext.broadcast(model)
 
     def classify(texts: Texts) -> dict:
         model = shared.value
         if not model.names:
-            return {"lang_pred": [UNKNOWN] * len(texts), "score": np.zeros(len(texts))}
+            return {"lang_pred": [UNKNOWN] * len(texts), "score": np.zeros(len(texts)),
+                    "distance": np.zeros(len(texts))}
         chars, begins = characters(texts)
         totals = np.repeat(model.priors[:, None], len(texts), axis=1)
+        n_grams = np.zeros(len(texts))
         for length in LENGTHS:
             bins = gram_bins(chars, begins, length)
+            filled = np.concatenate([[0], np.cumsum(bins > 0)])
+            n_grams += filled[begins[1:]] - filled[begins[:-1]]
             for i, row in enumerate(model.grams):
                 sums = np.concatenate([[0], np.cumsum(row[bins], dtype=np.float64)])
                 totals[i] += sums[begins[1:]] - sums[begins[:-1]]
         best = totals.argmax(axis=0)
         score = 1 / np.exp(totals - totals.max(axis=0)).sum(axis=0)
+        n_grams = np.maximum(n_grams, 1)
+        likelihood = (totals[best, np.arange(len(texts))] - model.priors[best]) / n_grams
+        distance = (model.mean[best] - likelihood) / np.maximum(model.spread[best], 1e-3) - 3 / np.sqrt(n_grams)
         letters_before = np.concatenate([[0], np.cumsum(chars > 0)])
         lettered = letters_before[begins[1:]] > letters_before[begins[:-1]]
         return {"lang_pred": np.where(lettered, np.array(model.names, dtype=object)[best], UNKNOWN),
-                "score": np.where(lettered, np.minimum(score, 1.0), 0.0)}
+                "score": np.where(lettered, np.minimum(score, 1.0), 0.0),
+                "distance": np.where(lettered, distance, 0.0)}
 
-    return text_function(classify, "lang_pred string, score double")
+    return text_function(classify, "lang_pred string, score double, distance double")
 
 
-def in_known_language(documents: DataFrame, least_score: float = 0.5) -> DataFrame:
-    """The documents whose language is recognised with at least this score, with all their
-    columns. The model learns from the documents' own ``lang``."""
+def in_known_language(documents: DataFrame, least_score: float = 0.5,
+                      most_distance: float = MOST_DISTANCE) -> DataFrame:
+    """The documents whose language is recognised with at least this score and whose text is
+    no further than ``most_distance`` from that language, with all their columns. The model learns from the documents' own ``lang``."""
     classify = classifier(documents.sparkSession, learn(documents))
     return (documents.select(F.struct("*").alias("row"), classify("text").alias("found"))
-            .where((F.col("found.lang_pred") != UNKNOWN) & (F.col("found.score") >= least_score)).select("row.*"))
+            .where((F.col("found.lang_pred") != UNKNOWN) & (F.col("found.score") >= least_score)
+                   & (F.col("found.distance") <= most_distance)).select("row.*"))
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -146,4 +166,4 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = learn(documents.where(~held_out))
     return (documents.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"),
                              classifier(spark, model)("text").alias("found"))
-            .select("doc_id", "held_out", "found.*"))
+            .select("doc_id", "held_out", "found.lang_pred", "found.score"))

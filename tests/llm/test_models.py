@@ -24,6 +24,21 @@ def test_languages_of_odd_rows(spark, odd_documents, no_documents):
     assert {r[0] for r in odd_documents.select(unlearnt("text")["lang_pred"]).collect()} == {languages.UNKNOWN}
 
 
+def test_texts_in_no_learnt_language_are_dropped(spark, sf001):
+    documents = table_of(spark, sf001, "documents").select("doc_id", "text", "lang")
+    # Made-up texts: Russian, Italian and random consonants.
+    random.seed(2)
+    odd = ["Вчера вечером мы долго гуляли по берегу реки и говорили о нашем старом доме",
+           "Ieri sera abbiamo camminato a lungo lungo il fiume parlando della nostra vecchia casa",
+           " ".join("".join(random.choices("bcdfghjklmnpqrstvwxz", k=6)) for _ in range(20))]
+    rows = spark.createDataFrame([(-1 - i, t, None) for i, t in enumerate(odd)], documents.schema)
+    kept = languages.in_known_language(documents.unionByName(rows))
+    assert kept.where("doc_id < 0").count() == 0 and kept.count() == documents.count()
+    model = languages.learn(documents.where("doc_id % 3 > 0"))
+    held_out = documents.where("doc_id % 3 = 0").select(languages.classifier(spark, model)("text")["distance"].alias("d"))
+    assert held_out.where(f"d > {languages.MOST_DISTANCE}").count() == 0
+
+
 def test_quality_on_held_out_labels(spark, sf001):
     labels = spark.read.parquet(f"{sf001}/labels.parquet").select("doc_id", "quality")
     got = quality_model.document_quality(spark, sf001).join(labels, "doc_id").where("held_out").toPandas()
