@@ -1,7 +1,8 @@
 """Quality rules: text measures, and lines that many documents of a host share.
 
 A line is boilerplate of its host (the ``source`` column) when more than
-``DOCUMENTS_PER_LINE`` documents of the host hold it; lines count as equal when their
+``SHARE_PER_LINE`` of the host's distinct texts hold it, and more than
+``DOCUMENTS_PER_LINE`` of them, so hosts of every size are treated alike; lines count as equal when their
 letters and digits are, whatever their case, blanks and punctuation. Whole copies of a
 text count once, so copying a page does not turn its lines into boilerplate. Boilerplate
 lines are removed, and a document is rejected when they held more than
@@ -23,7 +24,8 @@ from fareline.llm.texts import (ALPHANUMERIC, Texts, Words, nested, stored, tabl
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 LEAST_WORDS = 50
 MOST_REPEATED = 0.5
-DOCUMENTS_PER_LINE = 100
+DOCUMENTS_PER_LINE = 3
+SHARE_PER_LINE = 0.01
 MOST_REMOVED = 0.7
 
 
@@ -78,7 +80,7 @@ measure = text_function(measured, "n_words bigint, word_chars bigint, n_symbols
 
 
 def line_verdicts(documents: DataFrame, documents_per_line: int = DOCUMENTS_PER_LINE,
-                  most_removed: float = MOST_REMOVED) -> DataFrame:
+                  most_removed: float = MOST_REMOVED, share_per_line: float = SHARE_PER_LINE) -> DataFrame:
     """Measures and verdict of each document, and the numbers (from 0) of its removed lines.
 
     ``key`` identifies a document by its id and text.
@@ -86,10 +88,13 @@ def line_verdicts(documents: DataFrame, documents_per_line: int = DOCUMENTS_PER_
     texts = stored(documents.select(
         "doc_id", "source", F.xxhash64("text").alias("text_code"), F.xxhash64("doc_id", "text").alias("key"),
         measure("text").alias("m")).select("doc_id", "source", "text_code", "key", "m.*"), "line-measures")
+    hosts = (texts.where("n_words > 0").select(F.coalesce("source", F.lit("")).alias("host"), "text_code").distinct()
+             .groupBy("host").agg(F.count("*").alias("n_texts")))
     frequent = (texts.select("source", "text_code", "lines").dropDuplicates(["source", "text_code"])
                 .select(F.coalesce("source", F.lit("")).alias("host"), F.explode(F.array_distinct("lines")).alias("line"))
                 .where("line != 0").groupBy("host", "line").agg(F.count("*").alias("n_documents"))
-                .where(F.col("n_documents") > documents_per_line))
+                .where(F.col("n_documents") > documents_per_line)
+                .join(hosts, "host").where(F.col("n_documents") > share_per_line * F.col("n_texts")).drop("n_texts"))
     removed = (texts.dropDuplicates(["key"])
                .select("key", F.coalesce("source", F.lit("")).alias("host"),
                        F.posexplode(F.arrays_zip("lines", "line_words")).alias("number", "at"))

@@ -97,3 +97,11 @@ def test_rules_on_odd_rows(odd_documents, no_documents):
     assert quality_rules.cleaned(no_documents).count() == 0
 
 
+def test_boilerplate_of_small_and_large_hosts(spark):
+    # Made-up pages: all pages of a small host share a line; in a large one, 5 of 1000 share another.
+    page = lambda i, line: f"{line}\n" + " ".join(f"w{i}x{k}" for k in range(60))
+    rows = [(i, page(i, "home news contact"), "small") for i in range(20)]
+    rows += [(i, page(i, "see you soon" if i < 105 else f"only {i}"), "large") for i in range(100, 1100)]
+    got = quality_rules.line_verdicts(spark.createDataFrame(rows, "doc_id bigint, text string, source string"))
+    assert {r["doc_id"] for r in got.where("n_removed = 3").collect()} == set(range(20))
+    assert got.where("n_removed > 0").count() == 20
