@@ -1,16 +1,13 @@
 """Removal of long passages that repeat across documents.
 
-The suffixes of all texts (one per word) form a suffix tree; a passage of ``PASSAGE``
-words that stands in several texts is a node at that depth with suffixes of several texts
-below it. The tree is built from the root down, in groups of suffixes with a common
-prefix, and only where a group can still hold a repeat:
+Passages are the windows of ``PASSAGE`` words of all texts, compared by hash in two steps:
 
-1. Suffixes are grouped by a short sample of their first ``PASSAGE`` words (the smallest
+1. Windows are grouped by a short sample of their words (the smallest
    code among the sequences of ``SAMPLE`` words there). Equal passages have equal samples,
-   and neighbouring suffixes mostly share theirs, so a text contributes few rows. Groups
-   with suffixes of one text only are leaves and go no further.
-2. The suffixes of the other groups are split by their first ``PASSAGE`` words. The nodes
-   found keep the smallest document id below them; counts and minima are gathered in
+   and neighbouring windows mostly share theirs, so a text contributes few rows. Groups
+   with windows of one text only go no further.
+2. The windows of the other groups are grouped by the hash of all their words. Each hash
+   keeps the smallest document id that has it; counts and minima are gathered in
    every task before rows move, so a passage in a third of all documents is no large group.
 
 A word goes when a passage that covers it also starts in a document with a smaller id, so
