@@ -43,7 +43,7 @@ COSINE = 0.93
 NEIGHBOURS = 10
 DENSE = 8
 LEAF = 512
-BITS = 128
+BITS = 256
 ORDERS = 4
 BLOCK = 256
 LEAST_GROWTH = 0.001
@@ -86,7 +86,7 @@ def in_leaves(points: DataFrame, order: int, function, schema: str) -> DataFrame
     """``function`` over runs of up to ``LEAF`` points of one space that follow each other when
     sorted by their signatures, read from another bit on for each ``order``."""
     bit = 16 * order % BITS + 5 * (16 * order // BITS)
-    code, after = (F.col("signature")[i] for i in (bit // 64 % 2, (bit // 64 + 1) % 2))
+    code, after = (F.col("signature")[i % (BITS // 64)] for i in (bit // 64, bit // 64 + 1))
     key = F.shiftleft(code, bit % 64).bitwiseOR(F.shiftrightunsigned(after, 64 - bit % 64)) if bit % 64 else code
     kind = arrow_schema(schema)
 
@@ -155,7 +155,7 @@ def shrunk(points: DataFrame, angle: float) -> tuple[DataFrame, DataFrame]:
 def may_link(angle: float) -> Column:
     """Whether an edge's points, at ``d`` different signs, can hold vectors within ``angle``."""
     share = F.least((angle + F.col("a.radius") + F.col("b.radius")) / pi, F.lit(0.5))
-    return F.col("d") <= BITS * share + 5 * F.sqrt(BITS * share * (1 - share))
+    return F.col("d") <= BITS * share + 4 * F.sqrt(BITS * share * (1 - share))
 
 
 def nearest_in_leaf(leaf: pa.RecordBatch) -> dict:
