@@ -51,7 +51,7 @@ def ensure_staged_table(ws: Workspace, table: str, schema: StructType) -> None:
     if not ws.exists(table):
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         ws.spark.sql(f"CREATE TABLE {ws.name(table)} ({columns}) USING parquet "
-                     f"LOCATION '{ws.path(table)}' TBLPROPERTIES ('layer' = 'staging')")
+                     f"LOCATION '{ws.location(table)}' TBLPROPERTIES ('layer' = 'staging')")
 
 
 def table_truncate_insert(spark: SparkSession, tables_dir: str) -> DataFrame:

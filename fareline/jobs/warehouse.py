@@ -11,7 +11,7 @@ from fareline.operators.materialize import replace_table, run_together
 from fareline.operators.quality import Check, run_checks, raise_on_failure
 from fareline.plans import warehouse as wh
 from fareline.session import prepare
-from fareline.tables import Workspace, read_table
+from fareline.tables import Workspace, inputs_stamp, read_table
 
 
 def _staged(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -57,10 +57,17 @@ def fact_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
                          read_table(spark, tables_dir, "taxi_zones"))
 
 
+REPORT_INPUTS = ["green_trips", "yellow_trips", "payment_types", "taxi_zones"]
+
+
 def _report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The monthly report, written as a table (replacing earlier contents) and read back."""
+    """The monthly report, written as a table (replacing earlier contents) and read back.
+
+    The state of the input files is stored beside it, to tell later whether it still holds."""
     ws = Workspace(spark, "revenue_report", tables_dir)
+    inputs = inputs_stamp(spark, tables_dir, REPORT_INPUTS)
     replace_table(ws, wh.monthly_zone_revenue(fact_trips(spark, tables_dir)), "monthly_zone_revenue")
+    replace_table(ws, spark.createDataFrame([(inputs,)], "inputs string"), "report_inputs")
     return ws.table("monthly_zone_revenue")
 
 
@@ -70,9 +77,13 @@ def monthly_zone_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _stored_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The report as last built by :func:`monthly_zone_revenue`; built now if it never was."""
+    """The report as last built by :func:`monthly_zone_revenue`; built now if it never was, or
+    if an input file has changed since."""
     ws = Workspace(spark, "revenue_report", tables_dir)
-    return ws.table("monthly_zone_revenue") if ws.exists("monthly_zone_revenue") else _report(spark, tables_dir)
+    built_from = ws.table("report_inputs").first()[0] if ws.exists("report_inputs") else None
+    if built_from == inputs_stamp(spark, tables_dir, REPORT_INPUTS):
+        return ws.table("monthly_zone_revenue")
+    return _report(spark, tables_dir)
 
 
 def revenue_report_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:

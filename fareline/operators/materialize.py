@@ -55,7 +55,8 @@ def replace_table(ws: Workspace, df: DataFrame, table: str,
                   partition_by: Sequence[str] = (), sort_within: Sequence[str] = ()) -> int:
     """Full rebuild: the table holds exactly ``df`` afterwards. Returns the rows written.
 
-    The row count is observed while writing, so the data is read once.
+    The new contents are written beside the old ones, and the table switches to them once
+    they are complete; if the write fails, it stays as it was. The row count is observed while writing, so the data is read once.
     """
     obs = Observation(f"rows_{table}")
     out = df.observe(obs, F.count(F.lit(1)).alias("rows"))
@@ -65,12 +66,11 @@ def replace_table(ws: Workspace, df: DataFrame, table: str,
         out = out.hint("rebalance", *partition_by)
         if sort_within:
             out = out.sortWithinPartitions(*partition_by, *sort_within)
-    writer = out.write.mode("overwrite").format("parquet").option("path", ws.path(table))
+    writer = out.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    if ws.exists(table):
-        ws.spark.sql(f"DROP TABLE IF EXISTS {ws.name(table)}")
-    writer.saveAsTable(f"{ws.database}.{table}")
+    writer.parquet(ws.location(table, new=True))
+    ws.register(table)
     return int(obs.get["rows"])
 
 
@@ -85,7 +85,7 @@ def append_table(ws: Workspace, df: DataFrame, table: str, partition_by: Sequenc
     obs = Observation(f"append_{table}")
     out = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     writer = out.hint("rebalance", *partition_by) if partition_by else out
-    writer = writer.write.mode("append").format("parquet").option("path", ws.path(table))
+    writer = writer.write.mode("append").format("parquet").option("path", ws.location(table))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(f"{ws.database}.{table}")
@@ -114,9 +114,10 @@ def replace_partitions(ws: Workspace, df: DataFrame, table: str, partition_col:
     fields = [f for f in ws.table(table).schema.fields if f.name != partition_col]
     no_rows = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in fields)
     for value in values:
+        folder = "NULL" if value is None else f"'{value}'"
         ws.spark.sql(
             f"INSERT OVERWRITE TABLE {ws.name(table)} "
-            f"PARTITION ({partition_col} = '{value}') SELECT {no_rows} WHERE false")
+            f"PARTITION ({partition_col} = {folder}) SELECT {no_rows} WHERE false")
     ws.refresh(table)
 
 
@@ -126,7 +127,8 @@ def _overwrite_present(ws: Workspace, df: DataFrame, table: str, partition_col:
     order = ws.table(table).columns
     with session_setting(ws.spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
         df.select(*order).write.insertInto(f"{ws.database}.{table}", overwrite=True)
-    emptied = touched.join(df.select(partition_col).distinct(), partition_col, "left_anti")
+    filled = df.select(F.col(partition_col).alias("_filled")).distinct()
+    emptied = touched.join(filled, F.col(partition_col).eqNullSafe(F.col("_filled")), "left_anti")
     return [row[partition_col] for row in emptied.collect()]  # at most the touched partitions
 
 
@@ -154,6 +156,12 @@ def merge_upsert(ws: Workspace, incoming: DataFrame, table: str, keys: Sequence[
     the partitions the batch touches are read and rewritten. Applying the same batch
     twice leaves the same table.
     """
+    with staged_copy(incoming, "incoming") as batch:
+        return _merge(ws, batch, table, keys, partition_col, check_keys)
+
+
+def _merge(ws: Workspace, incoming: DataFrame, table: str, keys: Sequence[str], partition_col: str | None,
+           check_keys: bool) -> int:
     if check_keys and incoming.groupBy(*keys).count().where(F.col("count") > 1).limit(1).count():
         raise ValueError(f"incoming batch repeats a key of {list(keys)}")
     if not ws.exists(table):

@@ -18,10 +18,10 @@ def dataset_time_span(trips: DataFrame) -> DataFrame:
 def credit_card_percent(trips: DataFrame) -> DataFrame:
     """Percent (0-100) of trips whose payment text starts with ``credit`` in any case.
 
-    Trips with no payment text count in the denominator.
+    Trips with no payment text count in the denominator. Without any trip it is NULL.
     """
-    return trips.agg((F.lit(100.0) * F.count_if(F.lower("payment_type").startswith("credit"))
-                      / F.count(F.lit(1))).alias("credit_pct"))
+    return trips.agg(F.try_divide(F.lit(100.0) * F.count_if(F.lower("payment_type").startswith("credit")),
+                                  F.count(F.lit(1))).alias("credit_pct"))
 
 
 def total_tips(trips: DataFrame) -> DataFrame:

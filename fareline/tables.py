@@ -7,8 +7,9 @@ each table an external Parquet table registered in the session catalog.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,12 +49,23 @@ class Workspace:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
+    def location(self, table: str, new: bool = False) -> str:
+        """Folder of the table's latest complete version, or with ``new`` the one to write next.
+
+        A rebuild goes to the other of two folders, which Spark marks as complete at its end.
+        Until then, and if the rebuild fails, the version before it stays the table.
+        """
+        folders = [f"{self.path(table)}/{version}" for version in ("a", "b")]
+        latest = max(folders, key=lambda folder: modified(self.spark, f"{folder}/_SUCCESS"))
+        complete = modified(self.spark, f"{latest}/_SUCCESS") > 0
+        return next(f for f in folders if f != latest) if new and complete else latest
+
     def exists(self, table: str) -> bool:
         """Whether the table is stored. The catalog may forget tables when a process ends, so
         a folder with data counts, and is named in the catalog again."""
         if self.spark.catalog.tableExists(f"{self.database}.{table}"):
             return True
-        if not path_exists(self.spark, f"{self.path(table)}/_SUCCESS"):
+        if not path_exists(self.spark, f"{self.location(table)}/_SUCCESS"):
             return False
         self.register(table)
         return True
@@ -64,9 +76,10 @@ class Workspace:
         return self.spark.table(self.name(table))
 
     def register(self, table: str) -> None:
-        """Name the Parquet folder of ``table`` in the catalog (files stay in place)."""
+        """Name the latest version of ``table`` in the catalog (files stay in place)."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
         self.spark.catalog.createTable(
-            f"{self.database}.{table}", path=self.path(table), source="parquet")
+            f"{self.database}.{table}", path=self.location(table), source="parquet")
         if any(c.isPartition for c in self.spark.catalog.listColumns(f"{self.database}.{table}")):
             self.spark.sql(f"MSCK REPAIR TABLE {self.name(table)}")
 
@@ -106,6 +119,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(hp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hp))
 
 
+def modified(spark: SparkSession, path: str) -> int:
+    """When a file was last written, in epoch milliseconds; 0 if there is none."""
+    hp = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = hp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.getFileStatus(hp).getModificationTime() if files.exists(hp) else 0
+
+
+def inputs_stamp(spark: SparkSession, tables_dir: str, names: Sequence[str]) -> str:
+    """Names, sizes and times of the files of some input tables: it changes when they do."""
+    rows = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
+            .load([table_path(tables_dir, name) for name in names])
+            .select("path", "length", "modificationTime").orderBy("path").collect())
+    return hashlib.sha256(repr([tuple(r) for r in rows]).encode()).hexdigest()
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh folder name under the shared checkpoint folder for one run's files."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"

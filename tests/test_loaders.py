@@ -75,3 +75,8 @@ def test_seed_rejects_repeated_id(spark):
 def test_authors_merged(spark, sf001, odd):
     for folder in (sf001, odd):
         assert_same(jobs.authors_merged(spark, folder), books.AUTHORS_MERGED_SQL, folder)
+
+
+def test_card_share_without_trips(spark):
+    from fareline.plans import rest_trips
+    assert rest_trips.credit_card_percent(spark.createDataFrame([], "payment_type string")).first()[0] is None

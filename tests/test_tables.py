@@ -73,3 +73,29 @@ def test_truncate_insert_keeps_definition(spark, sf001):
     again = jobs.table_truncate_insert(spark, sf001)
     assert again.count() == green
     assert [f.dataType.simpleString() for f in again.schema.fields][5] == "decimal(38,9)"
+
+
+def test_failed_rebuild_leaves_the_old_table(spark, tmp_path):
+    from pytest import raises
+    from fareline.operators.materialize import replace_table
+    from fareline.tables import Workspace
+    ws = Workspace(spark, "rebuilt", root=str(tmp_path / "tables"))
+    for n in (3, 5, 4):
+        replace_table(ws, spark.range(n), "numbers")
+        assert ws.table("numbers").count() == n
+    with raises(Exception):
+        replace_table(ws, spark.range(9).withColumn("id", F.raise_error(F.lit("broken row")).cast("long")), "numbers")
+    assert ws.table("numbers").count() == 4
+    spark.sql(f"DROP TABLE {ws.name('numbers')}")
+    assert ws.exists("numbers") and ws.table("numbers").count() == 4
+
+
+def test_upsert_into_the_partition_without_a_day(spark, tmp_path):
+    from fareline.operators.materialize import merge_upsert
+    from fareline.tables import Workspace
+    ws = Workspace(spark, "undated", root=str(tmp_path / "tables"))
+    rows = lambda *values: spark.createDataFrame(list(values), "key int, value string, day string").withColumn("day", F.to_date("day"))
+    merge_upsert(ws, rows((1, "a", None), (2, "a", "2023-01-01"), (3, "a", "2023-01-02")), "trips", ["key"], "day")
+    merge_upsert(ws, rows((1, "b", None), (4, "b", None), (2, "b", "2023-01-01")), "trips", ["key"], "day")
+    assert {(r["key"], r["value"], str(r["day"])) for r in ws.table("trips").collect()} == {
+        (1, "b", "None"), (4, "b", "None"), (2, "b", "2023-01-01"), (3, "a", "2023-01-02")}

@@ -84,3 +84,17 @@ def test_checks_on_made_up_rows(spark):
 def test_row_audit(spark, sf001, odd):
     for folder in (sf001, odd):
         assert_same(jobs.warehouse_row_audit(spark, folder), wh.WAREHOUSE_ROW_AUDIT_SQL, folder)
+
+
+def test_report_questions_follow_their_inputs(spark, sf0001, tmp_path):
+    for name in ("green_trips", "yellow_trips", "payment_types", "taxi_zones"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    folder = str(tmp_path)
+    answers = lambda: [job(spark, folder).collect() for job in (
+        jobs.revenue_report_row_count, jobs.best_zone_of_year, jobs.service_month_trips)]
+    before = answers()
+    assert before == answers()
+    spark.read.parquet(f"{sf0001}/green_trips.parquet").limit(5).write.mode("overwrite").parquet(f"{folder}/green_trips.parquet")
+    after = answers()
+    assert all(a != b for a, b in zip(before, after))
+    assert after[0][0][0] == wh.monthly_zone_revenue(jobs.fact_trips(spark, folder)).count()
