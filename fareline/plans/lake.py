@@ -173,28 +173,6 @@ SELECT CAST(count(*) AS BIGINT) AS n FROM t
 """
 
 
-def convert_csv_months(spark: SparkSession, csv_root: str, lake_root: str, services, months,
-                       layout: str = "{service}_tripdata_{month}.csv.gz") -> list[str]:
-    """Converts monthly CSV files (gzip allowed) to the partitioned lake in one job per service.
-
-    Each service is read under its declared schema with the header checked against
-    it; months whose file is missing are skipped and returned. A gzip file is not
-    splittable, so each is read by one task: convert once, then query the lake.
-    """
-    from fareline.sources.files import SERVICE_SCHEMAS, existing_paths, monthly_paths, scan_csv_typed
-    missing: list[str] = []
-    for service in services:
-        found, absent = existing_paths(spark, monthly_paths(csv_root, service, months, layout))
-        missing += absent
-        if not found:
-            continue
-        schema = SERVICE_SCHEMAS[service]
-        file_fields = schema.__class__([f for f in schema.fields if f.name != "filename"])
-        rows = scan_csv_typed(spark, found, file_fields).withColumn(
-            "filename", F.regexp_replace(F.col("_metadata.file_name"), r"\.csv(\.gz)?$", ".parquet"))
-        write_lake(lake_rows(rows, service), lake_root)
-    return missing
-
 _KEYED_YELLOW = """
 SELECT * FROM (
   SELECT *, row_number() OVER (PARTITION BY vendor_id, pickup_datetime, pickup_location_id

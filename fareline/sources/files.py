@@ -1,9 +1,9 @@
-"""File sources: typed CSV, Parquet with a declared schema, monthly trip files and
-external tables over a file set."""
+"""File sources: Parquet with a declared schema, external tables over a file set, and the
+rows of monthly trip files within a table."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +12,6 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from fareline.functions.scalars import yn_to_boolean
-
 
 def _fields(spec: str) -> StructType:
     kinds = {"int": IntegerType(), "long": LongType(), "double": DoubleType(),
@@ -50,21 +48,6 @@ FHV_SCHEMA = _fields(
 SERVICE_SCHEMAS = {"yellow": YELLOW_SCHEMA, "green": GREEN_SCHEMA}
 
 
-def scan_csv_typed(spark: SparkSession, paths: Sequence[str] | str, schema: StructType) -> DataFrame:
-    """Headered (optionally gzipped) CSV under a declared schema.
-
-    The header must name the declared columns in order, else the read fails rather
-    than silently binding columns by position; malformed values fail the read.
-    """
-    return (spark.read.schema(schema).option("header", True).option("enforceSchema", False)
-            .option("mode", "FAILFAST").csv(paths))
-
-
-def scan_csv_inferred(spark: SparkSession, path: str, infer: bool = True) -> DataFrame:
-    """CSV with inferred types (or all strings); for small inputs such as lookups."""
-    return spark.read.option("header", True).option("inferSchema", infer).csv(path)
-
-
 def scan_parquet(spark: SparkSession, paths: Sequence[str] | str, schema: StructType | None = None,
                  columns: Sequence[str] | None = None) -> DataFrame:
     """Parquet files, optionally under a declared schema and pruned to some columns."""
@@ -73,84 +56,12 @@ def scan_parquet(spark: SparkSession, paths: Sequence[str] | str, schema: Struct
     return df.select(*columns) if columns else df
 
 
-def with_source_file(df: DataFrame, name: str = "source_file") -> DataFrame:
-    """Adds the name of the file each row was read from."""
-    return df.withColumn(name, F.col("_metadata.file_name"))
-
-
-def existing_paths(spark: SparkSession, paths: Sequence[str]) -> tuple[list[str], list[str]]:
-    """Splits ``paths`` into those that exist and those that do not (file-system metadata only)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    found, missing = [], []
-    for p in paths:
-        hp = jvm.org.apache.hadoop.fs.Path(p)
-        (found if hp.getFileSystem(conf).exists(hp) else missing).append(p)
-    return found, missing
-
-
 def external_table(spark: SparkSession, name: str, path: str, source: str = "parquet") -> DataFrame:
     """Names a file set as a table without copying it; queries read the files in place."""
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     return spark.catalog.createTable(name, path=path, source=source)
 
 
-def conform_flag(df: DataFrame, column: str = "store_and_fwd_flag") -> DataFrame:
-    """Store-and-forward flag as a boolean: ``Y`` true, ``N`` false, anything else NULL."""
-    return df.withColumn(column, yn_to_boolean(column))
-
-
-def monthly_paths(root: str, service: str, months, layout: str = "{service}_tripdata_{month}.parquet") -> list[str]:
-    """Paths of a service's monthly files for the given month starts."""
-    return [f"{root.rstrip('/')}/" + layout.format(service=service, month=m.isoformat()[:7]) for m in months]
-
-
-def all_columns(schemas: Iterable[StructType]) -> StructType:
-    """Every column of the schemas, in the order and with the type of its first appearance."""
-    fields: dict[str, StructField] = {}
-    for field in (f for schema in schemas for f in schema.fields):
-        fields.setdefault(field.name, field)
-    return StructType(list(fields.values()))
-
-
-def scan_monthly_files(spark: SparkSession, root: str, services: Sequence[str], months,
-                       schemas: dict[str, StructType] | None = None,
-                       layout: str = "{service}_tripdata_{month}.parquet") -> tuple[DataFrame | None, list[str]]:
-    """The monthly files of each service that exist, conformed to one schema and tagged.
-
-    Files of one service may store a column with different types (long in one month,
-    double in another); files are grouped by their stored schema, each group read in
-    one scan, cast to the service's declared schema (or to every column that any of the
-    files has), and the groups unioned by name. Rows carry ``taxi_type`` and the source ``filename``.
-    Returns the rows (``None`` when no file exists) and the missing paths.
-    """
-    parts, missing = [], []
-    for service in services:
-        found, absent = existing_paths(spark, monthly_paths(root, service, months, layout))
-        missing += absent
-        if not found:
-            continue
-        by_schema: dict[str, list[str]] = {}
-        stored = {}
-        for path in found:
-            schema = spark.read.parquet(path).schema
-            by_schema.setdefault(schema.json(), []).append(path)
-            stored[schema.json()] = schema
-        target = (schemas or {}).get(service) or all_columns(stored.values())
-        for key, paths in by_schema.items():
-            df = spark.read.parquet(*paths)
-            cols = [(F.col(f.name).cast(f.dataType) if f.name in df.columns else F.lit(None).cast(f.dataType))
-                    .alias(f.name) for f in target.fields if f.name != "filename"]
-            parts.append(df.select(*cols, F.lit(service).alias("taxi_type"),
-                                   F.col("_metadata.file_name").alias("filename")))
-    if not parts:
-        return None, missing
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
-    return out, missing
-
-
 def files_of_months(df: DataFrame, months: Sequence[str], column: str = "filename") -> list[str]:
     """Names of the files whose ``yyyy-MM`` is in ``months``.
 

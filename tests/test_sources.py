@@ -1,31 +1,11 @@
-"""Monthly files by path, REST paging in waves, and typed CSV."""
+"""REST paging in waves and keyed fetches."""
 
 import json
 import tempfile
 
-import pytest
-from fareline.plans.incremental import month_starts
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
-
-from fareline.sources.files import scan_csv_typed, scan_monthly_files
 from fareline.sources.rest import paginate, trips_from_pages
 
 
-def test_monthly_files_conform_types_and_report_missing(spark):
-    root = tempfile.mkdtemp(prefix="fareline-monthly-")
-    a = spark.createDataFrame([(1, 2)], "VendorID int, payment_type long")
-    b = spark.createDataFrame([(2, 1.0)], "VendorID int, payment_type double")
-    a.write.parquet(f"{root}/yellow_tripdata_2023-01.parquet")
-    b.write.parquet(f"{root}/yellow_tripdata_2023-03.parquet")
-    rows, missing = scan_monthly_files(spark, root, ["yellow"], month_starts("2023-01-01", "2023-03-31"))
-    assert missing == [f"{root}/yellow_tripdata_2023-02.parquet"]
-    assert dict(rows.dtypes)["payment_type"] == "bigint"
-    assert sorted(r["filename"] for r in rows.collect())[0].startswith("part-")
-    assert rows.count() == 2
-    none, missing = scan_monthly_files(spark, root, ["yellow"], month_starts("2023-01-15", "2023-01-20"))
-    assert none is None and missing == []
-
-
 def test_paging_in_waves_with_a_failed_fetch(spark):
     # A made-up API: endpoint A has 3 pages then an empty one and a stale page; B has none.
     body = json.dumps([{"trip_pickup_date_time": "2009-06-01T11:33:00+00:00", "tip_amt": 1.0}])
@@ -46,35 +26,6 @@ def test_paging_in_waves_with_a_failed_fetch(spark):
     assert sorted((r["endpoint"], r["page"]) for r in trips.collect()) == [("A", 1), ("A", 2), ("A", 3)]
 
 
-def test_typed_csv_rejects_reordered_header(spark):
-    folder = tempfile.mkdtemp(prefix="fareline-csv-")
-    with open(f"{folder}/ok.csv", "w") as f:
-        f.write("a,b\n1,x\n")
-    with open(f"{folder}/bad.csv", "w") as f:
-        f.write("b,a\nx,1\n")
-    st = StructType([StructField("a", IntegerType()), StructField("b", StringType())])
-    assert scan_csv_typed(spark, f"{folder}/ok.csv", st).collect()[0]["a"] == 1
-    with pytest.raises(Exception):
-        scan_csv_typed(spark, f"{folder}/bad.csv", st).collect()
-
-
-def test_csv_months_to_lake(spark):
-    import gzip
-    root = tempfile.mkdtemp(prefix="fareline-csv-lake-")
-    from fareline.sources.files import GREEN_SCHEMA
-    header = ",".join(f.name for f in GREEN_SCHEMA.fields if f.name != "filename")
-    # A made-up green trip row in the raw monthly CSV layout.
-    row = "2,2023-01-05 10:00:00,2023-01-05 10:10:00,Y,1.0,74,75,1.0,2.5,10.0,0.5,0.5,1.0,0.0,,1.0,13.0,1.0,1.0,0.0"
-    with gzip.open(f"{root}/green_tripdata_2023-01.csv.gz", "wt") as f:
-        f.write(header + "\n" + row + "\n")
-    from fareline.plans.lake import convert_csv_months
-    missing = convert_csv_months(spark, root, f"{root}/lake", ["green"], month_starts("2023-01-01", "2023-02-01"))
-    assert missing == [f"{root}/green_tripdata_2023-02.csv.gz"]
-    landed = spark.read.parquet(f"{root}/lake").collect()
-    assert len(landed) == 1 and landed[0]["store_and_fwd_flag"] is True
-    assert (landed[0]["service"], landed[0]["year"], landed[0]["month"]) == ("green", 2023, 1)
-
-
 def test_keyed_fetch_parses_books(spark):
     # A made-up books API answering any comma-joined id list.
     def fetch(ids):
@@ -85,16 +36,6 @@ def test_keyed_fetch_parses_books(spark):
     assert got.select("book_key").distinct().count() == 45
 
 
-def test_monthly_files_keep_columns_of_later_months(spark):
-    root = tempfile.mkdtemp(prefix="fareline-monthly-")
-    spark.createDataFrame([(1, 2.0)], "VendorID int, fee double").write.parquet(f"{root}/yellow_tripdata_2023-01.parquet")
-    spark.createDataFrame([(1, 2.5, 3.0)], "VendorID int, fee double, airport_fee double").write.parquet(
-        f"{root}/yellow_tripdata_2023-02.parquet")
-    rows, missing = scan_monthly_files(spark, root, ["yellow"], month_starts("2023-01-01", "2023-02-28"))
-    assert not missing
-    assert sorted((r["fee"], r["airport_fee"]) for r in rows.collect()) == [(2.0, None), (2.5, 3.0)]
-
-
 def test_a_page_that_keeps_failing_ends_the_load(spark):
     import pytest
     from fareline.sources.rest import FetchFailed
