@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.functions.scalars import month_start
@@ -21,6 +21,7 @@ from fareline.jobs.warehouse import typed_payment_lookup, typed_zone_lookup
 from fareline.operators.materialize import (append_table, merge_upsert, overwrite_partitions, replace_partitions,
                                             replace_table, run_together)
 from fareline.operators.quality import Check, raise_on_failure, run_checks
+from fareline.operators.relational import among
 from fareline.plans import warehouse as wh
 from fareline.session import prepare
 from fareline.tables import Workspace, read_table, staged_copy
@@ -38,12 +39,6 @@ def staged_months(feeds: dict[str, DataFrame], months: Sequence[str]) -> dict[st
         for month in months]) for service, feed in feeds.items()}
 
 
-def among(column: str, values: Sequence) -> Column:
-    """Whether the column has one of a few values, which may include NULL."""
-    known = F.col(column).isin([v for v in values if v is not None])
-    return F.coalesce(known, F.lit(None in values))
-
-
 def by_pickup_month(trips: DataFrame) -> DataFrame:
     return trips.withColumn(PICKUP_MONTH, month_start("pickup_datetime"))
 

@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,6 +46,15 @@ def run_together(*steps: Callable[[], object]) -> list:
         return [f.result() for f in futures]
 
 
+def rows_written(written: Observation) -> int:
+    """The rows counted while writing. Spark drops the count from a plan that it finds to be
+    empty before running it, and then has none to give."""
+    try:
+        return int(written.get["rows"])
+    except Py4JJavaError:
+        return 0
+
+
 def materialize_view(df: DataFrame, name: str) -> DataFrame:
     """Names a query without storing anything."""
     df.createOrReplaceTempView(name)
@@ -71,7 +81,7 @@ def replace_table(ws: Workspace, df: DataFrame, table: str,
         writer = writer.partitionBy(*partition_by)
     writer.parquet(ws.location(table, new=True))
     ws.register(table)
-    return int(obs.get["rows"])
+    return rows_written(obs)
 
 
 def append_table(ws: Workspace, df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> int:
@@ -90,7 +100,7 @@ def append_table(ws: Workspace, df: DataFrame, table: str, partition_by: Sequenc
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(f"{ws.database}.{table}")
     ws.refresh(table)
-    return int(obs.get["rows"])
+    return rows_written(obs)
 
 
 def replace_partitions(ws: Workspace, df: DataFrame, table: str, partition_col: str,

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fareline.plans.incremental import RAW_COLUMNS, raw_rows
 from fareline.sources.files import SERVICE_SCHEMAS
+from fareline.streaming.rides import EVERY, trigger_of
 
 
 def landing_stream(spark: SparkSession, folder: str, service: str, files_per_batch: int = 1) -> DataFrame:
@@ -26,14 +27,14 @@ def landing_stream(spark: SparkSession, folder: str, service: str, files_per_bat
 
 
 def start_ingest(spark: SparkSession, landing: dict[str, str], raw_root: str, checkpoint_root: str,
-                 trigger: str | None = None) -> list[StreamingQuery]:
+                 trigger: str = EVERY) -> list[StreamingQuery]:
     """One append stream per service into ``raw_root/<service>``."""
     queries = []
     for service, folder in landing.items():
         rows = raw_rows(landing_stream(spark, folder, service), service)
         writer = (rows.writeStream.format("parquet").outputMode("append")
                   .option("checkpointLocation", f"{checkpoint_root.rstrip('/')}/{service}"))
-        writer = writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
+        writer = trigger_of(writer, trigger)
         queries.append(writer.start(f"{raw_root.rstrip('/')}/{service}"))
     return queries
 
