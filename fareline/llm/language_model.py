@@ -7,10 +7,12 @@ among single words goes to unknown ones; probabilities after each word sum to ex
 
 The model is two stored tables that grow with the corpus: words with their probability
 and backoff weight, and pairs with their ``gain``, the log-probability beyond backing off.
-A text's score is the backed-off score of its words plus the gains of its pairs, so words
-and pairs are looked up by one join each. Those above a ``SHARE`` of all tokens go to every
-task instead: there can be at most one by the share of them, whatever the corpus, and no
-key left for the joins is frequent.
+Pairs move twice to be learnt: grouped by their second word, which gives its count, and by
+their first, which gives its backoff weight. A text's score is the backed-off score of its
+words plus the gains of its pairs. Words and pairs above a ``SHARE`` of all tokens go to every
+task: there can be at most one by the share of them, whatever the corpus, and no key left for
+the look-ups is frequent. Pairs are learnt and looked up in ``SLICES`` by their codes, so only
+a part of them is on its way at a time.
 
 A text is its words (separated by ASCII blanks, A-Z in lower case) and one end. NULL and
 empty texts are an end alone. Without any text to learn from every token is unknown.
@@ -18,18 +20,24 @@ empty texts are an end alone. Without any text to learn from every token is unkn
 
 from __future__ import annotations
 
-from contextlib import ExitStack
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.llm.texts import Texts, Words, fold_texts, id_share, nested, stored, table_of, text_function
+from fareline.llm.texts import (Texts, Words, arrow_schema, as_arrow, fold_texts, id_share, nested, stored, table_of,
+                                text_function)
 from fareline.tables import staged_copy
 
 RELIABLE = 5
 SHARE = 1e-6
+SLICES = 4
+ROWS_AT_ONCE = 2_000_000
 STRETCH = 4_000_000
 BOUNDARY = np.uint64(0x5851F42D4C957F2D)
 ADDED = 0.1
@@ -43,14 +51,10 @@ def tokens(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def pair_codes(before: np.ndarray, token: np.ndarray) -> np.ndarray:
-    """One code per pair, as :func:`pair_code` gives in Spark."""
+    """One code per pair."""
     return (before << np.uint64(1)) ^ token
 
 
-def pair_code() -> Column:
-    return F.shiftleft("before", 1).bitwiseXOR(F.col("token"))
-
-
 class PairCounts:
     """Counts of all pairs in stretches of text, which bounds what a task holds."""
 
@@ -101,25 +105,73 @@ def count_totals(counts: DataFrame) -> tuple[int, int, list[int]]:
     return total, kinds, of_counts
 
 
-def discounted(factors: list[float]) -> Column:
-    """The count ``n`` after its discount."""
-    place = F.least("n", F.lit(RELIABLE + 1)).cast("int")
-    return F.col("n") * F.element_at(F.array(*map(F.lit, factors)), place)
-
-
-def with_word(rows: DataFrame, words: DataFrame, often: Column, place: str, *values: str) -> DataFrame:
-    """``rows`` with these ``values`` of the word in column ``place``. The few words that occur
-    ``often`` are broadcast, so only rows of rarer ones move."""
-    named = words.select(F.col("token").alias(place), *values)
-    frequent = F.broadcast(words.where(often).select(F.col("token").alias(place), *values))
-    return rows.join(frequent, place).unionByName(
-        rows.join(frequent.select(place), place, "left_anti").join(named, place))
+def discounted(n: np.ndarray, factors: list[float]) -> np.ndarray:
+    """Counts after their discount."""
+    return n * np.array([0.0, *factors])[np.minimum(n, RELIABLE + 1)]
+
+
+def by_key(rows: DataFrame, key: str, n_rows: int, function: Callable, schema: str) -> DataFrame:
+    """``function`` of the columns of all rows whose keys fall into a part. There are so many
+    parts that each holds about ``ROWS_AT_ONCE`` rows."""
+    kind = arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if parts := list(batches):
+            out = function(*(c.combine_chunks() for c in pa.Table.from_batches(parts).columns))
+            columns = [as_arrow(out[f.name], f.type) for f in kind]
+            for at in range(0, len(columns[0]), 1 << 16):
+                yield pa.RecordBatch.from_arrays([c.slice(at, 1 << 16) for c in columns], schema=kind)
+
+    parts = max(rows.sparkSession.sparkContext.defaultParallelism, -(-n_rows // ROWS_AT_ONCE))
+    return rows.repartition(parts, key).mapInArrow(run, schema)
+
+
+def groups(*keys: np.ndarray) -> np.ndarray:
+    """Where runs of equal keys begin."""
+    new = np.ones(len(keys[0]), dtype=bool)
+    new[1:] = np.any([k[1:] != k[:-1] for k in keys], axis=0)
+    return np.flatnonzero(new)
+
+
+def pairs_by_word(before: pa.Array, token: pa.Array, n: pa.Array) -> dict:
+    """Whole counts of the pairs, and of their second words (``first`` marks one row of each)."""
+    before, token, n = (c.to_numpy() for c in (before, token, n))
+    order = np.lexsort((before, token))
+    before, token, n = before[order], token[order], n[order]
+    at = groups(token, before)
+    before, token, n = before[at], token[at], np.add.reduceat(n, at)
+    words = groups(token)
+    first = np.zeros(len(token), dtype=bool)
+    first[words] = True
+    return {"before": before, "token": token, "n": n, "first": first,
+            "word_n": np.repeat(np.add.reduceat(n, words), np.diff(np.append(words, len(token))))}
+
+
+def gains(pair_factors: list[float], word_factors: list[float], scale: float) -> Callable:
+    """Function of pairs with equal first words: their gains and, on one row of each first word
+    (``word``), its backoff weight and the size of its successors."""
+    def of(before: pa.Array, token: pa.Array, n: pa.Array, word_n: pa.Array) -> dict:
+        before, token, n, word_n = (c.to_numpy() for c in (before, token, n, word_n))
+        order = np.argsort(before, kind="stable")
+        before, token, n, word_n = before[order], token[order], n[order], word_n[order]
+        at = groups(before)
+        single, held = discounted(word_n, word_factors) / scale, discounted(n, pair_factors)
+        # One more where all successors are frequent keeps a share for words never seen there.
+        size = np.add.reduceat(n, at) + (np.minimum.reduceat(n, at) > RELIABLE)
+        backoff = np.log10((1 - np.add.reduceat(held, at) / size) / (1 - np.add.reduceat(single, at)))
+        every = lambda values: np.repeat(values, np.diff(np.append(at, len(before))))
+        others = np.ones(len(before), dtype=bool)
+        others[at] = False
+        return {"code": pair_codes(before.view(np.uint64), token.view(np.uint64)), "n": n,
+                "gain": np.log10(held) - every(np.log10(size) + backoff) - np.log10(single),
+                "word": pa.array(before, mask=others), "backoff": pa.array(every(backoff), mask=others)}
+
+    return of
 
 
 @dataclass
 class KatzModel:
-    """``words``: token, n, single, backoff, log_size (of its successors); ``pairs``: code, n,
-    gain. ``unknown`` is the probability of all unknown words together."""
+    """``words``: token, n, single, backoff; ``pairs``: code, n, gain. ``unknown`` is the probability of all unknown words together."""
     words: DataFrame
     pairs: DataFrame
     total: int
@@ -136,32 +188,25 @@ class KatzModel:
 
 def learn(texts: DataFrame, share: float = SHARE) -> KatzModel:
     """The model of all ``texts``."""
+    size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     counted = fold_texts(texts.select("text"), "text", PairCounts, "before bigint, token bigint, n bigint")
-    with ExitStack() as until_learnt:
-        with staged_copy(counted.groupBy("before", "token").agg(F.sum("n").alias("n")), "pair-counts") as counts:
-            words = stored(counts.groupBy("token").agg(F.sum("n").alias("n")), "word-counts")
-            total, kinds, of_counts = count_totals(words)
-            factors = discounts(of_counts)
-            freed = sum(n * r * (1 - factors[r - 1]) for r, n in enumerate(of_counts[1:-1], 1))
-            # One more token keeps a share for unknown words even where no word is rare.
-            scale = total + (0 if freed else 1)
-            words = words.withColumn("single", F.log10(discounted(factors) / F.lit(float(scale))))
-            model = KatzModel(words, counts, total, kinds, (freed or 1) / scale, share)
-
-            held = discounted(discounts(count_totals(counts)[2]))
-            named = with_word(counts, words, model.often(), "token", "single").select("before", pair_code().alias("code"), "n", "single")
-            named = until_learnt.enter_context(staged_copy(named, "named-pairs"))
-        successors = named.groupBy("before").agg(
-            # Likewise where all successors of a word are frequent.
-            (F.sum("n") + F.when(F.min("n") > RELIABLE, 1).otherwise(0)).alias("size"),
-            F.sum(held).alias("held"), F.sum(F.pow(F.lit(10.0), "single")).alias("seen"))
-        model.words = stored(words.join(successors.withColumnRenamed("before", "token"), "token").select(
-            "token", "n", "single", F.log10((1 - F.col("held") / F.col("size")) / (1 - F.col("seen"))).alias("backoff"),
-            F.log10("size").alias("log_size")), "words")
-        gain = F.log10(held) - F.col("log_size") - F.col("backoff") - F.col("single")
-        model.pairs = stored(with_word(named, model.words, model.often(), "before", "backoff", "log_size")
-                             .select("code", "n", gain.alias("gain")), "pairs")
-    return model
+    by_word = by_key(counted, "token", size // 5, pairs_by_word, "before bigint, token bigint, n bigint, first boolean, word_n bigint")
+    with staged_copy(by_word, "pair-counts") as counts:
+        words = stored(counts.where("first").select("token", F.col("word_n").alias("n")), "word-counts")
+        total, kinds, of_counts = count_totals(words)
+        factors = discounts(of_counts)
+        freed = sum(n * r * (1 - factors[r - 1]) for r, n in enumerate(of_counts[1:-1], 1))
+        # One more token keeps a share for unknown words even where no word is rare.
+        scale = float(total + (0 if freed else 1))
+        _, n_pairs, of_pairs = count_totals(counts)
+        learnt = [stored(by_key(counts.where(F.pmod("before", F.lit(SLICES)) == i).select("before", "token", "n", "word_n"), "before",
+                                n_pairs // SLICES, gains(discounts(of_pairs), factors, scale),
+                                "code bigint, n bigint, gain double, word bigint, backoff double"), "pairs") for i in range(SLICES)]
+    pairs = reduce(DataFrame.unionByName, learnt)
+    held = F.element_at(F.array(*map(F.lit, factors)), F.least("n", F.lit(RELIABLE + 1)).cast("int")) * F.col("n")
+    words = words.join(pairs.where("word IS NOT NULL").select(F.col("word").alias("token"), "backoff"), "token")
+    return KatzModel(stored(words.withColumn("single", F.log10(held / F.lit(scale))), "words"), pairs.select("code", "n", "gain"),
+                     total, kinds, (freed or 1) / scale, share)
 
 
 class Frequent:
@@ -182,10 +227,9 @@ class Frequent:
         return [codes[order], *(np.append(v.to_numpy(dtype=float)[order], 0.0) for v in values)]
 
 
-def text_scores(spark: SparkSession, model: KatzModel):
-    """Two column functions of a text: its token counts and the scores of what is frequent, with
-    the codes of the ``rare`` words and the number of rare pairs; and those pairs."""
-    shared = spark.sparkContext.broadcast(Frequent(model))
+def text_scores(shared: Broadcast) -> Callable:
+    """Column function of a text: its token counts and the scores of what is frequent, with the
+    codes of the ``rare`` words and the number of rare pairs."""
 
     def score(texts: Texts) -> dict:
         often = shared.value
@@ -198,30 +242,59 @@ def text_scores(spark: SparkSession, model: KatzModel):
                 "rare_pairs": gathered(pair < 0).astype(np.int64),
                 "rare": nested(token[word < 0], np.bincount(text[word < 0], minlength=len(texts)))}
 
-    def rare_pairs(texts: Texts) -> dict:
+    return text_function(score, "n_tokens bigint, n_known bigint, base_score double, score double, "
+                                "rare_pairs bigint, rare array<bigint>")
+
+
+class RarePairs:
+    """Codes of one slice of the texts' pairs, without the frequent ones, put out at once."""
+
+    def __init__(self, often: Frequent, part: int):
+        self.often, self.part = often, np.uint64(part)
+
+    def __call__(self, texts: Texts, rows: pa.RecordBatch) -> dict:
         token, before, first = tokens(texts.words(lower=True))
         code = pair_codes(before, token)
-        rare = found(shared.value.pairs, code) < 0
-        return {"pairs": nested(code[rare], np.diff(np.concatenate([[0], np.cumsum(rare)])[first]))}
+        chosen = np.flatnonzero(code & np.uint64(SLICES - 1) == self.part)
+        chosen = chosen[found(self.often.pairs, code[chosen]) < 0]
+        text = np.searchsorted(first, chosen, side="right") - 1
+        return {"code": code[chosen], "key": rows.column("key").take(pa.array(text)), "gain": pa.nulls(len(chosen), pa.float64())}
+
+    def result(self) -> dict:
+        return {"code": [], "key": [], "gain": []}
+
 
-    return (text_function(score, "n_tokens bigint, n_known bigint, base_score double, score double, "
-                                 "rare_pairs bigint, rare array<bigint>"),
-            text_function(rare_pairs, "pairs array<bigint>"))
+def gains_by_text(code: pa.Array, key: pa.Array, gain: pa.Array) -> dict:
+    """Sums the gains of each text's pairs, given rows of known pairs (no key) and of texts'."""
+    known = key.is_null().to_numpy(zero_copy_only=False)
+    code, key = code.to_numpy(), key.fill_null(0).to_numpy()
+    order = np.argsort(code[known])
+    place = found(code[known][order], code[~known])
+    gain = np.append(gain.to_numpy(zero_copy_only=False)[known][order], 0.0)[place]
+    keys, text = np.unique(key[~known], return_inverse=True)
+    return {"key": keys, "gain": np.bincount(text, gain, len(keys)), "n": np.bincount(text, minlength=len(keys))}
 
 
 def score_texts(documents: DataFrame, model: KatzModel) -> DataFrame:
     """The documents' ``doc_id`` with ``n_tokens``, ``n_known``, ``base_score`` and ``score``."""
-    scores, rare_pairs = text_scores(documents.sparkSession, model)
+    shared = documents.sparkSession.sparkContext.broadcast(Frequent(model))
+    scores = text_scores(shared)
     keyed = documents.select("doc_id", F.xxhash64("doc_id", "text").alias("key"), "text")
     scored = stored(keyed.select("doc_id", "key", scores("text").alias("m")).select("doc_id", "key", "m.*"), "text-scores")
     alone = F.coalesce(F.col("single") + F.col("backoff"), F.lit(float(np.log10(model.unknown))))
     words = (scored.dropDuplicates(["key"]).select("key", F.explode("rare").alias("token"))
              .join(model.words, "token", "left").groupBy("key")
              .agg(F.count("n").alias("known"), F.sum(model.base(F.coalesce("n", F.lit(0)))).alias("base"), F.sum(alone).alias("alone")))
+    n_rows = scored.agg(F.coalesce(F.sum("rare_pairs"), F.lit(0))).first()[0] + model.pairs.count()
+    sums = []
+    for part in range(SLICES):
+        rare = fold_texts(keyed.select("key", "text"), "text", lambda: RarePairs(shared.value, part), "code bigint, key bigint, gain double")
+        known = model.pairs.where(F.col("code").bitwiseAND(F.lit(SLICES - 1)) == part).select(
+            "code", F.lit(None).cast("bigint").alias("key"), "gain")
+        sums.append(stored(by_key(known.unionByName(rare), "code", n_rows // SLICES, gains_by_text, "key bigint, gain double, n bigint")
+                           .groupBy("key").agg(F.sum("gain").alias("gain"), F.sum("n").alias("n")), "pair-gains"))
     # Repeated rows share a key, so the mean over its pairs counts, not their sum.
-    pairs = (keyed.select("key", F.explode(rare_pairs("text")["pairs"]).alias("code"))
-             .join(model.pairs.select("code", "gain"), "code", "left")
-             .groupBy("key").agg(F.avg(F.coalesce("gain", F.lit(0.0))).alias("gain")))
+    pairs = reduce(DataFrame.unionByName, sums).groupBy("key").agg((F.sum("gain") / F.sum("n")).alias("gain"))
     or_none = lambda column: F.coalesce(column, F.lit(0))
     return scored.join(words, "key", "left").join(pairs, "key", "left").select(
         "doc_id", "n_tokens", (F.col("n_known") + or_none("known")).alias("n_known"),
