@@ -152,8 +152,13 @@ def classifier(spark: SparkSession, model: LanguageModel):
 def in_known_language(documents: DataFrame, least_score: float = 0.5,
                       most_distance: float = MOST_DISTANCE) -> DataFrame:
     """The documents whose language is recognised with at least this score and whose text is
-    no further than ``most_distance`` from that language, with all their columns. The model learns from the documents' own ``lang``."""
-    classify = classifier(documents.sparkSession, learn(documents))
+    no further than ``most_distance`` from that language, with all their columns. The model
+    learns from the documents' own ``lang``. Where none has one there is no language to be far
+    from, and all texts with letters stay."""
+    model = learn(documents)
+    if not model.names:
+        return documents.where(F.col("text").rlike(r"\p{L}"))
+    classify = classifier(documents.sparkSession, model)
     return (documents.select(F.struct("*").alias("row"), classify("text").alias("found"))
             .where((F.col("found.lang_pred") != UNKNOWN) & (F.col("found.score") >= least_score)
                    & (F.col("found.distance") <= most_distance)).select("row.*"))

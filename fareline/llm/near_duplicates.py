@@ -4,7 +4,9 @@ A text's elements are its sequences of five words, weighted by how often they oc
 element sends arrivals of a Poisson process whose rate is its weight to random places of
 the signature; a place keeps the element that arrives first. An element stops as soon as
 its next arrival comes later than the last first arrival of all places. Two signatures
-agree in each place with the probability Jaccard similarity of the texts.
+agree in each place with the probability Jaccard similarity of the texts. As a phrase that one
+of two near copies repeats often would keep them apart, texts that repeat a sequence have
+a second signature in which each weighs the same.
 
 Places are read in bands. Texts that agree in a band, or in two neighbouring bands, fall
 into a bucket. In a few turns, one text of each bucket is compared with the bucket's
@@ -78,9 +80,14 @@ def bucket_codes(signature: np.ndarray) -> np.ndarray:
 
 def _buckets(texts: Texts) -> dict:
     code, text, weight = shingles(texts.words(ALPHANUMERIC, lower=True))
-    codes = bucket_codes(signatures(code, text, weight, len(texts)))
-    filled = np.bincount(text, minlength=len(texts)) > 0
-    return {"buckets": nested(codes[filled].reshape(-1), filled * codes.shape[1])}
+    weighted = bucket_codes(signatures(code, text, weight, len(texts)))
+    filled = np.flatnonzero(np.bincount(text, minlength=len(texts)))
+    repeating = np.unique(text[weight > 1])
+    chosen = np.isin(text, repeating)
+    alike = bucket_codes(signatures(code[chosen], np.searchsorted(repeating, text[chosen]), np.ones(chosen.sum()), len(repeating)))
+    owner = np.concatenate([filled, repeating])
+    codes = np.concatenate([weighted[filled], alike])[np.argsort(owner, kind="stable")]
+    return {"buckets": nested(codes.reshape(-1), np.bincount(owner, minlength=len(texts)) * codes.shape[1])}
 
 
 def _shingle_sets(texts: Texts) -> dict:
@@ -206,7 +213,7 @@ def similar_groups(texts: DataFrame, distinct: DataFrame, similarity: float = SI
     in different groups of a bucket is searched in full. ``distinct`` holds one row per text
     with its ``buckets``.
     """
-    rows = distinct.select("text_code", "doc_id", F.explode("buckets").alias("bucket"))
+    rows = distinct.select("text_code", "doc_id", F.explode(F.array_distinct("buckets")).alias("bucket"))
     shared = rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = stored(rows.join(shared, "bucket"), "shared-buckets")
     groups = members.select("text_code").distinct().withColumn("group", F.col("text_code"))

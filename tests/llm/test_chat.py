@@ -29,3 +29,17 @@ def test_long_conversations_and_odd_rows(spark):
     assert {k: r["n_turns"] for k, r in got.items()} == {1: 150, 2: 1, None: 1}
     assert got[1]["loss_chars"] == sum(len(f"t{i}") for i in range(1, 150, 2))
     assert chat.conversation_digests(conversations.limit(0)).count() == 0
+
+
+def test_later_pieces_keep_the_system_turn_and_context(spark):
+    rows = [(1, 0, "system", "be kind")] + [(1, i, "user" if i % 2 else "assistant", f"turn {i}") for i in range(1, 200)]
+    conversations = spark.createDataFrame(rows, "conv_id bigint, turn int, role string, text string")
+    pieces = chat.format_conversations(conversations).collect()
+    turns = [list(chat.parse(p["text"])) for p in pieces]
+    assert len(pieces) == 4 and all(t[0] == ("system", "be kind") and t[1][0] == "user" for t in turns)
+    assert [t for p, found in zip(pieces, turns) for t in found[p["context"]:]] == [(r[2], r[3]) for r in rows]
+    masked = [p["text"][t["text_start"]:t["text_end"]] for p in pieces for t in p["turns"] if t["loss"]]
+    assert masked == [r[3] for r in rows if r[2] == "assistant"]
+    # Made up: a template that numbers its turns renders the context anew.
+    numbered = lambda messages: "".join(f"{i}. {m['text']}\n" for i, m in enumerate(messages))
+    assert [p["rewrites_history"] for p in chat.format_conversations(conversations, numbered).collect()] == [False, True, True, True]

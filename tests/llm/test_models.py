@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fareline.llm import language_model, languages, mixing, near_duplicates, quality_model, secrets
 from fareline.llm.texts import table_of
@@ -161,3 +162,20 @@ def test_mixing_reaches_its_weights(spark, odd_documents, no_documents):
     assert sorted(mixed.collect()) == sorted(mixing.mix(documents, {"big": 1, "small": 1}).collect())
     assert mixing.mix(odd_documents).columns == odd_documents.columns
     assert mixing.mix(no_documents).count() == 0
+
+
+def test_unlabelled_documents_with_letters_stay(spark, sf001):
+    documents = table_of(spark, sf001, "documents").limit(50).withColumn("lang", F.lit(None).cast("string"))
+    rows = documents.unionByName(documents.limit(1).withColumn("text", F.lit("12 34 !")))
+    assert languages.in_known_language(rows).count() == documents.where("text RLIKE '[A-Za-z]'").count() > 0
+
+
+def test_near_copies_that_repeat_a_phrase_are_found(spark):
+    # Made-up pairs of texts; one of each repeats its closing words up to a hundred times.
+    random.seed(4)
+    rows = []
+    for i in range(60):
+        text = " ".join(f"w{random.randrange(5000)}" for _ in range(300))
+        rows += [(2 * i, text), (2 * i + 1, text + (" " + " ".join(text.split()[-6:])) * (10, 40, 100)[i % 3])]
+    got = near_duplicates.duplicate_classes(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sum(r["class_id"] == r["doc_id"] // 2 * 2 for r in got) == len(rows)
