@@ -111,8 +111,8 @@ def discounted(n: np.ndarray, factors: list[float]) -> np.ndarray:
 
 
 def by_key(rows: DataFrame, key: str, n_rows: int, function: Callable, schema: str) -> DataFrame:
-    """``function`` of the columns of all rows whose keys fall into a part. There are so many
-    parts that each holds about ``ROWS_AT_ONCE`` rows."""
+    """``function`` of the columns of all rows whose keys fall into a part. A part holds
+    about ``ROWS_AT_ONCE`` rows at most, and there are three or more for each core."""
     kind = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,7 +122,7 @@ def by_key(rows: DataFrame, key: str, n_rows: int, function: Callable, schema: s
             for at in range(0, len(columns[0]), 1 << 16):
                 yield pa.RecordBatch.from_arrays([c.slice(at, 1 << 16) for c in columns], schema=kind)
 
-    parts = max(rows.sparkSession.sparkContext.defaultParallelism, -(-n_rows // ROWS_AT_ONCE))
+    parts = max(3 * rows.sparkSession.sparkContext.defaultParallelism, -(-n_rows // ROWS_AT_ONCE))
     return rows.repartition(parts, key).mapInArrow(run, schema)
 
 
