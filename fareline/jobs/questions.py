@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fareline.plans import feeds, questions as q
+from fareline.plans import feeds, questions as q, traffic
 from fareline.session import prepare
 from fareline.tables import read_table
 
@@ -140,3 +140,13 @@ def route_travel_times(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fhv_service_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
     return feeds.fhv_service_report(read_table(spark, tables_dir, "fhv_trips"))
+
+
+def trips_under_way(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    return traffic.trips_under_way(traffic.distinct_trips(_feeds(spark, tables_dir, ("yellow", "green", "fhv"))))
+
+
+def shared_ride_potential(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    return traffic.shared_ride_potential(_feeds(spark, tables_dir))
