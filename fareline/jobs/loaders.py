@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fareline.jobs.warehouse import typed_payment_lookup
@@ -9,7 +11,7 @@ from fareline.operators.materialize import replace_table
 from fareline.operators.quality import Check, raise_on_failure, run_checks
 from fareline.plans import players, rest_trips
 from fareline.session import prepare
-from fareline.sources import books, rest
+from fareline.sources import books, profiles, rest
 from fareline.tables import Workspace, read_table
 
 
@@ -113,3 +115,13 @@ def payment_lookup_seed(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = Workspace(spark, "lookups", tables_dir)
     replace_table(ws, seed, "payment_lookup")
     return ws.table("payment_lookup")
+
+
+def load_configured_profiles(ws: Workspace, requests: DataFrame, get: Callable[[str], str | None] = profiles.http_get,
+                             **retries) -> DataFrame:
+    """Replaces the table of configured players by what the profile service answers now.
+
+    Players that it doesn't know are rows with ``found`` false. If a request keeps failing, the
+    load fails and the earlier table stays."""
+    replace_table(ws, profiles.fetch_profiles(requests, get, **retries), "configured_players")
+    return ws.table("configured_players")
