@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fareline.jobs.warehouse import typed_payment_lookup
 from fareline.operators.materialize import replace_table
 from fareline.operators.quality import Check, raise_on_failure, run_checks
 from fareline.plans import players, rest_trips
 from fareline.session import prepare
-from fareline.sources import books, profiles, rest
+from fareline.sources import books, nested, profiles, rest
 from fareline.tables import Workspace, read_table
 
 
@@ -125,3 +126,12 @@ def load_configured_profiles(ws: Workspace, requests: DataFrame, get: Callable[[
     load fails and the earlier table stays."""
     replace_table(ws, profiles.fetch_profiles(requests, get, **retries), "configured_players")
     return ws.table("configured_players")
+
+
+def nested_documents_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loads all that the book responses hold, whatever their fields, into linked tables; returns
+    every value with its place."""
+    prepare(spark)
+    ws = Workspace(spark, "nested_books", tables_dir)
+    nested.load_documents(ws, read_table(spark, tables_dir, "book_responses"), "books")
+    return ws.table("cells").select("table_name", F.col("document").alias("book_key"), "row_path", "column_name", "value")
