@@ -30,7 +30,7 @@ DEDUP_KEY = ["vendor_id", "pickup_datetime", "pickup_location_id", "service_type
 
 
 def _stage(raw: DataFrame, pickup: str, dropoff: str, service: str,
-           trip_type, ehail_fee) -> DataFrame:
+           trip_type, ehail_fee, keep: tuple[str, ...]) -> DataFrame:
     """Renames and casts one feed onto the staged schema; drops rows without a vendor."""
     return (raw.where(F.col("VendorID").isNotNull())
             .select(
@@ -54,19 +54,20 @@ def _stage(raw: DataFrame, pickup: str, dropoff: str, service: str,
                 F.col("total_amount").cast(MONEY).alias("total_amount"),
                 F.col("payment_type").cast("int").alias("payment_type"),
                 F.lit(service).alias("service_type"),
+                *keep,
             ))
 
 
-def stage_green(raw: DataFrame) -> DataFrame:
-    """Green trips on the staged schema, tagged ``Green``."""
+def stage_green(raw: DataFrame, *keep: str) -> DataFrame:
+    """Green trips on the staged schema, tagged ``Green``, and raw columns to ``keep``."""
     return _stage(raw, "lpep_pickup_datetime", "lpep_dropoff_datetime", "Green",
-                  F.col("trip_type"), F.col("ehail_fee"))
+                  F.col("trip_type"), F.col("ehail_fee"), keep)
 
 
-def stage_yellow(raw: DataFrame) -> DataFrame:
-    """Yellow trips on the staged schema, tagged ``Yellow``; trip type 1, e-hail fee 0."""
+def stage_yellow(raw: DataFrame, *keep: str) -> DataFrame:
+    """Yellow trips on the staged schema, tagged ``Yellow``, and raw columns to ``keep``; trip type 1, e-hail fee 0."""
     return _stage(raw, "tpep_pickup_datetime", "tpep_dropoff_datetime", "Yellow",
-                  F.lit(1), F.lit(0))
+                  F.lit(1), F.lit(0), keep)
 
 
 def trips_unioned(green: DataFrame, yellow: DataFrame) -> DataFrame:
