@@ -7,7 +7,8 @@ a recomputed task repeats the same documents. Copies are then dealt over the out
 ordered within it by another hash, which mixes all sources everywhere.
 
 A NULL source is a source of its own; a NULL text has no characters, and a source without
-any characters keeps the rate 1. Equal rows get the same number of copies.
+any characters keeps the rate 1. Equal rows get the same number of copies. An empty table gives
+an empty mix, and columns of any other name are passed on.
 """
 
 from __future__ import annotations
@@ -24,6 +25,9 @@ from fareline.llm.texts import stored, table_of
 
 FLATTENING = 0.7
 BROADCAST_SOURCES = 10_000
+# Largest mean that is drawn at once; larger ones are drawn as sums of equal, smaller ones, which
+# have the same distribution, so the values of the distribution function stay few.
+MEAN_AT_ONCE = 64.0
 
 
 @F.arrow_udf(T.ArrayType(T.DoubleType()))
@@ -66,14 +70,17 @@ def mix(documents: DataFrame, weights: dict[str, float] | None = None, seed: int
 
     Returns the columns of ``documents``; which copy a row is can't be told from it.
     """
+    draws = F.greatest(F.ceil(F.col("rate") / MEAN_AT_ONCE), F.lit(1)).cast("int")
     rates = repetition_rates(documents, weights, flattening).select(
-        F.col("source").alias("_source"), poisson_steps("rate").alias("_steps"))
+        F.col("source").alias("_source"), draws.alias("_draws"), poisson_steps(F.col("rate") / draws).alias("_steps"))
     if rates.limit(BROADCAST_SOURCES + 1).count() <= BROADCAST_SOURCES:
         rates = F.broadcast(rates)
     whole = documents.select(F.struct("*").alias("_row"), "source",
                              F.xxhash64(F.lit(seed), "doc_id", "text").alias("_code"))
     uniform = (F.shiftrightunsigned("_code", 11) + F.lit(0.5)) * F.lit(2.0 ** -53)
+    again = F.when(F.col("_draw") == 1, F.col("_code")).otherwise(F.xxhash64(F.lit("draw"), "_code", "_draw"))
     copies = (whole.join(rates, F.col("source").eqNullSafe(F.col("_source")))
+              .withColumn("_draw", F.explode(F.sequence(F.lit(1), "_draws"))).withColumn("_code", again)
               .withColumn("_u", uniform)
               .withColumn("_n", F.size(F.filter("_steps", lambda step: step < F.col("_u"))))
               .where("_n > 0")

@@ -8,7 +8,8 @@ from the documents: what the patterns catch is random, every other string of
 counts are added up, so the models (two square tables over the alphabet) have a fixed size.
 
 NULL and empty texts hold no secrets. Spans count code points, ends exclusive, ordered by
-start; where nothing was caught to learn from, random strings count as uniform.
+start; where nothing was caught to learn from, random strings count as uniform. Repeated rows
+are separate documents, each with its spans; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -36,7 +37,8 @@ SIZE = len(ALPHABET) + 1
 HEX = np.isin(np.arange(256), list(b"0123456789abcdef"))
 DIGIT = np.isin(np.arange(256), list(string.digits.encode()))
 LEAST_SAMPLE = 12
-LEAST_RANDOM = 20
+# Evidence, as log-likelihood ratio, that makes a string random: in all, and per pair of characters.
+LEAST_EVIDENCE = 19.0
 LEAST_RATIO = 1.0
 UNIFORM_SHARE = 0.5
 
@@ -112,15 +114,18 @@ def learn(documents: DataFrame) -> np.ndarray:
 
 
 def random_strings(texts: Texts, ratios: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """Spans of strings with letters and digits that the random model explains better."""
-    start, end, text = runs(texts, SYMBOL > 0, LEAST_RANDOM)
+    """Spans of strings with letters and digits that the random model explains better.
+
+    Strings of every length are scored; a short one needs more evidence in each pair."""
+    start, end, text = runs(texts, SYMBOL > 0, 2)
     if not len(start):
         return known[:0]
     totals = np.concatenate([[0], np.cumsum(ratios[pairs(texts.data)])])
     digits = np.concatenate([[0], np.cumsum(DIGIT[texts.data])])
     taken = np.concatenate([[0], np.cumsum(covered(known, len(texts.data)))])
     n_digits = digits[end] - digits[start]
-    chosen = ((totals[end - 1] - totals[start] >= LEAST_RATIO * (end - start - 1)) & (n_digits > 0)
+    evidence = np.maximum(LEAST_RATIO * (end - start - 1), LEAST_EVIDENCE)
+    chosen = ((totals[end - 1] - totals[start] >= evidence) & (n_digits > 0)
               & (n_digits < end - start) & (taken[end] == taken[start]))
     return np.stack([text, np.full(len(text), 3), start, end], axis=1)[chosen]
 

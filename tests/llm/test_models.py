@@ -1,5 +1,6 @@
 """Learnt models: accuracy on held-out texts, and probabilities that sum to one."""
 
+import os
 import random
 
 import numpy as np
@@ -104,9 +105,16 @@ def test_secrets_beyond_the_patterns(spark, sf001):
     assert left[0] == "key é [secret] end" and left[3] == '[secret]"' and left[4] is None and left[1] == texts[1]
 
 
+def test_short_secrets_need_clearer_evidence(spark, sf001):
+    ratios = secrets.learn(table_of(spark, os.path.join(os.path.dirname(sf001), "sf0.1"), "documents"))
+    # A made-up key of 15 characters, and ordinary words with digits.
+    rows = spark.createDataFrame([("a short x7Kq93LmZpT2vRb",), ("room B12 at 10am, utf-8, COVID-19, user_id_2",)], "text string")
+    assert [r[0] for r in rows.select(secrets.redaction(spark, ratios)("text")).collect()] == ["a short [secret]", rows.collect()[1][0]]
+
+
 def test_secrets_in_odd_rows(odd_documents, no_documents):
-    assert secrets.redacted(odd_documents).count() == odd_documents.count()
-    assert secrets.redacted(no_documents).columns == no_documents.columns
+    assert sorted(secrets.redacted(odd_documents).collect(), key=repr) == sorted(odd_documents.collect(), key=repr)
+    assert secrets.redacted(no_documents).collect() == [] and secrets.redacted(no_documents).columns == no_documents.columns
 
 
 def test_near_duplicates(spark, odd_documents, no_documents):
@@ -152,7 +160,7 @@ def test_all_links_are_found_in_large_cells(spark, monkeypatch):
     assert classes(found) == classes(similar) and len(set(classes(similar))) > 10
 
 
-def test_mixing_reaches_its_weights(spark, odd_documents, no_documents):
+def test_mixing_reaches_its_weights(spark, odd_rows, odd_documents, no_documents):
     rows = [(i, "x" * 100, "big" if i % 10 else "small", i) for i in range(20_000)]
     documents = spark.createDataFrame(rows, "doc_id bigint, text string, source string, rate int")
     mixed = mixing.mix(documents, {"big": 1, "small": 1})
@@ -160,10 +168,16 @@ def test_mixing_reaches_its_weights(spark, odd_documents, no_documents):
     assert mixed.columns == documents.columns
     assert counts["big"] == pytest.approx(10_000, rel=0.05) and counts["small"] == pytest.approx(10_000, rel=0.05)
     assert sorted(mixed.collect()) == sorted(mixing.mix(documents, {"big": 1, "small": 1}).collect())
-    assert mixing.mix(odd_documents).columns == odd_documents.columns
+    assert {tuple(r) for r in mixing.mix(odd_documents).collect()} <= set(odd_rows)
     assert mixing.mix(no_documents).count() == 0
 
 
+def test_a_tiny_source_with_a_large_weight(spark):
+    rows = [(i, "x" * 100, "big") for i in range(20_000)] + [(-1, "y" * 100, "tiny")]
+    mixed = mixing.mix(spark.createDataFrame(rows, "doc_id bigint, text string, source string"), {"big": 1, "tiny": 1})
+    assert mixed.where("source = 'tiny'").count() == pytest.approx(10_000, rel=0.05)
+
+
 def test_unlabelled_documents_with_letters_stay(spark, sf001):
     documents = table_of(spark, sf001, "documents").limit(50).withColumn("lang", F.lit(None).cast("string"))
     rows = documents.unionByName(documents.limit(1).withColumn("text", F.lit("12 34 !")))
