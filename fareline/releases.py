@@ -26,7 +26,7 @@ class Release:
 
     Readers take a new ``Release`` and read its tables. A writer stores parts, may read them back
     through the same object, and ends with ``publish`` or ``discard``. There may be one writer
-    at a time. A release is one small text file, a line for each part and table.
+    at a time. A release is one small JSON text: each table's schema, and the write of each part.
     """
 
     def __init__(self, spark: SparkSession, root: str):
