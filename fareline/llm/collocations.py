@@ -1,11 +1,12 @@
 """Collocations: phrases whose words stand together more often than apart.
 
-Phrases grow a word at a time. Those seen ``LEAST`` times or more are put in a double-array
-trie that every task receives; a phrase that is rarer can begin no frequent longer one. The
-tasks advance the states of all text positions at once, a word per level, and count
-the positions that end in each phrase. In the same pass they gather what follows frequent
-phrases: the candidates of the next length. Tries hold at most ``TRIE_PHRASES`` phrases, so
-their size has a bound; more phrases make more tries, whose counts are added up.
+Phrases grow a word at a time, in one pass over the texts for each length. Those seen ``LEAST``
+times or more are put in a double-array trie that every task receives; a phrase that is rarer
+can begin no frequent longer one. The tasks advance the states of all text positions at once,
+a word per level, and gather what follows each phrase: the candidates of the next length,
+which are then counted in ranges of their codes. The trie holds the most frequent phrases,
+at most ``TRIE_PHRASES``; the tasks know the others by a bitmap of fixed size. So neither the
+number of passes nor what a task holds grows with the number of phrases.
 
 A candidate is cut in two at its weakest place, and scores its count squared over the
 counts of both parts. It is dropped if a longer one accounts for half of it or more.
@@ -17,24 +18,25 @@ copies and repeated rows count each time, and an empty table gives no rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from fareline.llm.texts import Texts, arrow_schema, fold_texts, mix, nested, stored, table_of
+from fareline.llm.texts import Texts, arrow_schema, as_arrow, fold_texts, mix, stored, table_of
 
 LONGEST = 3
 LEAST = 10
 HELD_BY_LONGER = 50
 RANKS = 2000
 TRIE_PHRASES = 1_000_000
+FILTER_BITS = 27
 STRETCH = 2_000_000
+SPELLINGS = 500_000
 DIGIT = 4
 SEPARATES = np.isin(np.arange(256), [*b".,;:!?", *range(0x0A, 0x0E)])
 WORD = ~SEPARATES & ~np.isin(np.arange(256), [0x20, 0x09])
@@ -59,11 +61,11 @@ class Trie:
 
     Words are numbered, and a number is read in digits of ``DIGIT`` bits. The child of state
     ``s`` by digit ``d`` is ``base[s] + d``, if its ``check`` says ``s``. ``phrase`` numbers the
-    accepting states.
+    accepting states, and ``codes`` has a code for each phrase.
     """
 
-    def __init__(self, phrases: np.ndarray, lang: np.ndarray):
-        self.phrases, self.lang, self.length = phrases, lang, phrases.shape[1]
+    def __init__(self, phrases: np.ndarray, codes: np.ndarray):
+        self.codes, self.length = codes, phrases.shape[1]
         self.symbols, number = np.unique(phrases, return_inverse=True)
         self.digits = max(1, -(-(len(self.symbols) - 1).bit_length() // DIGIT))
         room = 1 << DIGIT
@@ -125,86 +127,133 @@ class WordCounts:
         return {"lang": lang, "word": code, "n": n}
 
 
-class PhraseCounts:
-    """Occurrences of a trie's phrases (``word`` is NULL), and of the words that follow them."""
+class CodeFilter:
+    """A column ``code`` as a bitmap of fixed size, which holds all its codes and may hold a few others."""
 
-    def __init__(self, trie: Trie, extend: bool):
-        self.trie, self.extend = trie, extend
-        self.counts = np.zeros(len(trie.phrases), dtype=np.int64)
+    def __init__(self, codes: DataFrame):
+        bit = F.col("code").bitwiseAND((1 << FILTER_BITS) - 1)
+        rows = (codes.groupBy(F.shiftright(bit, 15).alias("row")).agg(F.bitmap_construct_agg(bit.bitwiseAND((1 << 15) - 1)).alias("bits"))
+                .toArrow())
+        self.bits = np.zeros((1 << FILTER_BITS - 15, 1 << 12), dtype=np.uint8)
+        for row, bits in zip(rows.column("row").to_pylist(), rows.column("bits").to_pylist()):
+            self.bits[row] = np.frombuffer(bits, dtype=np.uint8)
+
+    def holds(self, codes: np.ndarray) -> np.ndarray:
+        bit = codes & np.uint64((1 << FILTER_BITS) - 1)
+        return self.bits.reshape(-1)[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 > 0
+
+
+class Followers:
+    """Occurrences of each frequent phrase with the word that follows it.
+
+    They are put out in stretches: a row for each of ``parts`` ranges of the longer phrases'
+    codes, with the phrases, the words and their counts as packed numbers."""
+
+    def __init__(self, length: int, trie: Trie | None, rest: CodeFilter | None, parts: int):
+        self.length, self.trie, self.rest, self.parts = length, trie, rest, parts
         self._clear()
 
     def _clear(self) -> None:
-        self.phrase, self.word, self.held = [np.zeros(0, dtype=np.int32)], [np.zeros(0, dtype=np.uint64)], 0
+        self.phrase, self.word, self.held = [np.zeros(0, dtype=np.uint64)], [np.zeros(0, dtype=np.uint64)], 0
+
+    def _add(self, tokens: Tokens, at: np.ndarray, phrase: np.ndarray) -> None:
+        self.phrase.append(phrase)
+        self.word.append(tokens.code[at + self.length])
+        self.held += len(at)
 
     def __call__(self, texts: Texts, rows: pa.RecordBatch) -> dict | None:
         tokens = Tokens(texts, rows.column("lang"))
-        at, phrase = self.trie.find(tokens)
-        self.counts += np.bincount(phrase, minlength=len(self.counts))
-        if self.extend:
-            more = tokens.left[at] > self.trie.length
-            self.phrase.append(phrase[more])
-            self.word.append(tokens.code[at[more] + self.trie.length])
-            self.held += len(self.word[-1])
-        return self.followers() if self.held >= STRETCH else None
-
-    def followers(self) -> dict:
-        phrase, word = np.concatenate(self.phrase), np.concatenate(self.word)
-        self._clear()
-        _, first, n = np.unique(mix(word) + phrase.astype(np.uint64), return_index=True, return_counts=True)
-        return {"phrase": phrase[first], "word": pa.array(word[first].view(np.int64)), "n": n}
+        others = tokens.left > self.length
+        if self.trie is not None:
+            at, phrase = self.trie.find(tokens)
+            followed = others[at]
+            self._add(tokens, at[followed], self.trie.codes[phrase[followed]])
+            others[at] = False
+        if self.rest is not None:
+            at = np.flatnonzero(others)
+            phrase = tokens.code[at]
+            for i in range(1, self.length):
+                phrase = extended(phrase, tokens.code[at + i])
+            there = self.rest.holds(phrase)
+            self._add(tokens, at[there], phrase[there])
+        return self.result() if self.held >= STRETCH else None
 
     def result(self) -> dict:
-        out, seen = self.followers(), np.flatnonzero(self.counts)
-        return {"phrase": np.concatenate([out["phrase"], seen]),
-                "word": pa.concat_arrays([out["word"], pa.nulls(len(seen), pa.int64())]),
-                "n": np.concatenate([out["n"], self.counts[seen]])}
+        phrase, word, n, code = summed(np.concatenate(self.phrase), np.concatenate(self.word))
+        self._clear()
+        part = (code >> np.uint64(32)) * np.uint64(self.parts) >> np.uint64(32)
+        edges = np.searchsorted(part, np.arange(self.parts + 1, dtype=np.uint64))
+        used = np.flatnonzero(np.diff(edges))
+        packed = lambda values: [values[edges[i]:edges[i + 1]].tobytes() for i in used]
+        return {"part": used, "phrase": packed(phrase), "word": packed(word), "n": packed(n.astype(np.uint32))}
+
+
+def extended(phrase: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Codes of phrases with one more word."""
+    return mix(phrase + mix(word))
+
+
+def summed(phrase: np.ndarray, word: np.ndarray, n: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """Different pairs of a phrase and the next word, by ascending code: phrase, word, count, code."""
+    code = extended(phrase, word)
+    order = np.argsort(code)
+    code = code[order]
+    first = np.flatnonzero(np.append(True, code[1:] != code[:-1])[:len(code)])
+    n = np.diff(np.append(first, len(code))) if n is None else np.add.reduceat(n[order], first) if len(first) else n
+    return phrase[order[first]], word[order[first]], n, code[first]
+
+
+def longer_phrases(texts: DataFrame, make: Callable[[], Followers], parts: int, least: int) -> DataFrame:
+    """``(phrase, word, code, n)`` of the phrases with a next word that occur ``least`` times or more."""
+    schema = "phrase bigint, word bigint, code bigint, n bigint"
+    kind = arrow_schema(schema)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [(np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64))]
+        for batch in batches:
+            phrase, word, n = (b"".join(batch.column(c).to_pylist()) for c in ("phrase", "word", "n"))
+            held.append((np.frombuffer(phrase, np.uint64), np.frombuffer(word, np.uint64), np.frombuffer(n, np.uint32).astype(np.int64)))
+        phrase, word, n, code = summed(*(np.concatenate(column) for column in zip(*held)))
+        often = n >= least
+        yield pa.RecordBatch.from_arrays([as_arrow(c[often], pa.int64()) for c in (phrase, word, code, n)], schema=kind)
+
+    packed = fold_texts(texts, "text", make, "part int, phrase binary, word binary, n binary")
+    return packed.repartitionById(parts, "part").mapInArrow(count, schema)
 
 
 class Spellings:
     """The text of each of some words, as first met."""
 
-    def __init__(self, codes: np.ndarray):
-        self.codes, self.texts = np.sort(codes), {}
+    def __init__(self, wanted: CodeFilter):
+        self.wanted, self.texts = wanted, {}
 
-    def __call__(self, texts: Texts, rows: pa.RecordBatch) -> None:
+    def __call__(self, texts: Texts, rows: pa.RecordBatch) -> dict | None:
         tokens = Tokens(texts, rows.column("lang"))
         codes, first = np.unique(tokens.code, return_index=True)
-        wanted = np.isin(codes, self.codes, assume_unique=True)
+        wanted = self.wanted.holds(codes)
         for code, at in zip(codes[wanted].tolist(), first[wanted]):
             if code not in self.texts:
                 self.texts[code] = texts.data[tokens.words.start[at]:tokens.words.end[at]].tobytes().lower().decode()
+        return self.result() if len(self.texts) >= SPELLINGS else None
 
     def result(self) -> dict:
-        return {"word": np.array(list(self.texts), dtype=np.uint64), "spelling": list(self.texts.values())}
+        out = {"word": np.array(list(self.texts), dtype=np.uint64), "spelling": list(self.texts.values())}
+        self.texts = {}
+        return out
 
 
-def shards(phrases: DataFrame, most: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Word codes (a row each) and languages of the phrases, dealt by hash into parts of about
-    ``most`` phrases."""
-    n = -(-phrases.count() // most)
-    for i in range(n):
-        part = phrases.where(F.pmod(F.xxhash64("words"), F.lit(n)) == i).select("lang", "words").toArrow().combine_chunks()
-        if len(part):
-            codes = pa.concat_arrays([c.flatten() for c in part.column("words").chunks])
-            yield (codes.to_numpy().view(np.uint64).reshape(len(part), -1), part.column("lang").to_numpy())
-
-
-def with_words(counts: DataFrame, trie: Broadcast) -> DataFrame:
-    """``(lang, words, n)`` of rows of :class:`PhraseCounts`."""
-    schema = "lang bigint, words array<bigint>, n bigint"
-    kind = arrow_schema(schema)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            phrase, word = batch.column("phrase").to_numpy(), batch.column("word")
-            longer = word.is_valid().to_numpy(zero_copy_only=False)
-            codes = np.column_stack([trie.value.phrases[phrase].view(np.int64), word.fill_null(0).to_numpy()])
-            used = np.ones(codes.shape, dtype=bool)
-            used[:, -1] = longer
-            yield pa.RecordBatch.from_arrays([pa.array(trie.value.lang[phrase]), nested(codes[used], used.sum(axis=1)),
-                                              batch.column("n")], schema=kind)
-
-    return counts.mapInArrow(run, schema)
+def known_phrases(phrases: DataFrame, most: int) -> tuple[Trie | None, CodeFilter | None]:
+    """The most frequent phrases, at most ``most``, as a trie, and the others as a bitmap. That may
+    also hold rarer phrases, but they can begin no frequent one."""
+    sizes = phrases.groupBy("n").count().orderBy(F.desc("n")).toArrow()
+    within = np.cumsum(sizes.column("count").to_numpy()) <= most
+    in_trie = F.col("n") >= int(sizes.column("n").to_numpy()[within][-1]) if within.any() else F.lit(False)
+    top = phrases.where(in_trie).select("words", "code").toArrow().combine_chunks()
+    trie = None
+    if len(top):
+        words = pa.concat_arrays([c.flatten() for c in top.column("words").chunks]).to_numpy().view(np.uint64)
+        trie = Trie(words.reshape(len(top), -1), top.column("code").to_numpy().view(np.uint64))
+    return trie, None if within.all() else CodeFilter(phrases.where(~in_trie))
 
 
 def phrase_counts(texts: DataFrame, longest: int = LONGEST, least: int = LEAST,
@@ -212,24 +261,24 @@ def phrase_counts(texts: DataFrame, longest: int = LONGEST, least: int = LEAST,
     """``(lang, words, n)`` of all phrases of up to ``longest`` words that occur ``least`` times
     or more, ``words`` being their codes; and ``(lang, total)``, the words of each language.
     ``texts`` has ``text`` and ``lang``, the code of its language."""
+    context = texts.sparkSession.sparkContext
     words = stored(fold_texts(texts, "text", WordCounts, "lang bigint, word bigint, n bigint")
                    .groupBy("lang", "word").agg(F.sum("n").alias("n")), "word-counts")
-    phrases = words.where(F.col("n") >= least).select("lang", F.array("word").alias("words"), "n")
-    found = [phrases.limit(0)]
-    for length in range(1, longest + 1):
-        levels = []
-        for codes, lang in shards(phrases, trie_phrases):
-            trie = texts.sparkSession.sparkContext.broadcast(Trie(codes, lang))
-            counts = (fold_texts(texts, "text", lambda: PhraseCounts(trie.value, length < longest), "phrase int, word bigint, n bigint")
-                      .groupBy("phrase", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
-            levels.append(stored(with_words(counts, trie), "phrase-counts"))
-            trie.unpersist()
-        if not levels:
+    parts = max(context.defaultParallelism, -(-(words.agg(F.sum("n")).first()[0] or 0) // STRETCH))
+    phrases = words.where(F.col("n") >= least).select("lang", F.array("word").alias("words"), F.col("word").alias("code"), "n")
+    found = [phrases]
+    for length in range(1, longest):
+        trie, rest = known_phrases(phrases, trie_phrases)
+        if trie is None and rest is None:
             break
-        level = reduce(DataFrame.unionByName, levels)
-        found.append(level.where(F.size("words") == length))
-        phrases = level.where(F.size("words") > length)
-    return reduce(DataFrame.unionByName, found), words.groupBy("lang").agg(F.sum("n").alias("total"))
+        known = context.broadcast((trie, rest))
+        longer = longer_phrases(texts, lambda: Followers(length, *known.value, parts), parts, least)
+        begun = phrases.select("lang", "words", F.col("code").alias("phrase"))
+        phrases = stored(longer.join(begun, "phrase").select("lang", F.concat("words", F.array("word")).alias("words"), "code", "n"),
+                         "phrase-counts")
+        known.unpersist()
+        found.append(phrases)
+    return reduce(DataFrame.unionByName, found).drop("code"), words.groupBy("lang").agg(F.sum("n").alias("total"))
 
 
 def weakest_cuts(counts: DataFrame) -> DataFrame:
@@ -266,12 +315,8 @@ def collocations(documents: DataFrame, longest: int = LONGEST, least: int = LEAS
     best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("n"))
     top = stored(standing_alone(weakest_cuts(counts)).withColumn("place", F.rank().over(best))
                  .where(F.col("place") <= ranks).drop("place"), "best-phrases")
-    words = top.select("lang", F.explode("words").alias("word")).distinct().select("lang", F.array("word").alias("words"))
-    spelled = [fold_texts(texts, "text", lambda codes=codes: Spellings(codes.reshape(-1)), "word bigint, spelling string")
-               for codes, _ in shards(words, trie_phrases)]
-    if not spelled:
-        spelled = [texts.sparkSession.createDataFrame([], "word bigint, spelling string")]
-    spellings = reduce(DataFrame.unionByName, spelled).dropDuplicates(["word"])
+    wanted = texts.sparkSession.sparkContext.broadcast(CodeFilter(top.select(F.explode("words").alias("code"))))
+    spellings = fold_texts(texts, "text", lambda: Spellings(wanted.value), "word bigint, spelling string").dropDuplicates(["word"])
     phrases = (top.select("*", F.posexplode("words").alias("at", "word")).join(spellings, "word")
                .groupBy("lang", "words", F.col("n").alias("a"), "l", "r", "score")
                .agg(F.array_join(F.sort_array(F.collect_list(F.struct("at", "spelling")))["spelling"], " ").alias("phrase")))

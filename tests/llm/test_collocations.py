@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from fareline.llm import collocations as module
 from fareline.llm.collocations import Trie, collocations
 
 
@@ -42,6 +43,14 @@ def test_phrases_against_counting_them(spark, odd, longest, trie_phrases):
     assert {tuple(r) for r in got.collect()} == by_counting(documents.collect(), 10, 500, longest)
 
 
+def test_texts_are_read_once_per_length(spark, odd, monkeypatch):
+    passes = []
+    fold = module.fold_texts
+    monkeypatch.setattr(module, "fold_texts", lambda *args: passes.append(args) or fold(*args))
+    collocations(spark.read.parquet(f"{odd}/documents.parquet"), trie_phrases=50)
+    assert len(passes) == 4  # phrases of one, two and three words, and the spellings
+
+
 def test_phrases_stop_at_punctuation(spark, no_documents):
     # Made-up lines with ties, repeated rows, other blanks and a word that is no ASCII.
     texts = ["New  York\tcafé, new york", "new york\nnew", None, "", "café. New York"] * 3
