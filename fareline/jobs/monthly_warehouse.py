@@ -55,11 +55,12 @@ def build(ws: Workspace, feeds: dict[str, DataFrame], months: Sequence[str], pay
         lambda: replace_table(ws, typed_zone_lookup(zones), "zone_lookup"),
         lambda: replace_table(ws, wh.dim_zones(zones), "dim_zones"),
         *(lambda s=service, rows=rows: replace_table(ws, rows, f"stage_{s}_trips", [FILE_MONTH]) for service, rows in staged.items()))
-    replace_table(ws, wh.trips_unioned(ws.table("stage_green_trips"), ws.table("stage_yellow_trips")), "union_trips", [FILE_MONTH])
+    replace_table(ws, wh.trips_unioned(ws.table("stage_green_trips"), ws.table("stage_yellow_trips")), "union_trips", [FILE_MONTH], gathered=True)
     trips = by_pickup_month(wh.trips_with_payment(ws.table("union_trips"), payments_of(ws)))
     run_together(lambda: replace_table(ws, trips, "trips_with_payment", [PICKUP_MONTH]),
                  lambda: replace_table(ws, wh.dim_vendors(ws.table("union_trips")), "dim_vendors"))
-    replace_table(ws, by_pickup_month(wh.fact_trips(ws.table("trips_with_payment"), ws.table("zone_lookup"))), "fact_trips", [PICKUP_MONTH])
+    replace_table(ws, by_pickup_month(wh.fact_trips(ws.table("trips_with_payment"), ws.table("zone_lookup"))), "fact_trips", [PICKUP_MONTH],
+                  gathered=True)
     raise_on_failure(run_checks(ws.table("fact_trips"), TRIP_CHECKS))
     replace_table(ws, wh.monthly_zone_revenue(ws.table("fact_trips")), "monthly_zone_revenue", ["revenue_month"])
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from fareline.jobs import monthly_warehouse as mw
 from fareline.jobs import warehouse as jobs
 from fareline.plans import warehouse as wh
+from fareline.operators.materialize import replace_table
 from fareline.tables import Workspace, read_table
 from tests.oracle import assert_same
 
@@ -53,3 +54,12 @@ def test_one_earlier_trip_changes_its_month_alone(spark, sf0001, tmp_path):
     assert after[0] - before[0] == 500 - stored["total_amount"] and after[1] == before[1]
     kept = {f for f in others if "revenue_month=2023-03-01" not in f}
     assert kept <= files(ws, "monthly_zone_revenue")
+
+
+def test_gathered_table_is_written_without_a_shuffle(spark, tmp_path, monkeypatch):
+    ws = Workspace(spark, "gathered", root=str(tmp_path / "gathered"))
+    rows = spark.createDataFrame([("1", 1), ("2", 2), ("1", 3)], "month string, n int")
+    shuffles = []
+    monkeypatch.setattr(type(rows), "hint", lambda df, *args: shuffles.append(args) or df)
+    assert replace_table(ws, rows, "a", ["month"], gathered=True) == 3 and not shuffles
+    assert sorted(r["n"] for r in ws.table("a").collect()) == [1, 2, 3]
