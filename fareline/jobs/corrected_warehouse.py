@@ -41,7 +41,7 @@ def _store_models(release: Release, trips: DataFrame, months: list[str] | None)
     run_together(lambda: release.store("trips_with_payment", wh.trips_with_payment(trips, payments), part, months),
                  lambda: release.store("dim_vendors", wh.dim_vendors(release.table("union_trips")), F.lit(WHOLE)))
     paid = release.table("trips_with_payment", months)
-    release.store("fact_trips", wh.fact_trips(paid, release.table("zone_lookup")), part, months)
+    release.store("fact_trips", wh.fact_trips(paid, release.table("zone_lookup")), part, months, gathered=True)
     facts = release.table("fact_trips", months)
     raise_on_failure(run_checks(facts, TRIP_CHECKS))
     release.store("monthly_zone_revenue", wh.monthly_zone_revenue(facts), month_of("revenue_month"), months)
@@ -56,7 +56,7 @@ def build(spark: SparkSession, root: str, feeds: dict[str, DataFrame], payments:
             lambda: release.store("zone_lookup", typed_zone_lookup(zones), F.lit(WHOLE)),
             lambda: release.store("dim_zones", wh.dim_zones(zones), F.lit(WHOLE)),
             *(lambda s=s: release.store(f"stage_{s}_trips", SERVICES[s](feeds[s], "filename"), F.col("filename")) for s in SERVICES))
-        release.store("union_trips", wh.trips_unioned(*(release.table(f"stage_{s}_trips") for s in SERVICES)), F.col("filename"))
+        release.store("union_trips", wh.trips_unioned(*(release.table(f"stage_{s}_trips") for s in SERVICES)), F.col("filename"), gathered=True)
         trips = release.table("union_trips")
         raise_on_failure(run_checks(trips, STAGED_CHECKS))
         _store_models(release, trips, None)
@@ -84,7 +84,7 @@ def replace_file(spark: SparkSession, root: str, service: str, filename: str, ro
         if not months:
             release.discard()
             return []
-        release.store("union_trips", after, F.col("filename"), [filename])
+        release.store("union_trips", after, F.col("filename"), [filename], gathered=True)
         _store_models(release, release.table("union_trips").where(in_months("pickup_datetime", months)), months)
         release.publish()
         return months

@@ -11,11 +11,13 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fareline.operators.materialize import open_files
 from fareline.tables import path_exists, remove_own_folder
 
 PART = "part"
@@ -47,12 +49,16 @@ class Release:
                    if parts is None or part in parts]
         return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
 
-    def store(self, name: str, rows: DataFrame, part: Column, replacing: Sequence[str] | None = None) -> None:
+    def store(self, name: str, rows: DataFrame, part: Column, replacing: Sequence[str] | None = None,
+              gathered: bool = False) -> None:
         """Puts ``rows``, split by ``part``, in place of the parts ``replacing``, by default of all.
+        ``gathered`` rows come from a table with the same parts and are written without a shuffle.
 
         A table is stored once per release."""
         folder = f"{self.root}/{self.draft}/{name}"
-        rows.withColumn(PART, part).hint("rebalance", PART).write.partitionBy(PART).parquet(folder)
+        split = rows.withColumn(PART, part)
+        with open_files(self.spark) if gathered else nullcontext():
+            (split if gathered else split.hint("rebalance", PART)).write.partitionBy(PART).parquet(folder)
         written = self.spark.read.schema(f"{PART} string").parquet(folder).select(PART).distinct().collect()
         kept = {} if replacing is None else {p: w for p, w in self.tables[name]["parts"].items() if p not in replacing}
         self.tables[name] = {"schema": rows.schema.jsonValue(), "parts": kept | {r[0]: self.draft for r in written}}

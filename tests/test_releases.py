@@ -14,6 +14,16 @@ def values(release: Release, name: str) -> list:
     return sorted(tuple(r) for r in release.table(name).collect())
 
 
+def test_gathered_rows_are_stored_without_a_shuffle(spark, tmp_path, monkeypatch):
+    release = Release(spark, str(tmp_path / "tables"))
+    rows = spark.createDataFrame([("1", 1), ("2", 2), ("1", 3)], "month string, n int")
+    shuffles = []
+    monkeypatch.setattr(type(rows), "hint", lambda df, *args: shuffles.append(args) or df)
+    release.store("a", rows, F.col("month"), gathered=True)
+    assert not shuffles and values(release, "a") == [("1", 1), ("1", 3), ("2", 2)]
+    assert sorted(release.tables["a"]["parts"]) == ["1", "2"]
+
+
 def test_changes_show_together(spark, tmp_path):
     root = str(tmp_path / "tables")
     rows = lambda *r: spark.createDataFrame(list(r), "month string, n int")
