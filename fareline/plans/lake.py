@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.functions.scalars import yn_to_boolean
-from fareline.operators.relational import dedup_keep_first, scalar
+from fareline.operators.materialize import open_files, session_setting
+from fareline.operators.relational import dedup_keep_first, scalar, union_all
 from fareline.sources.files import rows_of_months
+from fareline.tables import remove_own_folder, scratch_path
 
 LAKE_PARTITIONS = ["service", "year", "month"]
+FILE_TURN = "_file"
 
 
 def lake_rows(raw: DataFrame, service: str) -> DataFrame:
@@ -60,8 +63,23 @@ def verify_landing(source: DataFrame, landed: DataFrame) -> DataFrame:
 
 
 def write_even_files(df: DataFrame, path: str, n: int) -> None:
-    """Exactly ``n`` files of nearly equal row counts (round-robin repartition)."""
-    df.repartition(n).write.mode("overwrite").parquet(path)
+    """Exactly ``n`` files of nearly equal row counts.
+
+    Rows are dealt in turn to ``n`` parts of a compressed copy, so that the task that writes a
+    file reads little more than the file's size."""
+    spark = df.sparkSession
+    turn = F.pmod(F.monotonically_increasing_id() + F.spark_partition_id(), F.lit(n)).cast("int")
+    copy = scratch_path(spark, "even-files")
+    parts = df.withColumn(FILE_TURN, turn)
+    try:
+        with open_files(spark, n):
+            parts.write.partitionBy(FILE_TURN).parquet(copy)
+        dealt = spark.read.schema(parts.schema).parquet(copy)
+        files = [dealt.where(F.col(FILE_TURN) == i).drop(FILE_TURN).coalesce(1) for i in range(n)]
+        with session_setting(spark, "spark.sql.unionOutputPartitioning", "false"):
+            union_all(files).write.mode("overwrite").parquet(path)
+    finally:
+        remove_own_folder(spark, copy)
 
 
 def file_stats(spark: SparkSession, path: str) -> DataFrame:

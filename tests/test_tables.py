@@ -34,6 +34,16 @@ def test_even_files(spark, sf001):
     assert abs(rows[0]["mean_file_bytes"] - sum(r["file_bytes"] for r in rows) / 4) < 1e-6
 
 
+def test_even_files_are_written_from_a_compressed_copy(spark, tmp_path, monkeypatch):
+    rows = spark.range(0, 1000, 1, 5)
+    shuffles = []
+    monkeypatch.setattr(type(rows), "repartition", lambda df, *args: shuffles.append(args) or df)
+    lake.write_even_files(rows, str(tmp_path / "even"), 3)
+    written = lake.file_stats(spark, str(tmp_path / "even")).collect()
+    assert not shuffles and len(written) == 3 and all(abs(r["file_rows"] - 1000 / 3) <= 5 for r in written)
+    assert sorted(r["id"] for r in spark.read.parquet(str(tmp_path / "even")).collect()) == list(range(1000))
+
+
 def test_fhv_typed(spark, sf001):
     assert_same(jobs.fhv_typed_conversion(spark, sf001), lake.FHV_TYPED_CONVERSION_SQL, sf001)
 
