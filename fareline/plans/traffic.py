@@ -14,11 +14,15 @@ SHARE_WITHIN = 10
 
 def distinct_trips(feeds: dict[str, DataFrame]) -> DataFrame:
     """Service, pickup and drop-off of each trip: taxi trips with a vendor, once per vendor, pickup
-    time and zone, with their earliest drop-off; for-hire rows repeated whole, once."""
+    time and zone, with their earliest drop-off; for-hire rows repeated whole, once.
+
+    For-hire rows are told apart by their times and a 128-bit checksum of all their columns, so that
+    tasks need not hold whole rows."""
     parts = []
     for service, raw in feeds.items():
         if service == "fhv":
-            trips = _with_times(raw.distinct(), service)
+            marks = [mark for c in raw.columns for mark in (F.isnull(c), F.col(c))]
+            trips = _with_times(raw, service).select("_pickup", "_dropoff", F.xxhash64(*marks), F.xxhash64(F.lit(service), *marks)).distinct()
         else:
             trips = (_with_times(raw.where("VendorID IS NOT NULL"), service)
                      .groupBy("VendorID", "_pickup", "PULocationID").agg(F.min("_dropoff").alias("_dropoff")))

@@ -24,6 +24,17 @@ def test_peak_carried_over_midnight(spark):
                    for day, start in (("2023-03-01", "2023-03-01 23:30:00"), ("2023-03-02", "2023-03-02 00:00:00"))}
 
 
+def test_repeated_for_hire_rows_count_once(spark):
+    # Made-up trips of equal times: one repeated whole, one that has the same value in another column.
+    times = dt.datetime(2023, 3, 1, 8), dt.datetime(2023, 3, 1, 9)
+    rows = [(*times, "a", None), (*times, "a", None), (*times, None, "a")]
+    trips = traffic.distinct_trips({"fhv": spark.createDataFrame(
+        rows, "pickup_datetime timestamp, dropoff_datetime timestamp, originating_base_num string, shared_match_flag string")})
+    assert trips.count() == 2
+    groups = [line for line in trips._jdf.queryExecution().executedPlan().toString().splitlines() if "HashAggregate(keys" in line]
+    assert groups and not any("shared_match_flag#" in line for line in groups)
+
+
 def paired(times: list) -> int:
     """Pairs formed by walking through the sorted pickups once."""
     pairs, i = 0, 0
