@@ -8,7 +8,8 @@ among single words goes to unknown ones; probabilities after each word sum to ex
 The model is two stored tables that grow with the corpus: words with their probability
 and backoff weight, and pairs with their ``gain``, the log-probability beyond backing off.
 Pairs move twice to be learnt: grouped by their second word, which gives its count, and by
-their first, which gives its backoff weight. A text's score is the backed-off score of its
+their first, which gives its backoff weight. They move as few large rows, each with many pairs
+as binary columns, since single rows would cost more than the counting. A text's score is the backed-off score of its
 words plus the gains of its pairs. Words and pairs above a ``SHARE`` of all tokens go to every
 task: there can be at most one by the share of them, whatever the corpus, and no key left for
 the look-ups is frequent. Pairs are learnt and looked up in ``SLICES`` by their codes, so only
@@ -39,6 +40,7 @@ SHARE = 1e-6
 SLICES = 4
 ROWS_AT_ONCE = 2_000_000
 STRETCH = 4_000_000
+BATCH_BYTES = 8 << 20
 BOUNDARY = np.uint64(0x5851F42D4C957F2D)
 ADDED = 0.1
 
@@ -55,11 +57,53 @@ def pair_codes(before: np.ndarray, token: np.ndarray) -> np.ndarray:
     return (before << np.uint64(1)) ^ token
 
 
+def dealt(by: np.ndarray, parts: int, **columns: np.ndarray) -> dict:
+    """Values dealt to ``parts`` by the codes in ``by``: one row per part, with all its values of a
+    column, in their order, as the bytes of one binary value. Spark so moves few large rows."""
+    part = (by.view(np.uint64) % np.uint64(parts)).astype(np.min_scalar_type(parts))
+    order = np.argsort(part, kind="stable")
+    ends = np.concatenate([[0], np.cumsum(np.bincount(part, minlength=parts))])
+    filled = np.flatnonzero(np.diff(ends))
+    ends = np.append(ends[filled], len(by))
+    return {"part": filled} | {name: as_binary(values[order], ends) for name, values in columns.items()}
+
+
+def as_binary(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Binary values that hold the 8-byte numbers between neighbouring ``ends``."""
+    offsets = pa.py_buffer((8 * ends).astype(np.int32))
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, offsets, pa.py_buffer(values)])
+
+
+def numbers(column: pa.Array) -> np.ndarray:
+    """The numbers in all values of a binary column; NULL holds none."""
+    _, offsets, data = column.buffers()
+    start, end = np.frombuffer(offsets, dtype=np.int32)[[column.offset, column.offset + len(column)]] if len(column) else (0, 0)
+    return np.frombuffer(data, dtype=np.int64, count=(end - start) // 8, offset=start) if end > start else np.zeros(0, dtype=np.int64)
+
+
+def groups(key: np.ndarray) -> np.ndarray:
+    """Where runs of equal keys begin."""
+    new = np.ones(len(key), dtype=bool)
+    new[1:] = key[1:] != key[:-1]
+    return np.flatnonzero(new)
+
+
+def distinct_pairs(before: np.ndarray, token: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each pair once with its summed count, ordered by second word."""
+    code = pair_codes(before.view(np.uint64), token.view(np.uint64))
+    order = np.argsort(code)
+    at = groups(code[order])
+    n, pair = np.add.reduceat(n[order], at), order[at]
+    by_word = np.argsort(token[pair])
+    pair = pair[by_word]
+    return before[pair], token[pair], n[by_word]
+
+
 class PairCounts:
     """Counts of all pairs in stretches of text, which bounds what a task holds."""
 
-    def __init__(self):
-        self.token, self.before = [], []
+    def __init__(self, parts: int):
+        self.parts, self.token, self.before = parts, [], []
 
     def __call__(self, texts: Texts, rows) -> dict | None:
         token, before, _ = tokens(texts.words(lower=True))
@@ -71,10 +115,8 @@ class PairCounts:
         none = np.zeros(0, dtype=np.uint64)
         token, before = np.concatenate([none, *self.token]), np.concatenate([none, *self.before])
         self.token, self.before = [], []
-        _, first, count = np.unique(pair_codes(before, token), return_index=True, return_counts=True)
-        # Rows of one word stand together, which compresses their exchange.
-        order = np.argsort(before[first])
-        return {"before": before[first][order], "token": token[first][order], "n": count[order]}
+        before, token, n = distinct_pairs(before, token, np.ones(len(token), dtype=np.int64))
+        return dealt(token, self.parts, before=before, token=token, n=n)
 
 
 def found(known: np.ndarray, codes: np.ndarray) -> np.ndarray:
@@ -110,77 +152,104 @@ def discounted(n: np.ndarray, factors: list[float]) -> np.ndarray:
     return n * np.array([0.0, *factors])[np.minimum(n, RELIABLE + 1)]
 
 
-def by_key(rows: DataFrame, key: str, n_rows: int, function: Callable, schema: str) -> DataFrame:
-    """``function`` of the columns of all rows whose keys fall into a part. A part holds
-    about ``ROWS_AT_ONCE`` rows at most, and there are three or more for each core."""
+def batches_of(out: dict, kind: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """The columns of ``out`` in batches of bounded size; those it lacks are NULL."""
+    n = len(next(iter(out.values())))
+    rows = pa.RecordBatch.from_arrays([as_arrow(out[f.name], f.type) if f.name in out else pa.nulls(n, f.type) for f in kind], schema=kind)
+    step = max(1, n * BATCH_BYTES // max(1, rows.nbytes))
+    return (rows.slice(at, step) for at in range(0, n, step))
+
+
+def by_part(rows: DataFrame, parts: int, function: Callable, schema: str) -> DataFrame:
+    """``function`` of the numbers in all binary columns of each part; it gives dicts of columns."""
     kind = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if parts := list(batches):
-            out = function(*(c.combine_chunks() for c in pa.Table.from_batches(parts).columns))
-            columns = [as_arrow(out[f.name], f.type) for f in kind]
-            for at in range(0, len(columns[0]), 1 << 16):
-                yield pa.RecordBatch.from_arrays([c.slice(at, 1 << 16) for c in columns], schema=kind)
+        if gathered := [[numbers(c) for c in batch.columns if c.type == pa.binary()] for batch in batches]:
+            for out in function(*map(np.concatenate, zip(*gathered))):
+                yield from batches_of(out, kind)
 
-    parts = max(3 * rows.sparkSession.sparkContext.defaultParallelism, -(-n_rows // ROWS_AT_ONCE))
-    return rows.repartition(parts, key).mapInArrow(run, schema)
+    return rows.repartitionById(parts, F.col("part")).mapInArrow(run, schema)
 
 
-def groups(*keys: np.ndarray) -> np.ndarray:
-    """Where runs of equal keys begin."""
-    new = np.ones(len(keys[0]), dtype=bool)
-    new[1:] = np.any([k[1:] != k[:-1] for k in keys], axis=0)
-    return np.flatnonzero(new)
+def each_batch(rows: DataFrame, function: Callable, schema: str) -> DataFrame:
+    """``function`` of the numbers in each batch of binary columns; it gives a dict of columns."""
+    kind = arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from batches_of(function(*map(numbers, batch.columns)), kind)
+
+    return rows.mapInArrow(run, schema)
+
+
+def parts_for(spark: SparkSession, n_rows: int) -> int:
+    """Parts of about ``ROWS_AT_ONCE`` rows at most, and three or more for each core."""
+    return max(3 * spark.sparkContext.defaultParallelism, -(-n_rows // ROWS_AT_ONCE))
+
 
+def pairs_by_word(parts: int) -> Callable:
+    """Function of pairs with equal second words: their whole counts with those of the second
+    words, dealt by first word; then the words and how many pairs have each low count."""
+    def of(before: np.ndarray, token: np.ndarray, n: np.ndarray) -> Iterator[dict]:
+        before, token, n = distinct_pairs(before, token, n)
+        at = groups(token)
+        word_n = np.add.reduceat(n, at)
+        yield dealt(before, parts, before=before, token=token, n=n, word_n=np.repeat(word_n, np.diff(np.append(at, len(token)))))
+        whole = np.array([0, len(at)])
+        low = np.bincount(n[n <= RELIABLE + 1], minlength=RELIABLE + 2)
+        yield {"word": as_binary(token[at], whole), "n": as_binary(word_n, whole), "of_counts": nested(low, [len(low)])}
 
-def pairs_by_word(before: pa.Array, token: pa.Array, n: pa.Array) -> dict:
-    """Whole counts of the pairs, and of their second words (``first`` marks one row of each)."""
-    before, token, n = (c.to_numpy() for c in (before, token, n))
-    order = np.lexsort((before, token))
-    before, token, n = before[order], token[order], n[order]
-    at = groups(token, before)
-    before, token, n = before[at], token[at], np.add.reduceat(n, at)
-    words = groups(token)
-    first = np.zeros(len(token), dtype=bool)
-    first[words] = True
-    return {"before": before, "token": token, "n": n, "first": first,
-            "word_n": np.repeat(np.add.reduceat(n, words), np.diff(np.append(words, len(token))))}
+    return of
 
 
 def gains(pair_factors: list[float], word_factors: list[float], scale: float) -> Callable:
-    """Function of pairs with equal first words: their gains and, on one row of each first word
-    (``word``), its backoff weight and the size of its successors."""
-    def of(before: pa.Array, token: pa.Array, n: pa.Array, word_n: pa.Array) -> dict:
-        before, token, n, word_n = (c.to_numpy() for c in (before, token, n, word_n))
-        order = np.argsort(before, kind="stable")
+    """Function of pairs with equal first words: their gains, dealt to ``SLICES`` by code; then
+    the first words with their backoff weights."""
+    def of(before: np.ndarray, token: np.ndarray, n: np.ndarray, word_n: np.ndarray) -> Iterator[dict]:
+        order = np.argsort(before)
         before, token, n, word_n = before[order], token[order], n[order], word_n[order]
         at = groups(before)
         single, held = discounted(word_n, word_factors) / scale, discounted(n, pair_factors)
         # One more where all successors are frequent keeps a share for words never seen there.
         size = np.add.reduceat(n, at) + (np.minimum.reduceat(n, at) > RELIABLE)
         backoff = np.log10((1 - np.add.reduceat(held, at) / size) / (1 - np.add.reduceat(single, at)))
-        every = lambda values: np.repeat(values, np.diff(np.append(at, len(before))))
-        others = np.ones(len(before), dtype=bool)
-        others[at] = False
-        return {"code": pair_codes(before.view(np.uint64), token.view(np.uint64)), "n": n,
-                "gain": np.log10(held) - every(np.log10(size) + backoff) - np.log10(single),
-                "word": pa.array(before, mask=others), "backoff": pa.array(every(backoff), mask=others)}
+        code = pair_codes(before.view(np.uint64), token.view(np.uint64))
+        gain = np.log10(held / single) - np.repeat(np.log10(size) + backoff, np.diff(np.append(at, len(before))))
+        yield dealt(code, SLICES, code=code, n=n, gain=gain)
+        whole = np.array([0, len(at)])
+        yield {"word": as_binary(before[at], whole), "backoff": as_binary(backoff, whole)}
 
     return of
 
 
 @dataclass
 class KatzModel:
-    """``words``: token, n, single, backoff; ``pairs``: code, n, gain. ``unknown`` is the probability of all unknown words together."""
+    """``words``: token, n, single, backoff; ``dealt_pairs``: code, n and gain of many pairs a row.
+    ``unknown`` is the probability of all unknown words together."""
     words: DataFrame
-    pairs: DataFrame
+    dealt_pairs: DataFrame
     total: int
     kinds: int
     unknown: float
     share: float
 
-    def often(self) -> Column:
-        return F.col("n") >= max(1.0, self.share * self.total)
+    @property
+    def pairs(self) -> DataFrame:
+        """Rows of code, n and gain."""
+        return self.pairs_from(0)
+
+    def pairs_from(self, least: float) -> DataFrame:
+        """The pairs that occur ``least`` times or more."""
+        def frequent(code: np.ndarray, n: np.ndarray, gain: np.ndarray) -> dict:
+            often = n >= least
+            return {"code": code[often], "n": n[often], "gain": gain.view(np.float64)[often]}
+
+        return each_batch(self.dealt_pairs.select("code", "n", "gain"), frequent, "code bigint, n bigint, gain double")
+
+    def often(self) -> float:
+        """The count from which on words and pairs go to every task."""
+        return max(1.0, self.share * self.total)
 
     def base(self, count: Column) -> Column:
         return F.log10((count + F.lit(ADDED)) / F.lit(self.total + ADDED * (self.kinds + 1)))
@@ -189,33 +258,39 @@ class KatzModel:
 def learn(texts: DataFrame, share: float = SHARE) -> KatzModel:
     """The model of all ``texts``."""
     size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    counted = fold_texts(texts.select("text"), "text", PairCounts, "before bigint, token bigint, n bigint")
-    by_word = by_key(counted, "token", size // 5, pairs_by_word, "before bigint, token bigint, n bigint, first boolean, word_n bigint")
+    parts, in_slice = (parts_for(texts.sparkSession, size // 5 // slices) for slices in (1, SLICES))
+    counted = fold_texts(texts.select("text"), "text", lambda: PairCounts(parts), "part int, before binary, token binary, n binary")
+    by_word = by_part(counted, parts, pairs_by_word(SLICES * in_slice),
+                      "part int, before binary, token binary, n binary, word_n binary, word binary, of_counts array<bigint>")
     with staged_copy(by_word, "pair-counts") as counts:
-        words = stored(counts.where("first").select("token", F.col("word_n").alias("n")), "word-counts")
+        words = stored(each_batch(counts.where("word IS NOT NULL").select("word", "n"), lambda word, n: {"token": word, "n": n},
+                                  "token bigint, n bigint"), "word-counts")
         total, kinds, of_counts = count_totals(words)
         factors = discounts(of_counts)
         freed = sum(n * r * (1 - factors[r - 1]) for r, n in enumerate(of_counts[1:-1], 1))
         # One more token keeps a share for unknown words even where no word is rare.
         scale = float(total + (0 if freed else 1))
-        _, n_pairs, of_pairs = count_totals(counts)
-        learnt = [stored(by_key(counts.where(F.pmod("before", F.lit(SLICES)) == i).select("before", "token", "n", "word_n"), "before",
-                                n_pairs // SLICES, gains(discounts(of_pairs), factors, scale),
-                                "code bigint, n bigint, gain double, word bigint, backoff double"), "pairs") for i in range(SLICES)]
+        of_pairs = counts.agg(*(F.coalesce(F.sum(F.col("of_counts")[r]), F.lit(0)) for r in range(RELIABLE + 2))).first()
+        learnt = [stored(by_part(counts.where(F.col("part") % SLICES == i).select(
+            F.expr(f"CAST(part DIV {SLICES} AS int)").alias("part"), "before", "token", "n", "word_n"), in_slice,
+            gains(discounts(list(of_pairs)), factors, scale), "part int, code binary, n binary, gain binary, word binary, backoff binary"),
+            "pairs") for i in range(SLICES)]
     pairs = reduce(DataFrame.unionByName, learnt)
+    backoffs = each_batch(pairs.where("word IS NOT NULL").select("word", "backoff"),
+                          lambda word, backoff: {"token": word, "backoff": backoff.view(np.float64)}, "token bigint, backoff double")
     held = F.element_at(F.array(*map(F.lit, factors)), F.least("n", F.lit(RELIABLE + 1)).cast("int")) * F.col("n")
-    words = words.join(pairs.where("word IS NOT NULL").select(F.col("word").alias("token"), "backoff"), "token")
-    return KatzModel(stored(words.withColumn("single", F.log10(held / F.lit(scale))), "words"), pairs.select("code", "n", "gain"),
-                     total, kinds, (freed or 1) / scale, share)
+    words = words.join(backoffs, "token")
+    return KatzModel(stored(words.withColumn("single", F.log10(held / F.lit(scale))), "words"),
+                     pairs.where("part IS NOT NULL").select("part", "code", "n", "gain"), total, kinds, (freed or 1) / scale, share)
 
 
 class Frequent:
     """The frequent words and pairs of a model, as sorted codes with their values."""
 
     def __init__(self, model: KatzModel):
-        words = model.words.where(model.often()).select(
+        words = model.words.where(F.col("n") >= model.often()).select(
             "token", model.base(F.col("n")).alias("base"), (F.col("single") + F.col("backoff")).alias("alone")).toPandas()
-        pairs = model.pairs.where(model.often()).select("code", "gain").toPandas()
+        pairs = model.pairs_from(model.often()).select("code", "gain").toPandas()
         code = lambda column: column.to_numpy(dtype=np.int64).view(np.uint64)
         self.words, self.base, self.alone = self._sorted(code(words["token"]), words["base"], words["alone"])
         self.pairs, self.gain = self._sorted(code(pairs["code"]), pairs["gain"])
@@ -247,32 +322,44 @@ def text_scores(shared: Broadcast) -> Callable:
 
 
 class RarePairs:
-    """Codes of one slice of the texts' pairs, without the frequent ones, put out at once."""
+    """Codes of one slice of the texts' pairs, without the frequent ones, with the texts' keys."""
 
-    def __init__(self, often: Frequent, part: int):
-        self.often, self.part = often, np.uint64(part)
+    def __init__(self, often: Frequent, piece: int, parts: int):
+        self.often, self.piece, self.parts = often, np.uint64(piece), parts
+        self.code, self.key = [], []
 
-    def __call__(self, texts: Texts, rows: pa.RecordBatch) -> dict:
+    def __call__(self, texts: Texts, rows: pa.RecordBatch) -> dict | None:
         token, before, first = tokens(texts.words(lower=True))
         code = pair_codes(before, token)
-        chosen = np.flatnonzero(code & np.uint64(SLICES - 1) == self.part)
+        chosen = np.flatnonzero(code % np.uint64(SLICES) == self.piece)
         chosen = chosen[found(self.often.pairs, code[chosen]) < 0]
-        text = np.searchsorted(first, chosen, side="right") - 1
-        return {"code": code[chosen], "key": rows.column("key").take(pa.array(text)), "gain": pa.nulls(len(chosen), pa.float64())}
+        self.code.append(code[chosen])
+        self.key.append(rows.column("key").to_numpy()[np.searchsorted(first, chosen, side="right") - 1])
+        return self.result() if sum(map(len, self.code)) >= STRETCH else None
 
     def result(self) -> dict:
-        return {"code": [], "key": [], "gain": []}
+        code = np.concatenate([np.zeros(0, dtype=np.uint64), *self.code])
+        key = np.concatenate([np.zeros(0, dtype=np.int64), *self.key])
+        self.code, self.key = [], []
+        return dealt(code // np.uint64(SLICES), self.parts, text_code=code, key=key)
+
+
+def gains_by_text(parts: int) -> Callable:
+    """Function of known pairs and of texts' pairs: sums of the gains of each text's, dealt by text."""
+    def of(code: np.ndarray, gain: np.ndarray, text_code: np.ndarray, key: np.ndarray) -> Iterator[dict]:
+        order = np.argsort(code)
+        place = found(code[order], text_code)
+        # The pairs of a text stand together.
+        at = groups(key)
+        sums = np.add.reduceat(np.append(gain.view(np.float64)[order], 0.0)[place], at)
+        yield dealt(key[at], parts, key=key[at], gain=sums, n=np.diff(np.append(at, len(key))))
+
+    return of
 
 
-def gains_by_text(code: pa.Array, key: pa.Array, gain: pa.Array) -> dict:
-    """Sums the gains of each text's pairs, given rows of known pairs (no key) and of texts'."""
-    known = key.is_null().to_numpy(zero_copy_only=False)
-    code, key = code.to_numpy(), key.fill_null(0).to_numpy()
-    order = np.argsort(code[known])
-    place = found(code[known][order], code[~known])
-    gain = np.append(gain.to_numpy(zero_copy_only=False)[known][order], 0.0)[place]
-    keys, text = np.unique(key[~known], return_inverse=True)
-    return {"key": keys, "gain": np.bincount(text, gain, len(keys)), "n": np.bincount(text, minlength=len(keys))}
+def text_sums(key: np.ndarray, gain: np.ndarray, n: np.ndarray) -> Iterator[dict]:
+    keys, text = np.unique(key, return_inverse=True)
+    yield {"key": keys, "gain": np.bincount(text, gain.view(np.float64), len(keys)), "n": np.bincount(text, n, len(keys)).astype(np.int64)}
 
 
 def score_texts(documents: DataFrame, model: KatzModel) -> DataFrame:
@@ -285,14 +372,19 @@ def score_texts(documents: DataFrame, model: KatzModel) -> DataFrame:
     words = (scored.dropDuplicates(["key"]).select("key", F.explode("rare").alias("token"))
              .join(model.words, "token", "left").groupBy("key")
              .agg(F.count("n").alias("known"), F.sum(model.base(F.coalesce("n", F.lit(0)))).alias("base"), F.sum(alone).alias("alone")))
-    n_rows = scored.agg(F.coalesce(F.sum("rare_pairs"), F.lit(0))).first()[0] + model.pairs.count()
+    n_rows = scored.agg(F.coalesce(F.sum("rare_pairs"), F.lit(0))).first()[0] + model.total
+    parts = parts_for(documents.sparkSession, n_rows // SLICES)
+
+    def known(code: np.ndarray, gain: np.ndarray) -> dict:
+        return dealt(code.view(np.uint64) // np.uint64(SLICES), parts, code=code, gain=gain)
+
     sums = []
-    for part in range(SLICES):
-        rare = fold_texts(keyed.select("key", "text"), "text", lambda: RarePairs(shared.value, part), "code bigint, key bigint, gain double")
-        known = model.pairs.where(F.col("code").bitwiseAND(F.lit(SLICES - 1)) == part).select(
-            "code", F.lit(None).cast("bigint").alias("key"), "gain")
-        sums.append(stored(by_key(known.unionByName(rare), "code", n_rows // SLICES, gains_by_text, "key bigint, gain double, n bigint")
-                           .groupBy("key").agg(F.sum("gain").alias("gain"), F.sum("n").alias("n")), "pair-gains"))
+    for piece in range(SLICES):
+        rare = fold_texts(keyed.select("key", "text"), "text", lambda: RarePairs(shared.value, piece, parts),
+                          "part int, text_code binary, key binary")
+        pairs = each_batch(model.dealt_pairs.where(F.col("part") == piece).select("code", "gain"), known, "part int, code binary, gain binary")
+        by_text = by_part(pairs.unionByName(rare, allowMissingColumns=True), parts, gains_by_text(parts), "part int, key binary, gain binary, n binary")
+        sums.append(stored(by_part(by_text, parts, text_sums, "key bigint, gain double, n bigint"), "pair-gains"))
     # Repeated rows share a key, so the mean over its pairs counts, not their sum.
     pairs = reduce(DataFrame.unionByName, sums).groupBy("key").agg((F.sum("gain") / F.sum("n")).alias("gain"))
     or_none = lambda column: F.coalesce(column, F.lit(0))

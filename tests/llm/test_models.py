@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fareline.llm import language_model, languages, mixing, near_duplicates, quality_model, secrets
-from fareline.llm.texts import table_of
+from fareline.llm.texts import fold_texts, table_of
 
 
 def test_languages_on_held_out_documents(spark, sf001):
@@ -70,6 +70,15 @@ def test_probabilities_after_each_word_sum_to_one(spark):
         assert abs(total + 10 ** w["backoff"] * model.unknown - 1) < 1e-9
 
 
+def test_pairs_move_as_few_large_rows(spark):
+    # Made-up texts in which no word occurs twice.
+    texts = spark.range(0, 200, 1, 2).selectExpr("concat_ws(' ', transform(sequence(0, 999), i -> concat('w', id * 1000 + i))) AS text")
+    schema = "part int, before binary, token binary, n binary"
+    assert fold_texts(texts, "text", lambda: language_model.PairCounts(24), schema).count() <= 2 * 24
+    model = language_model.learn(texts)
+    assert model.pairs.count() == 200 * 1001 and model.dealt_pairs.count() < 1000
+
+
 def test_scores_do_not_depend_on_what_is_held_in_memory(spark, odd_documents, sf001):
     documents = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").limit(200)
     documents = documents.unionByName(odd_documents.select("doc_id", "text"))
